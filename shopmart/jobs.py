@@ -21,7 +21,10 @@ from shopmart.functions.text import mask_personal_data
 from shopmart.plans import dimensions as dims
 from shopmart.plans import facts
 from shopmart.plans import reports as rep
+from shopmart.plans import loads
 from shopmart.plans import summaries as sums
+from shopmart.session import new_work_dir
+from shopmart.sources import files, jdbc
 from shopmart.sources.raw import RawTables
 
 _ONE = dt.timedelta(days=1)
@@ -514,3 +517,148 @@ def channel_uv_approx(spark: SparkSession, raw_dir: str, day=None, rsd: float =
     return spread.groupBy("recent_days", "channel").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("uv_estimate")
     )
+
+
+# Loads ---------------------------------------------------------------------------------------
+
+
+def daily_load(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """The daily entry point: into a fresh warehouse holding the history up to D-1, load day D
+    through every layer; returns the manifest of partitions written for D."""
+    d = _day(day)
+    root = new_work_dir(spark, "warehouse")
+    loads.history_backfill(spark, raw_dir, root, d - _ONE).collect()
+    return loads.daily_load(spark, raw_dir, root, d)
+
+
+def history_backfill(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """First load of all history up to D into a fresh warehouse; returns the manifest."""
+    return loads.history_backfill(spark, raw_dir, new_work_dir(spark, "warehouse"), _day(day))
+
+
+def user_history_replay(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Type-2 user history by a first load on 2024-01-01 and one merge per day up to D."""
+    return loads.user_history_replay(spark, raw_dir, new_work_dir(spark, "replay"), _day(day))
+
+
+def trade_flow_replay(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Accumulating order snapshot by a first load and one merge per day up to D."""
+    return loads.trade_flow_replay(spark, raw_dir, new_work_dir(spark, "replay"), _day(day))
+
+
+def order_totals_replay(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Lifetime order totals for every day, by a first load and one merge per day."""
+    return loads.order_totals_replay(spark, raw_dir, new_work_dir(spark, "replay"), _day(day))
+
+
+def login_state_replay(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Login totals on D by a first load on 2024-01-01 and one merge per day."""
+    return loads.login_state_replay(spark, raw_dir, new_work_dir(spark, "replay"), _day(day))
+
+
+# Storage round trips -------------------------------------------------------------------------
+
+
+def io_parquet_roundtrip(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """The nested click log written as Parquet partitioned by its text ``ds``, read back."""
+    log = RawTables(spark, raw_dir).read("app_log")
+    path = f"{new_work_dir(spark, 'parquet')}/app_log"
+    files.write_parquet(log, path, ["ds"])
+    return files.read_parquet(spark, path, log.schema).select(*log.columns)
+
+
+def io_orc_roundtrip(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Order headers written as ORC partitioned by ``ds``, read back."""
+    orders = RawTables(spark, raw_dir).read("order_info")
+    path = f"{new_work_dir(spark, 'orc')}/order_info"
+    files.write_orc(orders, path, ["ds"])
+    return files.read_orc(spark, path, orders.schema).select(*orders.columns)
+
+
+def io_tsv_roundtrip(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """User rows written as headerless tab-delimited text with ``\\N`` for NULL, read back with
+    the table's schema."""
+    users = RawTables(spark, raw_dir).read("user_info")
+    path = f"{new_work_dir(spark, 'tsv')}/user_info"
+    files.write_tsv(users, path)
+    return files.read_tsv(spark, path, users.schema)
+
+
+def io_external_table(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Order lines stored as Parquet by ``ds`` under a location, declared as a catalog table
+    (twice: redeclaring keeps the files) and scanned by name."""
+    lines = RawTables(spark, raw_dir).read("order_detail")
+    path = f"{new_work_dir(spark, 'external')}/order_detail"
+    files.write_parquet(lines, path, ["ds"])
+    files.declare_external_table(spark, "order_detail_ext", lines.schema, path)
+    return files.declare_external_table(spark, "order_detail_ext", lines.schema, path).select(*lines.columns)
+
+
+def _order_fact_table(spark: SparkSession, raw_dir: str, d: dt.date) -> str:
+    path = f"{new_work_dir(spark, 'facts')}/dwd_trade_order_detail_inc"
+    files.write_parquet(Shop(spark, raw_dir).order_detail(d), path, ["ds"])
+    return path
+
+
+def io_overwrite_partition(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """The order-line fact with partition D replaced by an empty result."""
+    d = _day(day)
+    path = _order_fact_table(spark, raw_dir, d)
+    table = spark.read.parquet(path)
+    files.overwrite_partition(table.limit(0), path, d)
+    return spark.read.parquet(path)
+
+
+def io_overwrite_dynamic(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """The order-line fact after a dynamic overwrite with the SKU-1 rows of D-1 and D: those two
+    partitions keep only SKU 1, every other partition is untouched."""
+    d = _day(day)
+    path = _order_fact_table(spark, raw_dir, d)
+    fresh = Shop(spark, raw_dir).order_detail(d).where(
+        F.col("ds").isin([d - _ONE, d]) & (F.col("sku_id") == 1)
+    )
+    files.overwrite_dynamic(fresh, path)
+    return spark.read.parquet(path)
+
+
+def io_append_partition(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """The per-user daily order summary of D stamped with ``ds = D`` and appended twice."""
+    d = _day(day)
+    path = f"{new_work_dir(spark, 'append')}/dws_trade_user_order_1d"
+    summary = Shop(spark, raw_dir).user_order_1d(d, d).drop("ds")
+    files.append_partition(summary, path, d)
+    files.append_partition(summary.select(*reversed(summary.columns)), path, d)
+    return spark.read.parquet(path).select(*summary.columns, "ds")
+
+
+def io_report_history(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """The active/new users report stored for D-2, D-1 and D, then D-1 rerun: one copy per day."""
+    d = _day(day)
+    shop = Shop(spark, raw_dir)
+    wh = loads.Warehouse(spark, new_work_dir(spark, "reports"))
+    for report_day in (d - 2 * _ONE, d - _ONE, d, d - _ONE):
+        wh.put("ads_user_stats", rep.ads_user_stats(shop.login_state(report_day)), report_day)
+    return wh.read("ads_user_stats").select("ds", "recent_days", "new_user_count", "active_user_count")
+
+
+def io_jdbc_export(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Day D's reports copied over JDBC into an embedded Derby database (created under the work
+    folder, in this process) and read back: per exported table, its name and row count."""
+    d = _day(day)
+    reports = {
+        "ads_order_stats_by_tm": ads_order_stats_by_tm(spark, raw_dir, d),
+        "ads_user_stats": ads_user_stats(spark, raw_dir, d),
+        "ads_coupon_stats": ads_coupon_stats(spark, raw_dir, d),
+        "ads_order_by_province": ads_order_by_province(spark, raw_dir, d),
+        "ads_traffic_stats_by_channel": ads_traffic_stats_by_channel(spark, raw_dir, d),
+    }
+    url = f"jdbc:derby:{new_work_dir(spark, 'jdbc')}/reports;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    names = jdbc.export_tables(reports, url, props, max_connections=1)
+    counts = None
+    for name in names:
+        c = jdbc.read_table(spark, url, name.upper(), props).groupBy().count().select(
+            F.lit(name).alias("table_name"), F.col("count").alias("row_count")
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    return counts

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmart.constants import OPEN_DATE
@@ -272,3 +272,34 @@ def dim_user_zip_merge(
     changes = latest_user_versions(day_rows, style)
     merged = type2_merge(open_versions.select(*USER_COLUMNS, "start_date", "end_date", "ds"), changes, ["id"], day)
     return merged.select(*USER_COLUMNS, "start_date", "end_date", "ds")
+
+
+def user_history(user_rows: DataFrame, first_day: dt.date, day: dt.date, style: str = "strict") -> DataFrame:
+    """The whole type-2 user history through ``day`` in one pass, equal to a first load on
+    ``first_day`` followed by one merge per day.
+
+    Each day a user changed (rows loaded up to ``first_day`` count as changes on it) gives one
+    version from that day's latest row; it stays valid until the day before the user's next
+    change, the last one until ``OPEN_DATE``. A user's change days are few (one per day at most),
+    so the window per user is small.
+    """
+    rows = user_rows.where(F.col("ds") <= date_lit(day)).withColumn(
+        "__change", F.greatest(F.col("ds"), date_lit(first_day))
+    )
+    latest = latest_per_key(
+        rows.select(*USER_COLUMNS, "ds", "__change"), ["id", "__change"], [F.col("operate_time"), F.col("ds")]
+    )
+    w = Window.partitionBy("id").orderBy("__change")
+    end = F.coalesce(F.date_sub(F.lead("__change").over(w), 1), date_lit(OPEN_DATE))
+    return latest.select(
+        "id",
+        *mask_personal_data(F.col("name"), F.col("phone_num"), F.col("email"), style),
+        "user_level",
+        "birthday",
+        "gender",
+        "create_time",
+        "operate_time",
+        F.col("__change").alias("start_date"),
+        end.alias("end_date"),
+        end.alias("ds"),
+    )

@@ -516,3 +516,74 @@ def dwd_user_register_inc(user_rows: DataFrame, app_log: DataFrame, day: dt.date
         "operate_system",
         date_lit(day).alias("ds"),
     )
+
+
+def registrations_by_day(user_rows: DataFrame, app_log: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """:func:`dwd_user_register_inc` for every day in ``[start, end]`` at once: users created on
+    day X and loaded by X, with their earliest sign-up view in log partition X."""
+    users = (
+        user_rows.where(F.col("ds") <= date_lit(end))
+        .groupBy("id")
+        .agg(F.min("create_time").alias("create_time"), F.min("ds").alias("__known_from"))
+        .withColumn("__day", F.to_date("create_time"))
+        .where(
+            (F.col("__day") >= date_lit(start))
+            & (F.col("__day") <= date_lit(end))
+            & (F.col("__known_from") <= F.col("__day"))
+        )
+    )
+    signups = app_log.where(
+        (F.col("page.page_id") == "register") & F.col("common.uid").isNotNull()
+    ).select(
+        F.col("common.uid").alias("uid"),
+        log_day("ds").alias("__log_day"),
+        "ts",
+        F.col("common.mid").alias("mid"),
+        *[F.col(f"common.{src}").alias(dst) for dst, src in DEVICE_COLUMNS.items() if src != "mid"],
+    )
+    first = earliest_per_key(signups, ["uid", "__log_day"], ["ts", "mid"])
+    joined = users.join(
+        first,
+        (users["id"].cast("string") == first["uid"]) & (users["__day"] == first["__log_day"]),
+        "left",
+    )
+    return joined.select(
+        F.col("id").alias("user_id"),
+        F.col("__day").alias("date_id"),
+        "create_time",
+        "channel",
+        "province_id",
+        "version_code",
+        F.col("mid").alias("mid_id"),
+        "brand",
+        "model",
+        "operate_system",
+        F.col("__day").alias("ds"),
+    )
+
+
+def paid_orders_as_of_own_day(
+    headers: DataFrame, payments: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Orders with their first successful payment on ``[start, end]``, as the daily load of the
+    payment day saw them: ``order_time, payment_time, payment_date_id``."""
+    ok = payments.where(F.col("callback_time").isNotNull() & (F.col("ds") <= date_lit(end)))
+    earlier = Window.partitionBy("order_id").orderBy("callback_time", "id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    pay_day = F.to_date("callback_time")
+    chosen = (
+        ok.select("order_id", "callback_time", "id", "ds")
+        .withColumn("__earlier_ds", F.min("ds").over(earlier))
+        .where(
+            (pay_day >= date_lit(start))
+            & (pay_day <= date_lit(end))
+            & (F.col("ds") <= pay_day)
+            & (F.col("__earlier_ds").isNull() | (F.col("__earlier_ds") > pay_day))
+        )
+        .select("order_id", F.col("callback_time").alias("payment_time"), pay_day.alias("payment_date_id"))
+    )
+    h = headers.select(F.col("id").alias("__order"), F.col("create_time").alias("order_time"), F.col("ds").alias("__h_ds"))
+    return chosen.join(
+        h, (h["__order"] == chosen["order_id"]) & (h["__h_ds"] <= chosen["payment_date_id"]), "inner"
+    ).select("order_id", "order_time", "payment_time", "payment_date_id")
