@@ -26,6 +26,7 @@ from shopmart.plans import summaries as sums
 from shopmart.session import new_work_dir
 from shopmart.sources import files, jdbc
 from shopmart.sources.raw import RawTables
+from shopmart.streaming import log_stream
 
 _ONE = dt.timedelta(days=1)
 
@@ -662,3 +663,33 @@ def io_jdbc_export(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
         )
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# Streams ---------------------------------------------------------------------------------------
+
+
+def log_line_validation(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Landed log lines that fail validation, one per (partition, offset), for the quarantine."""
+    lines = RawTables(spark, raw_dir).read("log_lines")
+    return log_stream.bad_lines(log_stream.distinct_lines(lines))
+
+
+def stream_log_to_table(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Streams the landed log lines into the nested, dated log table (bad lines quarantined) and
+    returns the table."""
+    work = new_work_dir(spark, "log_stream")
+    lines = log_stream.open_log_stream(spark, raw_dir, "log_lines.parquet")
+    query = log_stream.ingest_log_lines(lines, f"{work}/app_log", f"{work}/quarantine", f"{work}/_checkpoint")
+    query.awaitTermination()
+    return log_stream.read_log_table(spark, f"{work}/app_log").select(
+        "topic_partition", "line_offset", "common", "page", "start", "err", "ts", "ds"
+    )
+
+
+def stream_log_landing(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Streams the log lines into rolling landing files and returns the landed lines."""
+    work = new_work_dir(spark, "landing")
+    lines = log_stream.open_log_stream(spark, raw_dir, "log_lines.parquet")
+    query = log_stream.land_log_lines(lines, f"{work}/lines", f"{work}/_checkpoint")
+    query.awaitTermination()
+    return log_stream.read_landed_lines(spark, f"{work}/lines")
