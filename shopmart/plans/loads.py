@@ -259,7 +259,15 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
         "dws_user_user_login_td_merge",
     )
 
-    # Reports: each replaces its day in the history.
+    # Reports: each replaces its day in the history. The user reports are defined on the
+    # first-load login totals (registration counts as the first login), rebuilt here for D-1 and
+    # D from the stored login fact.
+    login_states = wh.stage(
+        sums.dws_user_user_login_td_daily(
+            raw.increment("user_info", upto=D, distinct=False), wh.read("dwd_user_login_inc"), D1, D
+        ),
+        "login_states",
+    )
     inputs = {
         "user_sku_1d": wh.read_days("dws_trade_user_sku_order_1d", [D]),
         "user_sku_nd": wh.read_days("dws_trade_user_sku_order_nd", [D]),
@@ -273,8 +281,8 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
         "payment_1d": wh.read_days("dws_trade_user_payment_1d", [D]),
         "favor_1d": wh.read_days("dws_interaction_sku_favor_add_1d", [D]),
         "coupon_1d": wh.read_days("dws_tool_user_coupon_coupon_used_1d", [D]),
-        "logins": wh.read_days("dws_user_user_login_td", [D1, D]),
-        "login_today": wh.read_days("dws_user_user_login_td", [D]),
+        "logins": login_states,
+        "login_today": login_states.where(F.col("ds") == date_lit(D)),
         "flow": wh.read_from("dwd_trade_trade_flow_acc", D),
     }
     for name, df in _reports(inputs, shop, [D], D, D).items():
