@@ -75,8 +75,12 @@ class Shop:
     def order_detail(self, day: dt.date) -> DataFrame:
         return facts.dwd_trade_order_detail_inc(self.lines(day), self.headers(day))
 
-    def order_lines_by_day(self, start: dt.date, end: dt.date) -> DataFrame:
-        return facts.order_lines_as_of_own_day(self.lines(end), self.headers(end), start, end)
+    def order_lines_by_day(self, start: dt.date | None, end: dt.date) -> DataFrame:
+        # Rows are never loaded before their own date, so days from ``start`` need only the
+        # partitions from ``start`` on.
+        lines = self.raw.increment("order_detail", upto=end, since=start)
+        headers = self.raw.increment("order_info", upto=end, since=start)
+        return facts.order_lines_as_of_own_day(lines, headers, start, end)
 
     def paid_lines(self, day: dt.date) -> DataFrame:
         return facts.dwd_trade_pay_detail_suc_inc(self.lines(day), self.headers(day), self.payments(day))
@@ -114,6 +118,16 @@ class Shop:
         rows = facts.loaded_on_own_day(self.raw.read("coupon_use"), "used_time", start, end)
         return facts.dwd_tool_coupon_used_inc(rows.dropDuplicates(["id"]))
 
+    def user_sku_1d_and_nd(self, day: dt.date) -> tuple[DataFrame, DataFrame]:
+        """The per-user-and-SKU daily summary of ``day`` and the 7/30-day one ending on it, both
+        from one 30-day daily summary."""
+        daily = self.user_sku_1d(day - 29 * _ONE, day)
+        return daily.where(F.col("ds") == date_lit(day)), sums.dws_trade_user_sku_order_nd(daily, day, day)
+
+    def province_1d_and_nd(self, day: dt.date) -> tuple[DataFrame, DataFrame]:
+        daily = self.province_1d(day - 29 * _ONE, day)
+        return daily.where(F.col("ds") == date_lit(day)), sums.dws_trade_province_order_nd(daily, day, day)
+
     def favourites(self, day: dt.date) -> DataFrame:
         return facts.dwd_interaction_favor_add_inc(self.raw.increment("favor_info", upto=day))
 
@@ -389,16 +403,12 @@ def dws_user_user_login_td_merge(spark: SparkSession, raw_dir: str, day=None) ->
 
 def ads_order_stats_by_tm(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """Per brand over 1, 7 and 30 days: order lines and distinct buyers."""
-    d = _day(day)
-    shop = Shop(spark, raw_dir)
-    return _report(rep.ads_order_stats_by_tm(shop.user_sku_1d(d, d), shop.user_sku_nd(d, d)))
+    return _report(rep.ads_order_stats_by_tm(*Shop(spark, raw_dir).user_sku_1d_and_nd(_day(day))))
 
 
 def ads_order_stats_by_cate(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """Per category path over 1, 7 and 30 days: order lines and distinct buyers."""
-    d = _day(day)
-    shop = Shop(spark, raw_dir)
-    return _report(rep.ads_order_stats_by_cate(shop.user_sku_1d(d, d), shop.user_sku_nd(d, d)))
+    return _report(rep.ads_order_stats_by_cate(*Shop(spark, raw_dir).user_sku_1d_and_nd(_day(day))))
 
 
 def ads_repeat_purchase_by_tm(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
@@ -409,9 +419,7 @@ def ads_repeat_purchase_by_tm(spark: SparkSession, raw_dir: str, day=None) -> Da
 
 def ads_order_by_province(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """Per province over 1, 7 and 30 days: orders and final amount."""
-    d = _day(day)
-    shop = Shop(spark, raw_dir)
-    return _report(rep.ads_order_by_province(shop.province_1d(d, d), shop.province_nd(d, d)))
+    return _report(rep.ads_order_by_province(*Shop(spark, raw_dir).province_1d_and_nd(_day(day))))
 
 
 def ads_order_continuously_user_count(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:

@@ -19,8 +19,8 @@ import datetime as dt
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +42,9 @@ _ONE = dt.timedelta(days=1)
 
 MANIFEST_SCHEMA = "table_name string, ds date, row_count bigint"
 
+# Tables of one layer written at the same time.
+WRITE_PARALLELISM = 8
+
 # Names of the stored tables whose rows are reports, in the order a daily load writes them.
 REPORTS = (
     "ads_traffic_stats_by_channel",
@@ -82,6 +85,9 @@ class Warehouse:
 
     def exists(self, table: str, ds: dt.date | None = None) -> bool:
         target = self.path(table) if ds is None else partition_path(self.path(table), ds)
+        local = _local_path(target)
+        if local is not None:
+            return os.path.exists(local)
         fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
         fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(fs_path)
@@ -90,11 +96,22 @@ class Warehouse:
         return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
 
     def read_days(self, table: str, days) -> DataFrame:
-        return self.read(table).where(F.col("ds").isin(list(days)))
+        """The given partitions only: just their folders are listed and read, so a daily job
+        does not list a table's whole history."""
+        days = list(days)
+        existing = set(self.partitions(table))
+        wanted = [d for d in days if d in existing]
+        if not wanted:
+            return self.read(table).where(F.col("ds").isin(days))
+        paths = [partition_path(self.path(table), d) for d in wanted]
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths)
 
     def read_from(self, table: str, start: dt.date, end: dt.date | None = None) -> DataFrame:
-        df = self.read(table).where(F.col("ds") >= date_lit(start))
-        return df if end is None else df.where(F.col("ds") <= date_lit(end))
+        days = [d for d in self.partitions(table) if d >= start and (end is None or d <= end)]
+        if not days:
+            df = self.read(table).where(F.col("ds") >= date_lit(start))
+            return df if end is None else df.where(F.col("ds") <= date_lit(end))
+        return self.read_days(table, days)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Writes ``df`` to a staging folder and reads it back, cutting its lineage so that the
@@ -123,12 +140,29 @@ class Warehouse:
         """Replaces the whole table with ``df`` partitioned by ``ds``; records every partition
         (the list of partition values is small: one per day)."""
         df.write.mode("overwrite").partitionBy("ds").parquet(self.path(table))
-        try:
-            stored = self.read(table).select("ds").distinct().collect()
-        except AnalysisException:  # nothing was written: the table has no partition
-            return
-        for row in stored:
-            self.written.append((label or table, table, row["ds"]))
+        for day in self.partitions(table):
+            self.written.append((label or table, table, day))
+
+    def partitions(self, table: str) -> list[dt.date]:
+        """The ``ds`` partitions of a table, from the folder listing (no Spark job)."""
+        if not self.exists(table):
+            return []
+        local = _local_path(self.path(table))
+        if local is not None:
+            return sorted(
+                dt.date.fromisoformat(name[3:])
+                for name in os.listdir(local)
+                if name.startswith("ds=") and os.path.isdir(os.path.join(local, name))
+            )
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        days = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("ds="):
+                days.append(dt.date.fromisoformat(name[3:]))
+        return sorted(days)
 
     def saved_input(self, table: str, day: dt.date, current: DataFrame) -> DataFrame:
         """The state a merge of ``day`` started from: saved on the first run of the day and reused
@@ -139,37 +173,56 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def manifest(self) -> DataFrame:
-        """One row per (table, ds) written by this run, with the rows now stored in it."""
-        written = sorted(set(self.written))
-        expected = self.spark.createDataFrame(
-            [(label, d) for label, _, d in written], "table_name string, ds date"
-        ).distinct()
-        counts = None
-        for label, table in sorted({(lb, t) for lb, t, _ in written}):
-            days = [d for lb, t, d in written if lb == label and t == table]
-            c = (
-                self.read_days(table, days)
-                .groupBy("ds")
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .withColumn("table_name", F.lit(label))
-            )
-            counts = c if counts is None else counts.unionByName(c)
-        if counts is None:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return (
-            expected.join(counts, ["table_name", "ds"], "left")
-            .select("table_name", "ds", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+        """One row per (table, ds) written by this run, with the rows now stored in it.
+
+        Row counts come from the Parquet footers (a few bytes per file) when the warehouse is on
+        a local or mounted file system, and from a Spark count elsewhere.
+        """
+        written = sorted({(label, table, d) for label, table, d in self.written})
+        rows = []
+        for label, table, d in written:
+            n = self._footer_rows(table, d)
+            if n is None:
+                n = self.read_days(table, [d]).count()
+            rows.append((label, d, int(n)))
+        return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+
+    def _footer_rows(self, table: str, ds: dt.date) -> int | None:
+        local = _local_path(partition_path(self.path(table), ds))
+        if local is None:
+            return None
+        if not os.path.isdir(local):
+            return 0
+        import pyarrow.parquet as pq
+
+        return sum(
+            pq.ParquetFile(os.path.join(local, name)).metadata.num_rows
+            for name in os.listdir(local)
+            if name.endswith(".parquet") and not name.startswith((".", "_"))
         )
 
 
 # Daily load ------------------------------------------------------------------------------------
 
 
+def _parallel(*tasks) -> None:
+    """Runs independent writes of one layer as concurrent Spark jobs.
+
+    Small jobs then share the executors instead of queueing one after another, and a long tail
+    in one job no longer idles the cluster. PySpark pins each Python thread to its own JVM
+    thread, so job properties stay separate.
+    """
+    with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFrame:
     """Loads business day ``day`` through every layer; returns the manifest of partitions written.
 
     Needs the state a previous run wrote for D-1 (open user versions and orders, lifetime totals,
-    the last 29 days of daily summaries). Rerunning a day gives the same tables.
+    the last 29 days of daily summaries). Rerunning a day gives the same tables. Within a layer
+    the tables are written concurrently.
     """
     from shopmart.jobs import Shop
 
@@ -178,85 +231,108 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
     raw = shop.raw
-
-    # Dimensions.
     sku = dims.dim_sku_full(shop.sku_info(), D)
-    wh.put("dim_sku_full", sku, D)
-    wh.put("dim_coupon_full", shop.coupon_dim(D), D)
-    open_users = wh.saved_input(
-        "dim_user_zip", D, wh.read_days("dim_user_zip", [OPEN_DATE]).drop("ds")
-    )
-    users = wh.stage(
-        dims.dim_user_zip_merge(open_users.withColumn("ds", date_lit(OPEN_DATE)), raw.increment("user_info", days=[D], distinct=False), D),
-        "dim_user_zip",
-    )
-    wh.put("dim_user_zip", users.where(F.col("ds") == date_lit(OPEN_DATE)), OPEN_DATE, "dim_user_zip_merge")
-    wh.put("dim_user_zip", users.where(F.col("ds") == date_lit(D1)), D1, "dim_user_zip_merge")
-
-    # Facts. Rows land at most a day after their event, so a day's load rewrites the event days
-    # D-1 and D from the rows loaded on those two days.
     recent = [D1, D]
-    lines = facts.dwd_trade_order_detail_inc(
-        raw.increment("order_detail", days=recent), raw.increment("order_info", days=recent)
-    )
-    wh.put_days("dwd_trade_order_detail_inc", lines, recent)
-    wh.put("dwd_trade_pay_detail_suc_daily", shop.paid_lines_daily(D), D)
-    coupons = facts.dwd_tool_coupon_used_inc(raw.increment("coupon_use", days=recent))
-    wh.put_days("dwd_tool_coupon_used_inc", coupons, recent)
-    favs = facts.dwd_interaction_favor_add_inc(raw.increment("favor_info", days=recent))
-    wh.put_days("dwd_interaction_favor_add_inc", favs, recent)
-    wh.put("dwd_trade_cart_add_inc", shop.cart_adds(D).where(F.col("ds") == date_lit(D)), D)
+
+    def user_history() -> None:
+        open_users = wh.saved_input("dim_user_zip", D, wh.read_days("dim_user_zip", [OPEN_DATE]).drop("ds"))
+        merged = dims.dim_user_zip_merge(
+            open_users.withColumn("ds", date_lit(OPEN_DATE)), raw.increment("user_info", days=[D], distinct=False), D
+        )
+        users = wh.stage(merged, "dim_user_zip")
+        wh.put("dim_user_zip", users.where(F.col("ds") == date_lit(OPEN_DATE)), OPEN_DATE, "dim_user_zip_merge")
+        wh.put("dim_user_zip", users.where(F.col("ds") == date_lit(D1)), D1, "dim_user_zip_merge")
+
+    # Dimensions and facts. Rows land at most a day after their event, so a day's load rewrites
+    # the event days D-1 and D from the rows loaded on those two days.
+    tasks = [
+        lambda: wh.put("dim_sku_full", sku, D),
+        lambda: wh.put("dim_coupon_full", shop.coupon_dim(D), D),
+        user_history,
+        lambda: wh.put_days(
+            "dwd_trade_order_detail_inc",
+            facts.dwd_trade_order_detail_inc(
+                raw.increment("order_detail", days=recent), raw.increment("order_info", days=recent)
+            ),
+            recent,
+        ),
+        lambda: wh.put("dwd_trade_pay_detail_suc_daily", shop.paid_lines_daily(D), D),
+        lambda: wh.put_days(
+            "dwd_tool_coupon_used_inc", facts.dwd_tool_coupon_used_inc(raw.increment("coupon_use", days=recent)), recent
+        ),
+        lambda: wh.put_days(
+            "dwd_interaction_favor_add_inc",
+            facts.dwd_interaction_favor_add_inc(raw.increment("favor_info", days=recent)),
+            recent,
+        ),
+        lambda: wh.put("dwd_trade_cart_add_inc", shop.cart_adds(D).where(F.col("ds") == date_lit(D)), D),
+        lambda: wh.put("dwd_traffic_page_view_inc", shop.page_views([D]), D),
+        lambda: wh.put("dwd_user_login_inc", shop.logins(days=[D]), D),
+        lambda: wh.put("dwd_user_register_inc", shop.registrations(D), D),
+        lambda: _merge_trade_flow(wh, shop, D),
+        lambda: wh.put("dws_trade_user_payment_1d", shop.payment_1d(D, D), D),
+    ]
     if D == CART_SNAPSHOT_DAY:
-        wh.put("dwd_trade_cart_full", shop.cart_full(D), D)
-    wh.put("dwd_traffic_page_view_inc", shop.page_views([D]), D)
-    wh.put("dwd_user_login_inc", shop.logins(days=[D]), D)
-    wh.put("dwd_user_register_inc", shop.registrations(D), D)
-    _merge_trade_flow(wh, shop, D)
+        tasks.append(lambda: wh.put("dwd_trade_cart_full", shop.cart_full(D), D))
+    _parallel(*tasks)
 
     # Daily summaries, from the facts just written.
     day_lines = wh.read_days("dwd_trade_order_detail_inc", [D])
-    wh.put("dws_trade_user_sku_order_1d", sums.dws_trade_user_sku_order_1d(day_lines, dims.sku_attributes(sku)), D)
-    wh.put("dws_trade_user_order_1d", sums.dws_trade_user_order_1d(day_lines), D)
-    wh.put("dws_trade_province_order_1d", sums.dws_trade_province_order_1d(day_lines), D)
-    wh.put("dws_trade_user_cart_add_1d", sums.dws_trade_user_cart_add_1d(wh.read_days("dwd_trade_cart_add_inc", [D])), D)
-    wh.put("dws_trade_user_payment_1d", shop.payment_1d(D, D), D)
-    wh.put(
-        "dws_tool_user_coupon_coupon_used_1d",
-        sums.dws_tool_user_coupon_coupon_used_1d(
-            wh.read_days("dwd_tool_coupon_used_inc", [D]), wh.read_days("dim_coupon_full", [D])
+    views = wh.read_days("dwd_traffic_page_view_inc", [D])
+    _parallel(
+        lambda: wh.put("dws_trade_user_sku_order_1d", sums.dws_trade_user_sku_order_1d(day_lines, dims.sku_attributes(sku)), D),
+        lambda: wh.put("dws_trade_user_order_1d", sums.dws_trade_user_order_1d(day_lines), D),
+        lambda: wh.put("dws_trade_province_order_1d", sums.dws_trade_province_order_1d(day_lines), D),
+        lambda: wh.put(
+            "dws_trade_user_cart_add_1d", sums.dws_trade_user_cart_add_1d(wh.read_days("dwd_trade_cart_add_inc", [D])), D
+        ),
+        lambda: wh.put(
+            "dws_tool_user_coupon_coupon_used_1d",
+            sums.dws_tool_user_coupon_coupon_used_1d(
+                wh.read_days("dwd_tool_coupon_used_inc", [D]), wh.read_days("dim_coupon_full", [D])
+            ),
+            D,
+        ),
+        lambda: wh.put(
+            "dws_interaction_sku_favor_add_1d",
+            sums.dws_interaction_sku_favor_add_1d(
+                wh.read_days("dwd_interaction_favor_add_inc", [D]), dims.sku_attributes(sku)
+            ),
+            D,
+        ),
+        lambda: wh.put("dws_traffic_session_page_view_1d", sums.dws_traffic_session_page_view_1d(views), D),
+        lambda: wh.put("dws_traffic_page_visitor_page_view_1d", sums.dws_traffic_page_visitor_page_view_1d(views), D),
+        lambda: wh.put(
+            "dws_user_user_login_td",
+            sums.dws_user_user_login_td_merge(
+                wh.read_days("dws_user_user_login_td", [D1]).drop("ds"), wh.read_days("dwd_user_login_inc", [D]), D
+            ),
+            D,
+            "dws_user_user_login_td_merge",
         ),
-        D,
-    )
-    wh.put(
-        "dws_interaction_sku_favor_add_1d",
-        sums.dws_interaction_sku_favor_add_1d(wh.read_days("dwd_interaction_favor_add_inc", [D]), dims.sku_attributes(sku)),
-        D,
     )
-    views = wh.read_days("dwd_traffic_page_view_inc", [D])
-    wh.put("dws_traffic_session_page_view_1d", sums.dws_traffic_session_page_view_1d(views), D)
-    wh.put("dws_traffic_page_visitor_page_view_1d", sums.dws_traffic_page_visitor_page_view_1d(views), D)
 
     # Trailing windows and lifetime totals.
     window = D - 29 * _ONE
-    user_sku_1d = wh.read_from("dws_trade_user_sku_order_1d", window, D)
-    province_1d = wh.read_from("dws_trade_province_order_1d", window, D)
-    wh.put("dws_trade_user_sku_order_nd", sums.dws_trade_user_sku_order_nd(user_sku_1d, D, D), D)
-    wh.put("dws_trade_province_order_nd", sums.dws_trade_province_order_nd(province_1d, D, D), D)
-    wh.put(
-        "dws_trade_user_order_td",
-        sums.dws_trade_user_order_td_merge(
-            wh.read_days("dws_trade_user_order_td", [D1]).drop("ds"), wh.read_days("dws_trade_user_order_1d", [D]), D
+    _parallel(
+        lambda: wh.put(
+            "dws_trade_user_sku_order_nd",
+            sums.dws_trade_user_sku_order_nd(wh.read_from("dws_trade_user_sku_order_1d", window, D), D, D),
+            D,
         ),
-        D,
-        "dws_trade_user_order_td_merge",
-    )
-    wh.put(
-        "dws_user_user_login_td",
-        sums.dws_user_user_login_td_merge(
-            wh.read_days("dws_user_user_login_td", [D1]).drop("ds"), wh.read_days("dwd_user_login_inc", [D]), D
+        lambda: wh.put(
+            "dws_trade_province_order_nd",
+            sums.dws_trade_province_order_nd(wh.read_from("dws_trade_province_order_1d", window, D), D, D),
+            D,
+        ),
+        lambda: wh.put(
+            "dws_trade_user_order_td",
+            sums.dws_trade_user_order_td_merge(
+                wh.read_days("dws_trade_user_order_td", [D1]).drop("ds"), wh.read_days("dws_trade_user_order_1d", [D]), D
+            ),
+            D,
+            "dws_trade_user_order_td_merge",
         ),
-        D,
-        "dws_user_user_login_td_merge",
     )
 
     # Reports: each replaces its day in the history. The user reports are defined on the
@@ -285,8 +361,11 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
         "login_today": login_states.where(F.col("ds") == date_lit(D)),
         "flow": wh.read_from("dwd_trade_trade_flow_acc", D),
     }
-    for name, df in _reports(inputs, shop, [D], D, D).items():
-        wh.put(name, df.where(F.col("ds") == date_lit(D)), D)
+    reports = _reports(inputs, shop, [D], D, D)
+    _parallel(*[
+        (lambda name=name, df=df: wh.put(name, df.where(F.col("ds") == date_lit(D)), D))
+        for name, df in reports.items()
+    ])
     return wh.manifest()
 
 
@@ -357,50 +436,71 @@ def history_backfill(
     earliest = first_day - 29 * _ONE
 
     sku = dims.dim_sku_full(shop.sku_info(), D)
-    wh.put("dim_sku_full", sku, D)
-    wh.put("dim_coupon_full", shop.coupon_dim(D), D)
-    wh.put_all("dim_user_zip", dims.user_history(shop.user_rows(upto=D), first_day, D), "dim_user_zip_init")
-
-    wh.put_all("dwd_trade_order_detail_inc", shop.order_detail(D))
-    wh.put_all("dwd_trade_pay_detail_suc_inc", shop.paid_lines(D))
-    wh.put_all("dwd_trade_trade_flow_acc", shop.trade_flow(D), "dwd_trade_trade_flow_acc_init")
-    wh.put_all("dwd_tool_coupon_used_inc", shop.coupon_used(D))
-    wh.put_all("dwd_interaction_favor_add_inc", shop.favourites(D))
-    wh.put_all("dwd_trade_cart_add_inc", shop.cart_adds(D))
-    if CART_SNAPSHOT_DAY <= D:
-        wh.put("dwd_trade_cart_full", shop.cart_full(CART_SNAPSHOT_DAY), CART_SNAPSHOT_DAY)
     log = raw.app_log(end=D)
-    wh.put_all("dwd_traffic_page_view_inc", facts.dwd_traffic_page_view_inc(log))
-    wh.put_all("dwd_user_login_inc", facts.dwd_user_login_inc(log))
-    wh.put_all("dwd_user_register_inc", facts.registrations_by_day(shop.user_rows(upto=D), log, first_day, D))
-
-    wh.put_all("dws_trade_user_sku_order_1d", shop.user_sku_1d(earliest, D))
-    wh.put_all("dws_trade_user_order_1d", shop.user_order_1d(None, D))
-    wh.put_all("dws_trade_province_order_1d", shop.province_1d(earliest, D))
-    wh.put_all("dws_trade_user_cart_add_1d", shop.cart_add_1d(earliest, D))
-    wh.put_all("dws_trade_user_payment_1d", shop.payment_1d(earliest, D))
-    coupon_1d = sums.dws_tool_user_coupon_coupon_used_1d(shop.coupon_used_by_day(earliest, D), shop.coupon_dim(D))
-    wh.put_all("dws_tool_user_coupon_coupon_used_1d", coupon_1d)
-    wh.put_all("dws_interaction_sku_favor_add_1d", shop.sku_favor_1d(earliest, D))
+
+    # Everything computed straight from the raw tables.
+    tasks = [
+        lambda: wh.put("dim_sku_full", sku, D),
+        lambda: wh.put("dim_coupon_full", shop.coupon_dim(D), D),
+        lambda: wh.put_all("dim_user_zip", dims.user_history(shop.user_rows(upto=D), first_day, D), "dim_user_zip_init"),
+        lambda: wh.put_all("dwd_trade_order_detail_inc", shop.order_detail(D)),
+        lambda: wh.put_all("dwd_trade_pay_detail_suc_inc", shop.paid_lines(D)),
+        lambda: wh.put_all("dwd_trade_trade_flow_acc", shop.trade_flow(D), "dwd_trade_trade_flow_acc_init"),
+        lambda: wh.put_all("dwd_tool_coupon_used_inc", shop.coupon_used(D)),
+        lambda: wh.put_all("dwd_interaction_favor_add_inc", shop.favourites(D)),
+        lambda: wh.put_all("dwd_trade_cart_add_inc", shop.cart_adds(D)),
+        lambda: wh.put_all("dwd_traffic_page_view_inc", facts.dwd_traffic_page_view_inc(log)),
+        lambda: wh.put_all("dwd_user_login_inc", facts.dwd_user_login_inc(log)),
+        lambda: wh.put_all(
+            "dwd_user_register_inc", facts.registrations_by_day(shop.user_rows(upto=D), log, first_day, D)
+        ),
+        lambda: wh.put_all("dws_trade_user_sku_order_1d", shop.user_sku_1d(earliest, D)),
+        lambda: wh.put_all("dws_trade_user_order_1d", shop.user_order_1d(None, D)),
+        lambda: wh.put_all("dws_trade_province_order_1d", shop.province_1d(earliest, D)),
+        lambda: wh.put_all("dws_trade_user_cart_add_1d", shop.cart_add_1d(earliest, D)),
+        lambda: wh.put_all("dws_trade_user_payment_1d", shop.payment_1d(earliest, D)),
+        lambda: wh.put_all(
+            "dws_tool_user_coupon_coupon_used_1d",
+            sums.dws_tool_user_coupon_coupon_used_1d(shop.coupon_used_by_day(earliest, D), shop.coupon_dim(D)),
+        ),
+        lambda: wh.put_all("dws_interaction_sku_favor_add_1d", shop.sku_favor_1d(earliest, D)),
+    ]
+    if CART_SNAPSHOT_DAY <= D:
+        tasks.append(lambda: wh.put("dwd_trade_cart_full", shop.cart_full(CART_SNAPSHOT_DAY), CART_SNAPSHOT_DAY))
+    _parallel(*tasks)
+
+    # Summaries of the stored facts and daily summaries.
     views = wh.read("dwd_traffic_page_view_inc")
-    wh.put_all("dws_traffic_session_page_view_1d", sums.dws_traffic_session_page_view_1d(views))
-    wh.put_all("dws_traffic_page_visitor_page_view_1d", sums.dws_traffic_page_visitor_page_view_1d(views))
-
-    wh.put_all("dws_trade_user_sku_order_nd", sums.dws_trade_user_sku_order_nd(wh.read("dws_trade_user_sku_order_1d"), first_day, D))
-    wh.put_all("dws_trade_province_order_nd", sums.dws_trade_province_order_nd(wh.read("dws_trade_province_order_1d"), first_day, D))
-    wh.put_all(
-        "dws_trade_user_order_td",
-        sums.dws_trade_user_order_td_daily(wh.read("dws_trade_user_order_1d"), first_day, D),
-        "dws_trade_user_order_td_init",
-    )
-    # The churn report of the first day also needs the state of the day before.
-    states = wh.stage(
-        sums.dws_user_user_login_td_daily(shop.user_rows(upto=D), wh.read("dwd_user_login_inc"), first_day - _ONE, D),
-        "login_states",
+    login_states: list[DataFrame] = []
+
+    def login_totals() -> None:
+        # The churn report of the first day also needs the state of the day before.
+        states = wh.stage(
+            sums.dws_user_user_login_td_daily(shop.user_rows(upto=D), wh.read("dwd_user_login_inc"), first_day - _ONE, D),
+            "login_states",
+        )
+        wh.put_all("dws_user_user_login_td", states.where(F.col("ds") >= date_lit(first_day)), "dws_user_user_login_td_init")
+        login_states.append(states)
+
+    _parallel(
+        lambda: wh.put_all("dws_traffic_session_page_view_1d", sums.dws_traffic_session_page_view_1d(views)),
+        lambda: wh.put_all("dws_traffic_page_visitor_page_view_1d", sums.dws_traffic_page_visitor_page_view_1d(views)),
+        lambda: wh.put_all(
+            "dws_trade_user_sku_order_nd", sums.dws_trade_user_sku_order_nd(wh.read("dws_trade_user_sku_order_1d"), first_day, D)
+        ),
+        lambda: wh.put_all(
+            "dws_trade_province_order_nd", sums.dws_trade_province_order_nd(wh.read("dws_trade_province_order_1d"), first_day, D)
+        ),
+        lambda: wh.put_all(
+            "dws_trade_user_order_td",
+            sums.dws_trade_user_order_td_daily(wh.read("dws_trade_user_order_1d"), first_day, D),
+            "dws_trade_user_order_td_init",
+        ),
+        login_totals,
     )
-    wh.put_all("dws_user_user_login_td", states.where(F.col("ds") >= date_lit(first_day)), "dws_user_user_login_td_init")
 
     in_days = F.col("ds").between(date_lit(first_day), date_lit(D))
+    states = login_states[0]
     inputs = {
         "user_sku_1d": wh.read("dws_trade_user_sku_order_1d").where(in_days),
         "user_sku_nd": wh.read("dws_trade_user_sku_order_nd"),
@@ -415,13 +515,13 @@ def history_backfill(
         "favor_1d": wh.read("dws_interaction_sku_favor_add_1d").where(in_days),
         "coupon_1d": wh.read("dws_tool_user_coupon_coupon_used_1d").where(in_days),
         "logins": states,
-        "login_today": wh.read("dws_user_user_login_td").where(in_days),
+        "login_today": states.where(in_days),
         "flow": facts.paid_orders_as_of_own_day(
             raw.increment("order_info", upto=D), raw.read("payment_info"), first_day, D
         ),
     }
-    for name, df in _reports(inputs, shop, days, first_day, D).items():
-        wh.put_all(name, df)
+    reports = _reports(inputs, shop, days, first_day, D)
+    _parallel(*[(lambda name=name, df=df: wh.put_all(name, df)) for name, df in reports.items()])
     return wh.manifest()
 
 

@@ -56,11 +56,19 @@ class RawTables:
         upto: dt.date | None = None,
         days: Iterable[dt.date] | None = None,
         distinct: bool = True,
+        since: dt.date | None = None,
     ) -> DataFrame:
-        """Rows of an increment loaded up to ``upto`` or on the given ``days``; copies once."""
+        """Rows of an increment loaded from ``since`` up to ``upto`` (either bound optional) or on
+        the given ``days``; redelivered copies once.
+
+        The load-day filters are applied before the copies are dropped so that they reach the
+        scan (the de-duplication would otherwise hide them from partition pruning).
+        """
         df = self.read(name)
         if upto is not None:
             df = df.where(F.col("ds") <= date_lit(upto))
+        if since is not None:
+            df = df.where(F.col("ds") >= date_lit(since))
         if days is not None:
             df = df.where(F.col("ds").isin([d for d in days]))
         return df.dropDuplicates(["id"]) if distinct else df
