@@ -36,7 +36,13 @@ from shopmart.plans import dimensions as dims
 from shopmart.plans import facts
 from shopmart.plans import reports as rep
 from shopmart.plans import summaries as sums
-from shopmart.sources.files import overwrite_dynamic, overwrite_partition, partition_path
+from shopmart.sources.files import (
+    local_path,
+    list_partition_values,
+    overwrite_dynamic,
+    overwrite_partition,
+    partition_path,
+)
 
 _ONE = dt.timedelta(days=1)
 
@@ -65,12 +71,6 @@ REPORTS = (
 )
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 class Warehouse:
     """Partitioned Parquet tables under one root folder, with a record of what a run wrote."""
 
@@ -85,7 +85,7 @@ class Warehouse:
 
     def exists(self, table: str, ds: dt.date | None = None) -> bool:
         target = self.path(table) if ds is None else partition_path(self.path(table), ds)
-        local = _local_path(target)
+        local = local_path(target)
         if local is not None:
             return os.path.exists(local)
         fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
@@ -145,24 +145,7 @@ class Warehouse:
 
     def partitions(self, table: str) -> list[dt.date]:
         """The ``ds`` partitions of a table, from the folder listing (no Spark job)."""
-        if not self.exists(table):
-            return []
-        local = _local_path(self.path(table))
-        if local is not None:
-            return sorted(
-                dt.date.fromisoformat(name[3:])
-                for name in os.listdir(local)
-                if name.startswith("ds=") and os.path.isdir(os.path.join(local, name))
-            )
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        days = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("ds="):
-                days.append(dt.date.fromisoformat(name[3:]))
-        return sorted(days)
+        return [dt.date.fromisoformat(v) for v in list_partition_values(self.spark, self.path(table), "ds")]
 
     def saved_input(self, table: str, day: dt.date, current: DataFrame) -> DataFrame:
         """The state a merge of ``day`` started from: saved on the first run of the day and reused
@@ -188,7 +171,7 @@ class Warehouse:
         return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
     def _footer_rows(self, table: str, ds: dt.date) -> int | None:
-        local = _local_path(partition_path(self.path(table), ds))
+        local = local_path(partition_path(self.path(table), ds))
         if local is None:
             return None
         if not os.path.isdir(local):
@@ -533,7 +516,7 @@ def _progress_path(root: str, name: str) -> str:
 
 
 def _read_progress(root: str, name: str) -> dt.date | None:
-    local = _local_path(_progress_path(root, name))
+    local = local_path(_progress_path(root, name))
     if local and os.path.exists(local):
         with open(local) as fh:
             return dt.date.fromisoformat(json.load(fh)["last_completed_day"])
@@ -541,7 +524,7 @@ def _read_progress(root: str, name: str) -> dt.date | None:
 
 
 def _write_progress(root: str, name: str, day: dt.date) -> None:
-    local = _local_path(_progress_path(root, name))
+    local = local_path(_progress_path(root, name))
     if local is None:
         return
     os.makedirs(os.path.dirname(local), exist_ok=True)

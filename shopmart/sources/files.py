@@ -9,8 +9,10 @@ overwrite replaces only the partitions present in the data.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Marker for NULL in tab-delimited text.
@@ -142,7 +144,32 @@ def overwrite_dynamic(df: DataFrame, table_path: str, column: str = "ds", fmt: s
 
 def append_partition(df: DataFrame, table_path: str, ds, column: str = "ds", fmt: str = "parquet") -> None:
     """Stamps ``df`` with load date ``ds`` and appends it (columns bind by name)."""
-    from pyspark.sql import functions as F
-
     stamped = df.withColumn(column, F.lit(ds).cast("date") if isinstance(ds, dt.date) else F.lit(ds))
     stamped.write.mode("append").partitionBy(column).format(fmt).save(table_path)
+
+
+def local_path(path: str) -> str | None:
+    """The local path of a ``file:`` or scheme-less location; None for other file systems."""
+    if path.startswith("file:"):
+        return path[len("file:"):].removeprefix("//")
+    return None if "://" in path else path
+
+
+def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` in the ``column=value`` sub-folders of ``path`` (driver-side listing;
+    a local folder is listed directly, anything else through the Hadoop file system)."""
+    prefix = f"{column}="
+    local = local_path(path)
+    if local is not None:
+        if not os.path.isdir(local):
+            return []
+        return sorted(
+            n[len(prefix):] for n in os.listdir(local) if n.startswith(prefix) and os.path.isdir(os.path.join(local, n))
+        )
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
