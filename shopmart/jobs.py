@@ -701,3 +701,25 @@ def stream_log_landing(spark: SparkSession, raw_dir: str, day=None) -> DataFrame
     query = log_stream.land_log_lines(lines, f"{work}/lines", f"{work}/_checkpoint")
     query.awaitTermination()
     return log_stream.read_landed_lines(spark, f"{work}/lines")
+
+
+# Calendar ------------------------------------------------------------------------------------
+
+
+def dim_date(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Calendar over the days the orders span (ISO weeks, Monday = 1), computed by Spark from the
+    order headers' first and last creation dates."""
+    span = RawTables(spark, raw_dir).read("order_info").agg(
+        F.to_date(F.min("create_time")).alias("__first"), F.to_date(F.max("create_time")).alias("__last")
+    )
+    days = span.select(F.explode(F.sequence("__first", "__last")).alias("date_id"))
+    return dims.calendar(days)
+
+
+def io_bulk_load(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """The calendar written as a tab-delimited file, then bulk-loaded into a Parquet table that it
+    replaces whole; returns the loaded table."""
+    cal = dim_date(spark, raw_dir, day)
+    work = new_work_dir(spark, "bulk_load")
+    files.write_tsv(cal.coalesce(1), f"{work}/calendar_tsv")
+    return files.bulk_load_tsv(spark, f"{work}/calendar_tsv", cal.schema, f"{work}/dim_date")

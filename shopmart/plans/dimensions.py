@@ -196,23 +196,16 @@ def dim_promotion_refer_full(promotion_refer: DataFrame, day: dt.date) -> DataFr
     )
 
 
-def dim_date(spark: SparkSession, start: dt.date, end: dt.date, holidays: DataFrame | None = None) -> DataFrame:
-    """Calendar from ``start`` to ``end``: ISO week, weekday (Monday = 1), quarter and workdays.
+def calendar(days: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
+    """Calendar rows for a column of days (``date_id``): ISO week, weekday (Monday = 1), day,
+    month, quarter, year, workday flag and holiday.
 
     ``holidays`` (``date_id, holiday_id``) marks days off; weekends are days off too.
     """
-    days = spark.range(1).select(
-        F.explode(F.sequence(date_lit(start), date_lit(end))).alias("date_id")
-    )
     cal = days.select(
         "date_id",
         F.weekofyear("date_id").cast("string").alias("week_id"),
-        (F.dayofweek("date_id") + 5) % 7 + 1,
-    ).toDF("date_id", "week_id", "week_day")
-    cal = cal.select(
-        "date_id",
-        "week_id",
-        F.col("week_day").cast("string").alias("week_day"),
+        (F.weekday("date_id") + 1).cast("string").alias("week_day"),
         F.dayofmonth("date_id").cast("string").alias("day"),
         F.month("date_id").cast("string").alias("month"),
         F.quarter("date_id").cast("string").alias("quarter"),
@@ -222,12 +215,18 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date, holidays: DataFr
         cal = cal.withColumn("holiday_id", F.lit(None).cast("string"))
     else:
         cal = cal.join(holidays.select("date_id", "holiday_id"), "date_id", "left")
-    workday = F.when(F.col("week_day").cast("int") >= 6, "0").when(F.col("holiday_id").isNotNull(), "0")
-    return cal.withColumn("is_workday", workday.otherwise("1")).select(
+    off = (F.col("week_day").cast("int") >= 6) | F.col("holiday_id").isNotNull()
+    return cal.withColumn("is_workday", F.when(off, "0").otherwise("1")).select(
         "date_id", "week_id", "week_day", "day", "month", "quarter", "year", "is_workday", "holiday_id"
     )
 
 
+def dim_date(spark: SparkSession, start: dt.date, end: dt.date, holidays: DataFrame | None = None) -> DataFrame:
+    """Calendar from ``start`` to ``end``."""
+    days = spark.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias("date_id"))
+    return calendar(days, holidays)
+
+
 # User history ------------------------------------------------------------------------------
 
 
