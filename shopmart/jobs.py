@@ -18,6 +18,7 @@ from shopmart.constants import CART_SNAPSHOT_DAY, FIRST_LOAD_DAY, OPEN_DATE, as_
 from shopmart.functions.dates import date_lit
 from shopmart.functions.html import body_text
 from shopmart.functions.text import mask_personal_data
+from shopmart.operators.relational import limit_rows
 from shopmart.plans import dimensions as dims
 from shopmart.plans import facts
 from shopmart.plans import reports as rep
@@ -503,7 +504,7 @@ def html_body_text(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
 
 def cart_first_rows(spark: SparkSession, raw_dir: str, day=None, n: int = 20) -> DataFrame:
     """A fixed-size preview: the ``n`` open cart lines with the smallest ids."""
-    return Shop(spark, raw_dir).cart_full().orderBy("id").limit(n)
+    return limit_rows(Shop(spark, raw_dir).cart_full(), n, ["id"])
 
 
 def channel_uv_approx(spark: SparkSession, raw_dir: str, day=None, rsd: float = 0.01) -> DataFrame:

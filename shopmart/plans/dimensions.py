@@ -22,6 +22,7 @@ from shopmart.functions.text import (
 )
 from shopmart.operators.basic import latest_per_key
 from shopmart.operators.merges import type2_merge
+from shopmart.operators.relational import join_dictionary
 
 CATEGORY_COLUMNS = (
     "category1_id",
@@ -146,9 +147,6 @@ def dim_activity_full(
         "end_time",
         "create_time",
     )
-    types = dictionary.where(F.col("parent_code") == "31").select(
-        F.col("dic_code").alias("activity_type"), F.col("dic_name").alias("activity_type_name")
-    )
     rule = benefit_rule(
         F.col("activity_type"),
         F.col("condition_amount"),
@@ -157,9 +155,9 @@ def dim_activity_full(
         F.col("benefit_discount"),
         ACTIVITY_BENEFIT_TEMPLATES,
     )
+    enriched = activity_rule.join(info, activity_rule["activity_id"] == info["__activity_id"], "left")
     return (
-        activity_rule.join(info, activity_rule["activity_id"] == info["__activity_id"], "left")
-        .join(types, "activity_type", "left")
+        join_dictionary(enriched, dictionary, "activity_type", "31", "activity_type_name")
         .select(
             F.col("id").alias("activity_rule_id"),
             F.col("__activity_id").alias("activity_id"),

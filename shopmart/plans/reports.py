@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.constants import REPORT_WINDOWS
@@ -18,6 +18,14 @@ from shopmart.functions.dates import date_lit, whole_seconds_between
 from shopmart.functions.numbers import ratio_half_up, truncate_to_long
 from shopmart.operators.periods import explode_to_days, unpivot_periods
 from shopmart.operators.ranking import top_k_per_group
+from shopmart.operators.relational import (
+    agg_conditional_distinct,
+    agg_two_level,
+    join_scalar_metrics,
+    join_snapshots,
+    window_lead,
+    window_row_number,
+)
 from shopmart.plans.dimensions import CATEGORY_COLUMNS
 
 
@@ -50,7 +58,7 @@ def _order_stats(user_sku_1d: DataFrame, user_sku_nd: DataFrame, group: Sequence
     )
     n_days = windows.groupBy("ds", "recent_days", *group).agg(
         F.sum("order_count").alias("order_count"),
-        F.count_distinct(F.when(F.col("order_count") > 0, F.col("user_id"))).alias("order_user_count"),
+        agg_conditional_distinct(F.col("order_count") > 0, F.col("user_id")).alias("order_user_count"),
     )
     cols = [
         F.col("recent_days").cast("int").alias("recent_days"),
@@ -80,18 +88,12 @@ def ads_repeat_purchase_by_tm(user_sku_nd: DataFrame) -> DataFrame:
 
     NULL users count as one buyer, NULL brand as one brand.
     """
-    per_buyer = user_sku_nd.groupBy("ds", "tm_id", "tm_name", "user_id").agg(
-        F.sum("order_count_30d").alias("__lines")
-    )
-    per_brand = per_buyer.groupBy("ds", "tm_id", "tm_name").agg(
-        F.count_if(F.col("__lines") >= 1).alias("__buyers"),
-        F.count_if(F.col("__lines") >= 2).alias("__repeat"),
-    )
-    return per_brand.where(F.col("__buyers") > 0).select(
+    per_brand = agg_two_level(user_sku_nd, ["ds", "tm_id", "tm_name"], "user_id", "order_count_30d", threshold=2)
+    return per_brand.where(F.col("__base") > 0).select(
         F.lit(30).alias("recent_days"),
         "tm_id",
         "tm_name",
-        ratio_half_up(F.col("__repeat"), F.col("__buyers")).alias("order_repeat_rate"),
+        ratio_half_up(F.col("__over"), F.col("__base")).alias("order_repeat_rate"),
         "ds",
     )
 
@@ -133,8 +135,7 @@ def ads_order_continuously_user_count(user_order_1d: DataFrame, days: Sequence[d
         end,
         7,
     )
-    w = Window.partitionBy("ds", "user_id").orderBy("__day")
-    streaks = spread.withColumn("__third", F.lead("__day", 2).over(w)).where(
+    streaks = spread.withColumn("__third", window_lead("__day", 2, ["ds", "user_id"], ["__day"])).where(
         F.datediff("__third", "__day") == 2
     )
     counts = streaks.groupBy("ds").agg(F.count_distinct("user_id").alias("__n"))
@@ -242,13 +243,13 @@ def ads_page_path(page_views: DataFrame) -> DataFrame:
     Views are numbered by time (ties by page id) within a session; a session's last view goes to
     the text 'null'. Sessions are bounded (one visit), so the window per session is small.
     """
-    w = Window.partitionBy("ds", "session_id").orderBy("view_time", "page_id")
+    keys, order = ["ds", "session_id"], ["view_time", "page_id"]
     steps = page_views.select(
         "ds",
         "session_id",
         "page_id",
-        F.row_number().over(w).alias("__n"),
-        F.lead(F.struct("page_id")).over(w).alias("__next"),
+        window_row_number(keys, order).alias("__n"),
+        window_lead(F.struct("page_id"), 1, keys, order).alias("__next"),
     )
     source = F.concat(F.lit("step-"), F.col("__n").cast("string"), F.lit(":"), F.col("page_id"))
     target = F.when(F.col("__next").isNull(), F.lit("null")).otherwise(
@@ -269,20 +270,22 @@ def ads_user_action(
     """Funnel stages counted independently: devices on the home and detail pages, users adding to
     cart, ordering and paying. The page counts are NULL when neither page was viewed."""
     pages = page_visitor_1d.where(F.col("page_id").isin("home", "good_detail")).groupBy("ds").agg(
-        F.count_distinct(F.when(F.col("page_id") == "home", F.col("mid_id"))).alias("home_count"),
-        F.count_distinct(F.when(F.col("page_id") == "good_detail", F.col("mid_id"))).alias("good_detail_count"),
+        agg_conditional_distinct(F.col("page_id") == "home", F.col("mid_id")).alias("home_count"),
+        agg_conditional_distinct(F.col("page_id") == "good_detail", F.col("mid_id")).alias("good_detail_count"),
     )
 
     def rows_per_day(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("ds").agg(F.count(F.lit(1)).alias(name))
 
-    out = _days_frame(page_visitor_1d, days).join(pages, "ds", "left")
-    for df, name in (
-        (cart_add_1d, "cart_count"),
-        (user_order_1d, "order_count"),
-        (payment_1d, "payment_count"),
-    ):
-        out = out.join(rows_per_day(df, name), "ds", "left")
+    out = join_scalar_metrics(
+        _days_frame(page_visitor_1d, days),
+        [
+            pages,
+            rows_per_day(cart_add_1d, "cart_count"),
+            rows_per_day(user_order_1d, "order_count"),
+            rows_per_day(payment_1d, "payment_count"),
+        ],
+    )
     return out.select(
         F.col("home_count").cast("bigint").alias("home_count"),
         F.col("good_detail_count").cast("bigint").alias("good_detail_count"),
@@ -300,26 +303,18 @@ def ads_user_change(login_state: DataFrame, days: Sequence[dt.date], churn_days:
 
     ``login_state``: per-user login totals for each report day and the day before it.
     """
-    today = login_state.select("user_id", "ds", "login_date_last")
-    yesterday = login_state.select(
-        "user_id",
-        F.date_add("ds", 1).alias("ds"),
-        F.col("login_date_last").alias("__previous_last"),
-    )
-    churn = today.groupBy("ds").agg(
-        F.count_if(F.col("login_date_last") == F.date_sub("ds", churn_days)).alias("user_churn_count")
+    both = join_snapshots(
+        login_state.select("user_id", "ds", "login_date_last"), ["user_id"], "ds", ["login_date_last"]
     )
-    back = (
-        today.where(F.col("login_date_last") == F.col("ds"))
-        .join(yesterday, ["user_id", "ds"], "inner")
-        .where(F.col("__previous_last") <= F.date_sub("ds", churn_days + 1))
-        .groupBy("ds")
-        .agg(F.count(F.lit(1)).alias("user_back_count"))
+    counts = both.groupBy("ds").agg(
+        F.count_if(F.col("login_date_last") == F.date_sub("ds", churn_days)).alias("user_churn_count"),
+        F.count_if(
+            (F.col("login_date_last") == F.col("ds"))
+            & (F.col("login_date_last_previous") <= F.date_sub("ds", churn_days + 1))
+        ).alias("user_back_count"),
     )
     return (
-        _days_frame(login_state, days)
-        .join(churn, "ds", "left")
-        .join(back, "ds", "left")
+        join_scalar_metrics(_days_frame(login_state, days), [counts])
         .select(
             F.coalesce(F.col("user_churn_count"), F.lit(0)).cast("bigint").alias("user_churn_count"),
             F.coalesce(F.col("user_back_count"), F.lit(0)).cast("bigint").alias("user_back_count"),

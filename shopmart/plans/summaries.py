@@ -17,6 +17,7 @@ from shopmart.functions.dates import date_lit
 from shopmart.operators.basic import money_sum
 from shopmart.operators.merges import running_totals_merge
 from shopmart.operators.periods import explode_to_days
+from shopmart.operators.relational import agg_conditional
 from shopmart.plans.dimensions import CATEGORY_COLUMNS, SKU_ATTRIBUTE_COLUMNS
 
 AMOUNTS = (
@@ -158,8 +159,8 @@ def _window_sums(measures: list[tuple[str, str, str]], spans: dict[str, int]) ->
     out = []
     for suffix, span in spans.items():
         for prefix, col, typ in measures:
-            value = F.when(F.col("__age") < span, F.col(col)).otherwise(F.lit(0))
-            out.append(F.coalesce(F.sum(value), F.lit(0)).cast(typ).alias(f"{prefix}_{suffix}"))
+            value = agg_conditional(F.col("__age") < span, F.col(col))
+            out.append(value.cast(typ).alias(f"{prefix}_{suffix}"))
     return out
 
 
