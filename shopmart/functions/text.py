@@ -25,13 +25,14 @@ COUPON_BENEFIT_TEMPLATES = {
 
 # Mobile prefixes accepted by the first-load (strict) phone mask: 130-139, 140, 141, 144-149,
 # 150-153, 155-159, 162, 165-167, 170-178, 180-189, 190-193 and 195-199, then eight digits.
-STRICT_PHONE_PATTERN = r"^(13[0-9]|14[014-9]|15[0-35-9]|16[25-7]|17[0-8]|18[0-9]|19[0-35-9])[0-9]{8}$"
+STRICT_PHONE_PATTERN = r"^(13[0-9]|14[014-9]|15[0-35-9]|16[25-7]|17[0-8]|18[0-9]|19[0-35-9])[0-9]{8}\z"
 # Strict email: letters, digits, '_' or '-', then '@', a label of the same and one or more '.label'.
-STRICT_EMAIL_PATTERN = r"^[A-Za-z0-9_-]+@[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)+$"
+STRICT_EMAIL_PATTERN = r"^[A-Za-z0-9_-]+@[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)+\z"
 # Daily-load (partial) phone mask: 11 digits starting with 1 and then 3-9.
-PARTIAL_PHONE_PATTERN = r"^1[3-9][0-9]{9}$"
+PARTIAL_PHONE_PATTERN = r"^1[3-9][0-9]{9}\z"
 # Daily-load email: dots and plus signs allowed before '@'; a label, a dot and the rest after it.
-PARTIAL_EMAIL_PATTERN = r"^[A-Za-z0-9_.+-]+@[A-Za-z0-9-]+\.[A-Za-z0-9.-]+$"
+# Patterns end in \z (end of text): '$' would also accept a trailing line break.
+PARTIAL_EMAIL_PATTERN = r"^[A-Za-z0-9_.+-]+@[A-Za-z0-9-]+\.[A-Za-z0-9.-]+\z"
 
 
 def benefit_rule(

@@ -438,11 +438,110 @@ FROM (SELECT count(DISTINCT mid_id) FILTER (WHERE page_id = 'home') AS home,
              count(*) FILTER (WHERE page_id IN ('home', 'good_detail')) > 0 AS any_page
       FROM dws_traffic_page_visitor_page_view_1d) pv"""
 
+    # Dimensions and merges ---------------------------------------------------------------------
+    strict_phone = "(13[0-9]|14[014-9]|15[0-35-9]|16[25-7]|17[0-8]|18[0-9]|19[0-35-9])[0-9]{8}"
+    strict_email = "[A-Za-z0-9_-]+@[A-Za-z0-9_-]+([.][A-Za-z0-9_-]+)+"
+
+    def strict_mask(src: str) -> str:
+        # Rows tied on (operate_time, ds) may be any one; both sides take the largest remaining
+        # columns in order, so the check is deterministic.
+        return f"""
+SELECT id, substr(name, 1, 1) || '*' AS name,
+       CASE WHEN regexp_full_match(phone_num, '{strict_phone}') THEN substr(phone_num, 1, 3) || '*' END AS phone_num,
+       CASE WHEN regexp_full_match(email, '{strict_email}') THEN '*@' || split_part(email, '@', 2) END AS email,
+       user_level, birthday, gender, create_time, operate_time
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY id ORDER BY operate_time DESC NULLS LAST, ds DESC, name DESC NULLS LAST,
+        phone_num DESC NULLS LAST, email DESC NULLS LAST, user_level DESC NULLS LAST,
+        birthday DESC NULLS LAST, gender DESC NULLS LAST, create_time DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT * FROM user_info WHERE {src}))
+WHERE rn = 1"""
+
+    c["users_before"] = strict_mask(f"ds <= {D1}")
+    c["users_changed"] = strict_mask(f"ds = {D}")
+    c["dim_user_zip_init"] = f"""
+SELECT *, {_d(dt.date(2024, 1, 1))} AS start_date, {OPEN} AS end_date, {OPEN} AS ds
+FROM ({strict_mask(f"ds <= {_d(dt.date(2024, 1, 1))}")})"""
+    c["dim_user_zip_merge"] = f"""
+SELECT s.*, {D1} AS start_date, {OPEN} AS end_date, {OPEN} AS ds FROM users_before s
+WHERE s.id NOT IN (SELECT id FROM users_changed)
+UNION ALL
+SELECT c.*, {D} AS start_date, {OPEN} AS end_date, {OPEN} AS ds FROM users_changed c
+UNION ALL
+SELECT s.*, {D1} AS start_date, {D1} AS end_date, {D1} AS ds FROM users_before s
+WHERE s.id IN (SELECT id FROM users_changed)"""
+
+    c["mask_personal_data_partial"] = """
+SELECT id, operate_time, ds, substr(name, 1, 1) || '*' AS name,
+       CASE WHEN regexp_full_match(phone_num, '1[3-9][0-9]{9}')
+            THEN substr(phone_num, 1, 3) || '****' || substr(phone_num, 8, 4) END AS phone_num,
+       CASE WHEN regexp_full_match(email, '[A-Za-z0-9_.+-]+@[A-Za-z0-9-]+[.][A-Za-z0-9.-]+')
+            THEN '***@' || split_part(email, '@', 2) END AS email
+FROM (SELECT DISTINCT id, operate_time, ds, name, phone_num, email FROM user_info)"""
+
+    c["dim_sku_full"] = f"""
+SELECT id, price, sku_name, sku_desc, weight, is_sale, spu_id, spu_name, {CAT}, tm_id, tm_name, create_time,
+       CASE WHEN len(sku_attr_values) > 0 THEN list_sort(list_distinct(sku_attr_values)) END AS sku_attr_values,
+       CASE WHEN len(sku_sale_attr_values) > 0 THEN list_sort(list_distinct(sku_sale_attr_values)) END
+         AS sku_sale_attr_values,
+       {D} AS ds
+FROM sku_info"""
+
+    c["dwd_trade_trade_flow_acc_init"] = "SELECT * FROM trade_flow"
+    c["dwd_trade_trade_flow_acc_merge"] = f"""
+SELECT * FROM trade_flow t
+WHERE NOT EXISTS (SELECT 1 FROM order_info h WHERE h.id = t.order_id AND h.ds <= {D1})
+   OR NOT EXISTS (SELECT 1 FROM order_status_log s
+                  WHERE s.order_id = t.order_id AND s.order_status = '1004' AND s.ds <= {D1})"""
+
+    c["dws_trade_user_order_td_merge"] = f"""
+SELECT coalesce(s.user_id, d.user_id) AS user_id,
+       coalesce(s.order_date_first, {D}) AS order_date_first,
+       CASE WHEN d.ds IS NOT NULL THEN {D} ELSE s.order_date_last END AS order_date_last,
+       CAST(coalesce(s.n1, 0) + coalesce(d.order_count_1d, 0) AS BIGINT) AS order_count_td,
+       CAST(coalesce(s.n2, 0) + coalesce(d.order_num_1d, 0) AS BIGINT) AS order_num_td,
+       CAST(coalesce(s.a1, 0) + coalesce(d.order_original_amount_1d, 0) AS DECIMAL(38,2)) AS original_amount_td,
+       CAST(coalesce(s.a2, 0) + coalesce(d.activity_reduce_amount_1d, 0) AS DECIMAL(38,2)) AS activity_reduce_amount_td,
+       CAST(coalesce(s.a3, 0) + coalesce(d.coupon_reduce_amount_1d, 0) AS DECIMAL(38,2)) AS coupon_reduce_amount_td,
+       CAST(coalesce(s.a4, 0) + coalesce(d.order_total_amount_1d, 0) AS DECIMAL(38,2)) AS total_amount_td,
+       {D} AS ds
+FROM (SELECT user_id, min(ds) AS order_date_first, max(ds) AS order_date_last, sum(order_count_1d) AS n1,
+             sum(order_num_1d) AS n2, sum(order_original_amount_1d) AS a1, sum(activity_reduce_amount_1d) AS a2,
+             sum(coupon_reduce_amount_1d) AS a3, sum(order_total_amount_1d) AS a4
+      FROM user_order_1d_all WHERE ds <= {D1} GROUP BY user_id) s
+FULL JOIN (SELECT * FROM user_order_1d_all WHERE ds = {D}) d ON s.user_id IS NOT DISTINCT FROM d.user_id"""
+
+    c["login_state_prev_full"] = f"""
+SELECT u.user_id, coalesce(l.last_day, u.register_date) AS login_date_last,
+       u.register_date AS login_date_first, CAST(coalesce(l.n, 1) AS BIGINT) AS login_count_td
+FROM (SELECT id AS user_id, CAST(min(create_time) AS DATE) AS register_date FROM user_info
+      WHERE ds <= {D1} GROUP BY id) u
+LEFT JOIN (SELECT TRY_CAST(user_id AS BIGINT) AS user_id, max(ds) AS last_day, count(*) AS n
+           FROM all_logins WHERE TRY_CAST(user_id AS BIGINT) IS NOT NULL AND ds <= {D1} GROUP BY 1) l
+  ON l.user_id = u.user_id"""
+    c["dws_user_user_login_td_merge"] = f"""
+SELECT coalesce(s.user_id, d.user_id) AS user_id,
+       CASE WHEN d.n IS NOT NULL THEN {D} ELSE s.login_date_last END AS login_date_last,
+       coalesce(s.login_date_first, {D}) AS login_date_first,
+       CAST(coalesce(s.login_count_td, 0) + coalesce(d.n, 0) AS BIGINT) AS login_count_td, {D} AS ds
+FROM login_state_prev_full s
+FULL JOIN (SELECT TRY_CAST(user_id AS BIGINT) AS user_id, count(*) AS n FROM all_logins
+           WHERE ds = {D} AND TRY_CAST(user_id AS BIGINT) IS NOT NULL GROUP BY 1) d ON s.user_id = d.user_id"""
+
+    c["cart_first_rows"] = "SELECT * FROM dwd_trade_cart_full ORDER BY id LIMIT 20"
+
     return c
 
 
 # Which CTEs each CTE reads, so a query can be assembled with exactly its dependencies.
 DEPENDS = {
+    "dim_user_zip_merge": ["users_before", "users_changed"],
+    "dwd_trade_trade_flow_acc_init": ["trade_flow"],
+    "dwd_trade_trade_flow_acc_merge": ["trade_flow"],
+    "dws_trade_user_order_td_merge": ["user_order_1d_all"],
+    "login_state_prev_full": ["all_logins"],
+    "dws_user_user_login_td_merge": ["login_state_prev_full", "all_logins"],
+    "cart_first_rows": ["dwd_trade_cart_full"],
     "dwd_trade_pay_detail_suc_inc": ["first_payment"],
     "trade_flow": ["first_payment"],
     "user_sku_1d_all": ["lines_by_day", "sku_attrs"],
@@ -488,6 +587,15 @@ DEPENDS = {
 
 # Tables whose reference SQL is checked against the Spark jobs.
 CHECKED = (
+    "dim_sku_full",
+    "dim_user_zip_init",
+    "dim_user_zip_merge",
+    "mask_personal_data_partial",
+    "dwd_trade_trade_flow_acc_init",
+    "dwd_trade_trade_flow_acc_merge",
+    "dws_trade_user_order_td_merge",
+    "dws_user_user_login_td_merge",
+    "cart_first_rows",
     "dwd_trade_order_detail_inc",
     "dwd_trade_pay_detail_suc_inc",
     "dwd_trade_pay_detail_suc_daily",
