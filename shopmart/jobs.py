@@ -62,7 +62,8 @@ class Shop:
     # Facts -----------------------------------------------------------------------------------
 
     def lines(self, upto: dt.date) -> DataFrame:
-        return self.raw.increment("order_detail", upto=upto)
+        # Copies of a line are dropped by the facts after their join on the order id.
+        return self.raw.increment("order_detail", upto=upto, distinct=False)
 
     def headers(self, upto: dt.date) -> DataFrame:
         return self.raw.increment("order_info", upto=upto)
@@ -79,7 +80,7 @@ class Shop:
     def order_lines_by_day(self, start: dt.date | None, end: dt.date) -> DataFrame:
         # Rows are never loaded before their own date, so days from ``start`` need only the
         # partitions from ``start`` on.
-        lines = self.raw.increment("order_detail", upto=end, since=start)
+        lines = self.raw.increment("order_detail", upto=end, since=start, distinct=False)
         headers = self.raw.increment("order_info", upto=end, since=start)
         return facts.order_lines_as_of_own_day(lines, headers, start, end)
 
@@ -94,7 +95,7 @@ class Shop:
     def paid_lines_daily(self, day: dt.date) -> DataFrame:
         recent = [day - _ONE, day]
         return facts.dwd_trade_pay_detail_suc_daily(
-            self.raw.increment("order_detail", days=recent),
+            self.raw.increment("order_detail", days=recent, distinct=False),
             self.raw.increment("order_info", days=recent),
             self.raw.increment("payment_info", days=[day]),
             day,

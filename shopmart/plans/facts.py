@@ -57,13 +57,21 @@ def _line_columns(joined: DataFrame, ds: Column | None = None) -> DataFrame:
     )
 
 
+def _drop_copies(lines: DataFrame) -> DataFrame:
+    """Drops redelivered copies of a line after the join on ``order_id``: copies are identical,
+    and de-duplicating on ``(order_id, id)`` reuses the join's partitioning, so the line table is
+    shuffled once instead of once by line id and again by order id."""
+    return lines.dropDuplicates(["order_id", "id"])
+
+
 def dwd_trade_order_detail_inc(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per order line, with user and province from its header (NULL when none is loaded).
 
     The original amount is quantity times price, missing discounts are 0.00 and the total passes
-    through; ``date_id = ds`` is the date of the line's ``create_time``.
+    through; ``date_id = ds`` is the date of the line's ``create_time``. ``lines`` may hold
+    redelivered copies; ``headers`` must be distinct by id.
     """
-    return _line_columns(lines.join(_header_columns(headers), "order_id", "left"))
+    return _drop_copies(_line_columns(lines.join(_header_columns(headers), "order_id", "left")))
 
 
 def order_lines_as_of_own_day(
@@ -88,7 +96,7 @@ def order_lines_as_of_own_day(
         (day_lines["order_id"] == h["__order_id"]) & (h["__header_ds"] <= day_lines["__line_day"]),
         "left",
     )
-    return _line_columns(joined)
+    return _drop_copies(_line_columns(joined))
 
 
 # Payments ----------------------------------------------------------------------------------
@@ -144,7 +152,7 @@ def dwd_trade_pay_detail_suc_inc(lines: DataFrame, headers: DataFrame, payments:
     """
     paid = _payment_columns(first_successful_payments(payments))
     h = _header_columns(headers).select("order_id", "province_id")
-    return _paid_line_columns(lines.join(paid, "order_id", "inner").join(h, "order_id", "left"))
+    return _drop_copies(_paid_line_columns(lines.join(paid, "order_id", "inner").join(h, "order_id", "left")))
 
 
 def dwd_trade_pay_detail_suc_daily(
@@ -155,7 +163,7 @@ def dwd_trade_pay_detail_suc_daily(
     paid = _payment_columns(first_successful_payments(day_payments))
     h = _header_columns(headers).select("order_id", "province_id")
     joined = lines.join(paid, "order_id", "inner").join(h, "order_id", "left")
-    return _paid_line_columns(joined, ds=date_lit(day))
+    return _drop_copies(_paid_line_columns(joined, ds=date_lit(day)))
 
 
 def paid_lines_as_of_own_day(
@@ -192,7 +200,7 @@ def paid_lines_as_of_own_day(
     joined = joined.join(
         h, (h["__h_order"] == joined["order_id"]) & (h["__header_ds"] <= joined["__pay_day"]), "left"
     )
-    return _paid_line_columns(joined)
+    return _drop_copies(_paid_line_columns(joined))
 
 
 # Accumulating order flow -------------------------------------------------------------------

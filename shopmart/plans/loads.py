@@ -235,7 +235,7 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
         lambda: wh.put_days(
             "dwd_trade_order_detail_inc",
             facts.dwd_trade_order_detail_inc(
-                raw.increment("order_detail", days=recent), raw.increment("order_info", days=recent)
+                raw.increment("order_detail", days=recent, distinct=False), raw.increment("order_info", days=recent)
             ),
             recent,
         ),
