@@ -172,24 +172,42 @@ def paid_lines_as_of_own_day(
     """Paid lines with callback dates on ``[start, end]``, each as the daily load of its callback
     day saw it: the payment, line and header were loaded by then, and no earlier-callback payment
     of the order was."""
-    ok = payments.where(F.col("callback_time").isNotNull())
-    # An order has a handful of payment attempts, so this window is small per order.
+    chosen = _first_payments_by_day(payments, start, end)
+    paid = _payment_columns(chosen).withColumn("__pay_day", F.to_date("callback_time"))
+    return _paid_lines_joined(paid, lines, headers)
+
+
+def _first_payments_by_day(payments: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Payments that were an order's first successful payment as seen on their callback day.
+
+    Only the earliest payment of an order within one load day can ever be chosen, so payments
+    are first reduced to one per (order, load day) by a partial aggregation; the window over an
+    order then holds at most one row per day, however many attempts the order has.
+    """
+    ok = payments.where(F.col("callback_time").isNotNull() & (F.col("ds") <= date_lit(end)))
+    per_day = earliest_per_key(
+        ok.select("order_id", "ds", "callback_time", "id", "user_id", "payment_type"),
+        ["order_id", "ds"],
+        ["callback_time", "id"],
+    )
     earlier = Window.partitionBy("order_id").orderBy("callback_time", "id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     pay_day = F.to_date("callback_time")
-    chosen = (
-        ok.select("order_id", "callback_time", "id", "user_id", "payment_type", "ds")
-        .where(F.col("ds") <= date_lit(end))
-        .withColumn("__earlier_ds", F.min("ds").over(earlier))
+    return (
+        per_day.withColumn("__earlier_ds", F.min("ds").over(earlier))
         .where(
             (pay_day >= date_lit(start))
             & (pay_day <= date_lit(end))
             & (F.col("ds") <= pay_day)
             & (F.col("__earlier_ds").isNull() | (F.col("__earlier_ds") > pay_day))
         )
+        .drop("__earlier_ds")
     )
-    paid = _payment_columns(chosen).withColumn("__pay_day", F.to_date("callback_time"))
+
+
+def _paid_lines_joined(paid: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines and headers loaded by each payment's day, joined to the chosen payments."""
     l = lines.withColumnRenamed("order_id", "__line_order").withColumnRenamed("ds", "__line_ds")
     joined = paid.join(
         l, (l["__line_order"] == paid["order_id"]) & (l["__line_ds"] <= paid["__pay_day"]), "inner"
@@ -575,21 +593,10 @@ def paid_orders_as_of_own_day(
 ) -> DataFrame:
     """Orders with their first successful payment on ``[start, end]``, as the daily load of the
     payment day saw them: ``order_time, payment_time, payment_date_id``."""
-    ok = payments.where(F.col("callback_time").isNotNull() & (F.col("ds") <= date_lit(end)))
-    earlier = Window.partitionBy("order_id").orderBy("callback_time", "id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    pay_day = F.to_date("callback_time")
-    chosen = (
-        ok.select("order_id", "callback_time", "id", "ds")
-        .withColumn("__earlier_ds", F.min("ds").over(earlier))
-        .where(
-            (pay_day >= date_lit(start))
-            & (pay_day <= date_lit(end))
-            & (F.col("ds") <= pay_day)
-            & (F.col("__earlier_ds").isNull() | (F.col("__earlier_ds") > pay_day))
-        )
-        .select("order_id", F.col("callback_time").alias("payment_time"), pay_day.alias("payment_date_id"))
+    chosen = _first_payments_by_day(payments, start, end).select(
+        "order_id",
+        F.col("callback_time").alias("payment_time"),
+        F.to_date("callback_time").alias("payment_date_id"),
     )
     h = headers.select(F.col("id").alias("__order"), F.col("create_time").alias("order_time"), F.col("ds").alias("__h_ds"))
     return chosen.join(
