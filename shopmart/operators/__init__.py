@@ -9,6 +9,7 @@ from shopmart.operators.basic import (
 )
 from shopmart.operators.periods import explode_periods, unpivot_periods
 from shopmart.operators.ranking import top_k_per_group
+from shopmart.operators.sequences import step_transitions
 
 __all__ = [
     "distinct_records",
@@ -16,6 +17,7 @@ __all__ = [
     "explode_periods",
     "latest_per_key",
     "money_sum",
+    "step_transitions",
     "top_k_per_group",
     "unpivot_periods",
     "with_days",

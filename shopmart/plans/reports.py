@@ -18,6 +18,7 @@ from shopmart.functions.dates import date_lit, whole_seconds_between
 from shopmart.functions.numbers import ratio_half_up, truncate_to_long
 from shopmart.operators.periods import explode_to_days, unpivot_periods
 from shopmart.operators.ranking import top_k_per_group
+from shopmart.operators.sequences import step_transitions
 from shopmart.operators.relational import (
     agg_conditional_distinct,
     agg_two_level,
@@ -243,6 +244,16 @@ def ads_page_path(page_views: DataFrame) -> DataFrame:
     Views are numbered by time (ties by page id) within a session; a session's last view goes to
     the text 'null'. Sessions are bounded (one visit), so the window per session is small.
     """
+    partitions = int(page_views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paths = step_transitions(
+        page_views, ["ds", "session_id"], ["view_time", "page_id"], "page_id", partitions, keep=["ds"]
+    )
+    return paths.select("source", "target", "path_count", "ds")
+
+
+def ads_page_path_by_window(page_views: DataFrame) -> DataFrame:
+    """:func:`ads_page_path` with plain window functions: simpler, but it holds each session in
+    one task, so only for sessions known to be small."""
     keys, order = ["ds", "session_id"], ["view_time", "page_id"]
     steps = page_views.select(
         "ds",
