@@ -29,10 +29,6 @@ AMOUNTS = (
 SKU_ATTRS = SKU_ATTRIBUTE_COLUMNS
 
 
-def _by_day(df: DataFrame, date_col: str = "date_id") -> DataFrame:
-    return df.withColumnRenamed(date_col, "ds") if date_col != "ds" else df
-
-
 # Daily, trade ------------------------------------------------------------------------------
 
 
