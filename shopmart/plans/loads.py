@@ -36,6 +36,7 @@ from shopmart.plans import dimensions as dims
 from shopmart.plans import facts
 from shopmart.plans import reports as rep
 from shopmart.plans import summaries as sums
+from shopmart.plans.shop import Shop
 from shopmart.sources.files import (
     local_path,
     list_partition_values,
@@ -207,8 +208,6 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
     the last 29 days of daily summaries). Rerunning a day gives the same tables. Within a layer
     the tables are written concurrently.
     """
-    from shopmart.jobs import Shop
-
     D = as_date(day)
     D1 = D - _ONE
     shop = Shop(spark, raw_dir)
@@ -409,8 +408,6 @@ def history_backfill(
     Facts are backfilled through D; daily summaries and reports are built for every day from
     ``first_day`` to D, each day as its own daily load would have seen it. Returns the manifest.
     """
-    from shopmart.jobs import Shop
-
     D = as_date(day)
     shop = Shop(spark, raw_dir)
     raw = shop.raw
@@ -536,8 +533,6 @@ def _write_progress(root: str, name: str, day: dt.date) -> None:
 
 def user_history_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.date = FIRST_LOAD_DAY) -> DataFrame:
     """The type-2 user history built by a first load and one merge per day up to D."""
-    from shopmart.jobs import Shop
-
     D = as_date(day)
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
@@ -558,8 +553,6 @@ def user_history_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.
 
 def trade_flow_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.date = FIRST_LOAD_DAY) -> DataFrame:
     """The accumulating order snapshot built by a first load and one merge per day up to D."""
-    from shopmart.jobs import Shop
-
     D = as_date(day)
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
@@ -577,8 +570,6 @@ def trade_flow_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.da
 
 def order_totals_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.date = FIRST_LOAD_DAY) -> DataFrame:
     """Lifetime order totals for every day, by a first load and one merge per day up to D."""
-    from shopmart.jobs import Shop
-
     D = as_date(day)
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
@@ -598,8 +589,6 @@ def order_totals_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.
 
 def login_state_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.date = FIRST_LOAD_DAY) -> DataFrame:
     """Per-user login totals on D, by a first load and one merge per day."""
-    from shopmart.jobs import Shop
-
     D = as_date(day)
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)

@@ -18,7 +18,7 @@ from shopmart.operators.basic import money_sum
 from shopmart.operators.merges import running_totals_merge
 from shopmart.operators.periods import explode_to_days
 from shopmart.operators.relational import agg_conditional
-from shopmart.plans.dimensions import CATEGORY_COLUMNS, SKU_ATTRIBUTE_COLUMNS
+from shopmart.plans.dimensions import SKU_ATTRIBUTE_COLUMNS
 
 AMOUNTS = (
     ("order_original_amount", "split_original_amount"),
@@ -353,7 +353,6 @@ def dws_user_user_login_td_daily(user_rows: DataFrame, logins: DataFrame, start:
 
 
 __all__ = [
-    "CATEGORY_COLUMNS",
     "dws_interaction_sku_favor_add_1d",
     "dws_tool_user_coupon_coupon_used_1d",
     "dws_trade_province_order_1d",

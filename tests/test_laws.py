@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shopmart.constants import FIRST_LOAD_DAY
-from shopmart.jobs import Shop
+from shopmart.plans.shop import Shop
 from shopmart.plans import dimensions as dims
 from shopmart.plans import loads
 from shopmart.plans import summaries as sums

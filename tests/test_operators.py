@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from shopmart.constants import OPEN_DATE
 from shopmart.operators.basic import distinct_records, earliest_per_key, latest_per_key
 from shopmart.operators.merges import running_totals_merge, type2_merge
