@@ -530,11 +530,42 @@ FULL JOIN (SELECT TRY_CAST(user_id AS BIGINT) AS user_id, count(*) AS n FROM all
 
     c["cart_first_rows"] = "SELECT * FROM dwd_trade_cart_full ORDER BY id LIMIT 20"
 
+    # Storage round trips return their input; partition writes are stated on the fact.
+    c["io_parquet_roundtrip"] = "SELECT * FROM app_log"
+    c["io_orc_roundtrip"] = "SELECT * FROM order_info"
+    c["io_tsv_roundtrip"] = "SELECT * FROM user_info"
+    c["io_external_table"] = "SELECT * FROM order_detail"
+    c["io_overwrite_partition"] = f"SELECT * FROM dwd_trade_order_detail_inc WHERE ds <> {D}"
+    c["io_overwrite_dynamic"] = f"""
+SELECT * FROM dwd_trade_order_detail_inc
+WHERE ds NOT IN ({D1}, {D})
+   OR sku_id = 1
+   OR ds NOT IN (SELECT ds FROM dwd_trade_order_detail_inc WHERE ds IN ({D1}, {D}) AND sku_id = 1)"""
+    c["io_append_partition"] = """
+SELECT * FROM dws_trade_user_order_1d UNION ALL SELECT * FROM dws_trade_user_order_1d"""
+
+    # Log lines: one per (partition, offset); good lines are JSON objects whose common is an
+    # object and whose ts is an integer, white space at both ends ignored.
+    trimmed = "trim(value, ' ' || chr(9) || chr(13) || chr(10))"
+    good = (
+        f"coalesce(CASE WHEN json_valid({trimmed}) THEN json_type({trimmed}) = 'OBJECT' "
+        f"AND json_type({trimmed}, '$.common') = 'OBJECT' "
+        f"AND json_type({trimmed}, '$.ts') IN ('BIGINT', 'UBIGINT') ELSE false END, false)"
+    )
+    c["distinct_lines"] = "SELECT DISTINCT topic_partition, line_offset, value FROM log_lines"
+    c["log_line_validation"] = f"SELECT topic_partition, line_offset, value FROM distinct_lines WHERE NOT {good}"
+    c["stream_log_landing"] = "SELECT value FROM distinct_lines"
+
     return c
 
 
 # Which CTEs each CTE reads, so a query can be assembled with exactly its dependencies.
 DEPENDS = {
+    "io_overwrite_partition": ["dwd_trade_order_detail_inc"],
+    "io_overwrite_dynamic": ["dwd_trade_order_detail_inc"],
+    "io_append_partition": ["dws_trade_user_order_1d"],
+    "log_line_validation": ["distinct_lines"],
+    "stream_log_landing": ["distinct_lines"],
     "dim_user_zip_merge": ["users_before", "users_changed"],
     "dwd_trade_trade_flow_acc_init": ["trade_flow"],
     "dwd_trade_trade_flow_acc_merge": ["trade_flow"],
@@ -587,6 +618,15 @@ DEPENDS = {
 
 # Tables whose reference SQL is checked against the Spark jobs.
 CHECKED = (
+    "io_parquet_roundtrip",
+    "io_orc_roundtrip",
+    "io_tsv_roundtrip",
+    "io_external_table",
+    "io_overwrite_partition",
+    "io_overwrite_dynamic",
+    "io_append_partition",
+    "log_line_validation",
+    "stream_log_landing",
     "dim_sku_full",
     "dim_user_zip_init",
     "dim_user_zip_merge",
