@@ -140,7 +140,12 @@ class Warehouse:
     def put_all(self, table: str, df: DataFrame, label: str | None = None) -> None:
         """Replaces the whole table with ``df`` partitioned by ``ds``; records every partition
         (the list of partition values is small: one per day)."""
-        df.write.mode("overwrite").partitionBy("ds").parquet(self.path(table))
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("ds")
+            .parquet(self.path(table))
+        )
         for day in self.partitions(table):
             self.written.append((label or table, table, day))
 

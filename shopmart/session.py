@@ -29,13 +29,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings for large loads on a cluster (apply with ``builder.config(k, v)``).
+
+    Adaptive execution re-plans joins from runtime sizes, coalesces small shuffle partitions and
+    splits skewed ones; ``shuffle_partitions`` should put roughly 128-256 MB of shuffle data in
+    each partition of the largest stage; dynamic partition pruning lets a small filtered side
+    prune a partitioned fact.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.ui.enabled": "false",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared work folder from ``spark.checkpoint.dir``.
 
