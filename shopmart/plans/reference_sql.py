@@ -694,6 +694,23 @@ def query(name: str, day: dt.date = DEFAULT_DAY) -> str:
     return f"WITH {with_clause}\nSELECT * FROM {name}"
 
 
+def report_history_query(day: dt.date = DEFAULT_DAY) -> str:
+    """The active/new users report stored for D-2, D-1 and D: one copy of each day's rows."""
+    parts, withs = [], []
+    for k, d in enumerate((day - dt.timedelta(days=2), day - dt.timedelta(days=1), day)):
+        bodies = ctes(d)
+        withs.append(f"all_logins_{k} AS ({bodies['all_logins']}\n)")
+        withs.append(f"login_state_{k} AS ({bodies['login_state'].replace('FROM all_logins', f'FROM all_logins_{k}')}\n)")
+        stats = bodies["ads_user_stats"].replace("FROM login_state", f"FROM login_state_{k}")
+        withs.append(f"stats_{k} AS ({stats}\n)")
+        parts.append(
+            f"SELECT {_d(d)} AS ds, recent_days, new_user_count, active_user_count FROM stats_{k}"
+        )
+    return "WITH " + ",\n".join(withs) + "\n" + "\nUNION ALL\n".join(parts)
+
+
 def all_queries(day: dt.date = DEFAULT_DAY) -> dict[str, str]:
     """Reference SQL of every checked table."""
-    return {name: query(name, day) for name in CHECKED}
+    out = {name: query(name, day) for name in CHECKED}
+    out["io_report_history"] = report_history_query(day)
+    return out

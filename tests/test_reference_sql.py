@@ -24,3 +24,12 @@ def test_matches_reference_sql(spark, tables, name):
         rows = [r[: cols.index("ds")] + r[cols.index("ds") + 1 :] for r in rows]
     assert len(rows) > 0
     assert_same_rows(rows, ref_rows)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_report_history_matches_reference_sql(spark, tables):
+    folder = f"{data_dir()}/{tables}"
+    cols, rows = spark_rows(jobs.io_report_history(spark, folder))
+    ref_cols, ref_rows = duckdb_rows(reference_sql.report_history_query(), folder, list(ALL_TABLES))
+    assert cols == ref_cols
+    assert_same_rows(rows, ref_rows)
