@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import language_chain, line_frequency, piece_tokens, quality_gaussians, source_mix, toxicity_votes
+from shopmart.llm import language_chain, lexicon_fingerprints, line_frequency, near_duplicates, near_lines, piece_tokens, quality_gaussians, repeated_passages, source_mix, toxicity_votes
 from shopmart.session import checkpoint_root
 
 
@@ -67,3 +67,42 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     out = held_out(5, 0)
     found = language_chain.identified(documents(spark, folder), ~out)
     return found.select("doc_id", out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, in which the next document's beginning takes
+    the place of the last quarter, and how alike they are."""
+    docs = documents(spark, folder)
+    terms = lexicon_fingerprints.lexicon(docs)
+    size, changed = F.length("text"), F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), size - changed), F.substr("next_text", F.lit(1), changed))
+    rows = lexicon_fingerprints.with_next_text(docs).select(
+        "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "text", edited.alias("edited"), "next_text"
+    )
+    names = {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": "next_fingerprint"}
+    own = F.col("fingerprint")
+    return lexicon_fingerprints.with_fingerprints(rows, terms, names).select(
+        *("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"),
+        lexicon_fingerprints.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        lexicon_fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that stand elsewhere too."""
+    return repeated_passages.without_repeats(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    checkpoint_root(spark)
+    return near_duplicates.near_classes(documents(spark, folder))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand, exactly or within two edits, earlier in the corpus."""
+    checkpoint_root(spark)
+    rows = near_lines.without_repeated_lines(documents(spark, folder))
+    return rows.select("doc_id", "text", "removed_lines", "near_lines")

@@ -71,8 +71,10 @@ def document_counts(docs: DataFrame) -> DataFrame:
     )
     steps = steps.withColumn("sorted", repeated_runs(F.col("words"), F.col("n_words"))).drop("words")
     low, runs = F.col("sorted.low"), F.col("sorted.runs")
-    equal = [lambda x, i, step=step: x.bitwiseOR(low) == F.get(runs, i + step).bitwiseOR(low) for step in (-1, 1)]
-    again = F.filter(runs, lambda x, i: equal[0](x, i) | equal[1](x, i))
+    again = F.filter(
+        runs,
+        lambda x, i: (x.bitwiseOR(low) == F.get(runs, i - 1).bitwiseOR(low)) | (x.bitwiseOR(low) == F.get(runs, i + 1).bitwiseOR(low)),
+    )
     steps = steps.withColumn("at", F.sort_array(F.transform(again, lambda x: x.bitwiseAND(low))))
     at = F.col("at")
     covered = F.transform(at, lambda p, i: F.coalesce(F.least(F.get(at, i + 1) - p, F.lit(3)), F.lit(3)))

@@ -132,6 +132,13 @@ def fit(examples: DataFrame, shrink: float = 0.1) -> Discriminant:
     return Discriminant.fit(sums[:, 0], sums[:, 1 : 1 + size], sums[:, 1 + size :].reshape(2, size, size), shrink)
 
 
+def learned(rows: DataFrame, labels: DataFrame, learn_from: Column | None, shrink: float = 0.1) -> Discriminant:
+    """The discriminant for those of ``rows`` (doc_id, statistics) with a label that may be used."""
+    known = labels.where(F.col("quality").isin(0, 1) & (F.lit(True) if learn_from is None else learn_from))
+    known = known.select(F.col("doc_id").cast("long").alias("of"), F.col("quality").cast("int").alias("label")).distinct()
+    return fit(rows.join(known, F.col("doc_id") == F.col("of")).select("statistics", "label"), shrink)
+
+
 def scored(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
     """One row per document: ``doc_id, score`` (0 to 1; higher: good quality is likelier).
 
@@ -139,10 +146,8 @@ def scored(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
     them may be learned from (all, if left out). Labels that are NULL aren't used. NULL and empty texts get
     a score from the same statistics. Repeated rows are scored alike. An empty table gives an empty result.
     """
-    known = labels.where(F.col("quality").isin(0, 1) & (F.lit(True) if learn_from is None else learn_from))
-    known = known.select(F.col("doc_id").cast("long").alias("of"), F.col("quality").cast("int").alias("label")).distinct()
     rows = with_statistics(docs).checkpoint()
-    model = fit(rows.join(known, F.col("doc_id") == F.col("of")).select("statistics", "label"))
+    model = learned(rows, labels, learn_from)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,3 +155,15 @@ def scored(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(table))], names=["doc_id", "score"])
 
     return rows.mapInArrow(run, "doc_id long, score double")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3, learn_from: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` with a score of ``least`` or more, with all their columns. Labels as in ``scored``."""
+    model = learned(with_statistics(docs), labels, learn_from)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                yield rows.filter(pa.array(model.score(statistics(rows.column("text"))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
