@@ -6,8 +6,9 @@ So each line looks up its pieces in an index of segments, which also holds the l
 
 1. All segments are counted. Two bitmaps of fixed size mark those that exist and those that two different
    lines have, so that of the many pieces that lines would look up, only those that may be found remain.
-2. Pieces and segments are joined. Both sides carry the parities of their characters' counts, of which an
-   edit changes two at most; pairs with more differences are not near and leave the join at once.
+2. Pieces and segments are joined. Both sides carry parities: how often pairs of neighbouring characters
+   stand in the line, odd or even. An edit changes four at most; lines with more differences leave the
+   join at once.
 3. The edit distance of each remaining pair is checked by bit-parallel operations within a band of
    diagonals, for all pairs of a batch side by side.
 
@@ -21,15 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.components import components
+from shopmart.llm.storage import stored
 from shopmart.llm.text_arrays import SPACES, hash_spans, mix, slices, text_bytes
 
 #: Bits of each bitmap: 16 MB.
 CELLS = 1 << 27
 _POWER = 0x9E3779B97F4A7C15
+#: A 64-bit number for each character of the basic plane.
+SCRAMBLED = mix(np.arange(1 << 16, dtype=np.uint64))
 
 
 class Lines:
@@ -48,15 +52,26 @@ class Lines:
         self.number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, texts[text])
         self.text, self.number, starts, ends = text[worded], self.number[worded], starts[worded], ends[worded]
         self.hash = hash_spans(data, starts, ends)
-        first = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        self.codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-        self.start, self.size = first[starts], first[ends] - first[starts]
+        self.data, self.starts, self.ends = data, starts, ends
+
+    def unique(self, shortest: int) -> None:
+        """Leaves one of each line, and none with fewer characters than ``shortest``. From here on each line
+        also has its first character's number and its size, and ``codes`` the scrambled characters."""
+        _, at = np.unique(self.hash, return_index=True)
+        first = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
+        at = at[first[self.ends[at]] - first[self.starts[at]] >= shortest]
+        self.hash, self.starts, self.ends = self.hash[at], self.starts[at], self.ends[at]
+        self.start, self.size = first[self.starts], first[self.ends] - first[self.starts]
+        codes = np.frombuffer(self.data.tobytes().decode().encode("utf-32-le"), "<u4")
+        self.codes = SCRAMBLED[codes & 0xFFFF]
+        if len(codes) and codes.max() > 0xFFFF:
+            self.codes = self.codes ^ (codes >> np.uint32(16)).astype(np.uint64)
 
     def parities(self) -> np.ndarray:
-        """A bit for each of 64 kinds of characters: whether their number is odd."""
-        bits = np.uint64(1) << (mix(self.codes.astype(np.uint64)) & np.uint64(63))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
-        return sums[self.start + self.size] ^ sums[self.start]
+        """A bit for each of 63 kinds of neighbouring characters: whether their number is odd."""
+        pairs = mix(self.codes[:-1] * np.uint64(3) + self.codes[1:])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << pairs % np.uint64(63))])
+        return sums[self.start + self.size - 1] ^ sums[self.start]
 
 
 class Pieces:
@@ -70,7 +85,7 @@ class Pieces:
         if len(Pieces.powers) < n:
             Pieces.powers = np.cumprod(np.append(np.uint64(1), np.full(n, _POWER, np.uint64)))
             Pieces.inverses = np.cumprod(np.append(np.uint64(1), np.full(n, pow(_POWER, -1, 1 << 64), np.uint64)))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64)) * Pieces.powers[: n - 1])])
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * Pieces.powers[: n - 1])])
 
     def __call__(self, start: np.ndarray, size: np.ndarray, part: int, line_size: np.ndarray) -> np.ndarray:
         own = (self.sums[start + size] - self.sums[start]) * Pieces.inverses[start]
@@ -91,14 +106,16 @@ def _own_segments(lines: Lines, pieces: Pieces, edits: int) -> list[np.ndarray]:
     return out
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap with a mark for each ``key``."""
+def _bitmaps(keys: DataFrame, *conditions: Column) -> list[np.ndarray]:
+    """For each condition a bitmap with a mark for each ``key`` that meets it."""
     cell = F.pmod("key", F.lit(CELLS)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
-    out = np.zeros((CELLS // 32768, 4096), np.uint8)
-    for row in parts.toLocalIterator():
-        out[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
+    place = F.bitmap_bit_position(cell)
+    made = [F.bitmap_construct_agg(F.when(condition, place)).alias(f"bits{i}") for i, condition in enumerate(conditions)]
+    out = np.zeros((len(conditions), CELLS // 32768, 4096), np.uint8)
+    for row in keys.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(*made).collect():
+        for i in range(len(conditions)):
+            out[i, row["part"] - 1] = np.frombuffer(row[f"bits{i}"], np.uint8)
+    return [x.ravel() for x in out]
 
 
 def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -106,13 +123,6 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ((bitmap[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def _unique_lines(lines: Lines, shortest: int) -> None:
-    """Leaves one of each line, and none that is too short."""
-    _, at = np.unique(lines.hash, return_index=True)
-    at = at[lines.size[at] >= shortest]
-    lines.hash, lines.start, lines.size = lines.hash[at], lines.start[at], lines.size[at]
-
-
 def candidate_pairs(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     """``a, b``: hashes of different lines that share a segment and nearly all parities."""
 
@@ -120,19 +130,19 @@ def candidate_pairs(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 lines = Lines(part.column("text"))
-                _unique_lines(lines, shortest)
+                lines.unique(shortest)
                 keys = np.concatenate(_own_segments(lines, Pieces(lines.codes), edits))
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, np.tile(lines.hash, edits + 1))], names=["key", "line"])
 
     owned = docs.select("text").mapInArrow(segments, "key long, line long").groupBy("key")
-    owned = owned.agg((F.min("line") < F.max("line")).alias("shared")).checkpoint()
-    exists, shared = _bitmap(owned), _bitmap(owned.where("shared"))
+    owned = owned.agg((F.min("line") < F.max("line")).alias("shared"))
+    exists, shared = _bitmaps(owned, F.lit(True), F.col("shared"))
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part_of_batch in slices(batch, "text"):
                 lines = Lines(part_of_batch.column("text"))
-                _unique_lines(lines, shortest)
+                lines.unique(shortest)
                 pieces, parity, found = Pieces(lines.codes), lines.parities(), []
                 for part, keys in enumerate(_own_segments(lines, pieces, edits)):
                     found.append((keys, np.arange(len(keys)), True))
@@ -147,13 +157,13 @@ def candidate_pairs(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
                             found.append((keys[hit], at[hit], False))
                 keys, at = (np.concatenate([x[i] for x in found]) for i in (0, 1))
                 side = np.concatenate([np.full(len(x[0]), x[2]) for x in found])
-                columns = [pa.array(x.view(np.int64)) for x in (keys, lines.hash[at], parity[at])]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(side)], names=["key", "line", "parity", "indexed"])
+                columns = [keys.view(np.int64), lines.hash[at].view(np.int64), parity[at].view(np.int64), side]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "line", "parity", "indexed"])
 
-    rows = docs.select("text").mapInArrow(lookups, "key long, line long, parity long, indexed boolean").distinct().checkpoint()
+    rows = stored(docs.select("text").mapInArrow(lookups, "key long, line long, parity long, indexed boolean").distinct())
     asked = rows.where(~F.col("indexed")).select("key", F.col("line").alias("a"), F.col("parity").alias("parity_a"))
     index = rows.where("indexed").select(F.col("key").alias("of"), F.col("line").alias("b"), F.col("parity").alias("parity_b"))
-    near = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * edits
+    near = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * edits
     pairs = asked.join(index, (F.col("key") == F.col("of")) & (F.col("a") != F.col("b")) & near)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -212,18 +222,18 @@ def within_edits(ones: list[str], others: list[str], edits: int) -> np.ndarray:
 def near_line_links(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     """``a, b``: hashes of different lines that are at most ``edits`` apart."""
     pairs = candidate_pairs(docs, edits, shortest).checkpoint()
-    wanted = _bitmap(pairs.select(F.explode(F.array("a", "b")).alias("key")))
+    (wanted,) = _bitmaps(pairs.select(F.explode(F.array("a", "b")).alias("key")), F.lit(True))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 lines = Lines(part.column("text"))
-                _unique_lines(lines, shortest)
                 at = np.flatnonzero(_marked(wanted, lines.hash))
-                found = [lines.codes[a : a + n].tobytes().decode("utf-32-le") for a, n in zip(lines.start[at], lines.size[at], strict=True)]
+                found = [lines.data[a:b].tobytes().decode() for a, b in zip(lines.starts[at], lines.ends[at], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(lines.hash[at].view(np.int64)), pa.array(found, pa.string())], names=["line", "text"])
 
-    lines = docs.select("text").mapInArrow(texts, "line long, text string").groupBy("line").agg(F.min("text").alias("text")).checkpoint()
+    lines = docs.select("text").mapInArrow(texts, "line long, text string").groupBy("line").agg(F.min("text").alias("text"))
+    lines = stored(lines)
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,7 +259,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30) -> DataF
                 ids = part.column("doc_id").take(pa.array(lines.text))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(lines.number.astype(np.int32)), pa.array(lines.hash.view(np.int64))], names=["of", "number", "line"])
 
-    spots = docs.mapInArrow(places, "of long, number int, line long")
+    spots = stored(docs.mapInArrow(places, "of long, number int, line long"))
     place = F.struct("of", "number")
     firsts = spots.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     firsts = firsts.join(near, F.col("line") == F.col("node"), "left").select("line", "first", "n", F.coalesce("least", "line").alias("class"))
@@ -276,7 +286,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30)
     gone = F.transform("lines", lambda line: line["number"])
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("numbers", i))
     others = [c for c in docs.columns if c not in ("removed_lines", "near_lines")]
-    whole = docs.select(F.struct(*others).alias("row"), "text", F.col("doc_id").cast("long").alias("id"))
+    rest = F.struct(F.lit(0).alias("text"), *(c for c in others if c != "text"))
+    whole = docs.select(rest.alias("row"), "text", F.col("doc_id").cast("long").alias("id"))
     joined = whole.join(found, F.col("id").eqNullSafe(F.col("of")), "left").withColumn("numbers", gone)
     text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return joined.select(

@@ -105,18 +105,27 @@ class Words:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, eight bytes at a time."""
+    """A 64-bit hash of each span of bytes, eight bytes at a time. The first eight eights are chained; those of
+    longer spans are scrambled with their places and added up, for all spans at once."""
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[: len(data)] = data
     eights = np.ndarray(len(data) + 1, "<u8", padded.data, strides=(1,))
-    sizes = ends - starts
+    sizes = (ends - starts).astype(np.int64)
     out = mix(sizes.astype(np.uint64) + _BASE)
-    open_, at = np.arange(len(starts)), starts.astype(np.int64)
-    left = sizes.astype(np.int64)
-    while len(open_):
+    open_, at, left = np.arange(len(starts)), starts.astype(np.int64), sizes
+    for _ in range(8):
+        if not len(open_):
+            return out
         out[open_] = mix((out[open_] ^ (eights[at] & _KEEP[np.minimum(left, 8)])) * _BASE)
         more = left > 8
         open_, at, left = open_[more], at[more] + 8, left[more] - 8
+    if len(open_):
+        counts = (left + 7) // 8
+        first = np.cumsum(counts) - counts
+        place = np.arange(counts.sum()) - np.repeat(first, counts)
+        keep = _KEEP[np.minimum(np.repeat(left, counts) - 8 * place, 8)]
+        each = mix((eights[np.repeat(at, counts) + 8 * place] & keep) ^ mix(place.astype(np.uint64) + _BASE))
+        out[open_] = mix(out[open_] ^ np.add.reduceat(each, first))
     return out
 
 
