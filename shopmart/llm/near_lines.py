@@ -43,9 +43,8 @@ class Lines:
         data, texts = text_bytes(column)
         breaks = np.flatnonzero(data == 10)
         starts = np.union1d(texts[:-1], breaks + 1)
+        starts = starts[starts < len(data)]
         text = np.searchsorted(texts, starts, side="right") - 1
-        keep = starts < texts[text + 1]
-        starts, text = starts[keep], text[keep]
         ends = np.minimum(texts[text + 1], np.append(breaks, len(data))[np.searchsorted(breaks, starts)])
         filled = np.concatenate([[0], np.cumsum(~SPACES[data])])
         worded = filled[ends] > filled[starts]
