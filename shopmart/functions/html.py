@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 # The body: text after the first '<body ...>' up to the first '</body>' or the end of the text.
 BODY_PATTERN = r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|\z)"
-# Comments, closed or running to the end of the text.
-COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|\z)"
-# A script element keeps its content (group 1); every other tag is removed.
-TAG_PATTERN = r"(?is)<script\b[^>]*>(.*?)(?:</script\s*>|\z)|<[^>]*>"
+# Whichever starts first: a script element, which keeps its content as it is (group 1), a comment, closed
+# or running to the end of the text, or another tag.
+MARKUP_PATTERN = r"(?is)<script\b[^>]*>(.*?)(?:</script\s*>|\z)|<!--.*?(?:-->|\z)|<[^>]*>"
 # Entities the pages use, decoded in this order; '&amp;' comes last so it is decoded only once.
 ENTITIES = (("&quot;", '"'), ("&middot;", "·"), ("&copy;", "©"), ("&amp;", "&"))
 # White space at either end, Unicode spaces included.
@@ -24,8 +23,7 @@ EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 def body_text(html: Column) -> Column:
     """Text of the page body without tags or comments; NULL when the page has no ``<body`` tag."""
     text = F.regexp_extract(html, BODY_PATTERN, 1)
-    text = F.regexp_replace(text, COMMENT_PATTERN, "")
-    text = F.regexp_replace(text, TAG_PATTERN, "$1")
+    text = F.regexp_replace(text, MARKUP_PATTERN, "$1")
     for entity, char in ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     text = F.regexp_replace(text, EDGE_SPACE_PATTERN, "")

@@ -49,6 +49,16 @@ def dim_sku_full(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     return dims.dim_sku_full(Shop(spark, raw_dir).sku_info(), _day(day))
 
 
+def dim_province_full(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Provinces with their region name and ISO codes."""
+    return Shop(spark, raw_dir).province_dim(_day(day))
+
+
+def dim_activity_full(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """One row per campaign rule with campaign details, decoded type and benefit text."""
+    return Shop(spark, raw_dir).activity_dim(_day(day))
+
+
 def dim_coupon_full(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """Daily coupon dimension with the benefit rendered as text by coupon type."""
     return Shop(spark, raw_dir).coupon_dim(_day(day))
@@ -370,7 +380,7 @@ def channel_uv_approx(spark: SparkSession, raw_dir: str, day=None, rsd: float =
 def daily_load(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """The daily entry point: into a fresh warehouse holding the history up to D-1, load day D
     through every layer; returns the manifest of partitions written for D."""
-    d = _day(day)
+    d = as_date(day, CART_SNAPSHOT_DAY)
     root = new_work_dir(spark, "warehouse")
     loads.history_backfill(spark, raw_dir, root, d - _ONE).collect()
     return loads.daily_load(spark, raw_dir, root, d)
@@ -378,7 +388,7 @@ def daily_load(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
 
 def history_backfill(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """First load of all history up to D into a fresh warehouse; returns the manifest."""
-    return loads.history_backfill(spark, raw_dir, new_work_dir(spark, "warehouse"), _day(day))
+    return loads.history_backfill(spark, raw_dir, new_work_dir(spark, "warehouse"), as_date(day, CART_SNAPSHOT_DAY))
 
 
 def user_history_replay(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:

@@ -20,13 +20,14 @@ def distinct_records(df: DataFrame, keep: Sequence[str], fingerprint: Sequence[s
     """Distinct rows of ``df[keep]``, telling apart rows that differ only in ``fingerprint`` columns.
 
     Identical source records count once. Columns needed downstream are kept; the others (long
-    stack traces, for instance) only enter through a 64-bit hash, so the shuffle stays narrow.
+    stack traces, for instance) only enter through a 64-bit hash, so the shuffle stays narrow. The hash is of their JSON form with NULLs written
+    out, since a plain hash skips NULLs and would take a NULL struct for a struct of NULLs.
     """
     if not fingerprint:
         return df.select(*keep).distinct()
     fp = "__fingerprint"
     return (
-        df.select(*keep, F.xxhash64(*[F.col(c) for c in fingerprint]).alias(fp))
+        df.select(*keep, F.xxhash64(F.to_json(F.struct(*fingerprint), {"ignoreNullFields": "false"})).alias(fp))
         .distinct()
         .drop(fp)
     )

@@ -16,10 +16,9 @@ staged before they replace anything.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +37,12 @@ from shopmart.plans import reports as rep
 from shopmart.plans import summaries as sums
 from shopmart.plans.shop import Shop
 from shopmart.sources.files import (
-    local_path,
+    file_system,
     list_partition_values,
     overwrite_dynamic,
     overwrite_partition,
     partition_path,
+    path_exists,
 )
 
 _ONE = dt.timedelta(days=1)
@@ -85,13 +85,14 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str, ds: dt.date | None = None) -> bool:
-        target = self.path(table) if ds is None else partition_path(self.path(table), ds)
-        local = local_path(target)
-        if local is not None:
-            return os.path.exists(local)
-        fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-        fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(fs_path)
+        return path_exists(self.spark, self.path(table) if ds is None else partition_path(self.path(table), ds))
+
+    def require(self, tables, day: dt.date) -> None:
+        """Raises an error unless each table has its partition of ``day``: a merge that started from
+        nothing would quietly lose all history."""
+        missing = [table for table in tables if day not in self.partitions(table)]
+        if missing:
+            raise ValueError(f"no state of {day} in {', '.join(missing)}; load that day first")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
@@ -157,39 +158,25 @@ class Warehouse:
         """The state a merge of ``day`` started from: saved on the first run of the day and reused
         by reruns, since the first run replaces the partitions it read."""
         path = f"{self.root}/_inputs/{table}/ds={day.isoformat()}"
-        if not self.exists(f"_inputs/{table}", day):
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):  # else a first run may have been cut short
             current.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def manifest(self) -> DataFrame:
-        """One row per (table, ds) written by this run, with the rows now stored in it.
-
-        Row counts come from the Parquet footers (a few bytes per file) when the warehouse is on
-        a local or mounted file system, and from a Spark count elsewhere.
-        """
-        written = sorted({(label, table, d) for label, table, d in self.written})
-        rows = []
-        for label, table, d in written:
-            n = self._footer_rows(table, d)
-            if n is None:
-                n = self.read_days(table, [d]).count()
-            rows.append((label, d, int(n)))
+        """One row per (table, ds) written by this run, with the rows now stored in it: one grouped
+        count per table, which Parquet answers from its footers."""
+        written = sorted(set(self.written))
+        counts: dict[tuple[str, dt.date], int] = {}
+
+        def count(table: str) -> None:
+            days = {d for _, t, d in written if t == table}
+            for row in self.read_days(table, sorted(days)).groupBy("ds").count().collect():
+                counts[table, row["ds"]] = row["count"]
+
+        _parallel(*(partial(count, table) for table in sorted({t for _, t, _ in written})))
+        rows = [(label, d, counts.get((table, d), 0)) for label, table, d in written]
         return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
-    def _footer_rows(self, table: str, ds: dt.date) -> int | None:
-        local = local_path(partition_path(self.path(table), ds))
-        if local is None:
-            return None
-        if not os.path.isdir(local):
-            return 0
-        import pyarrow.parquet as pq
-
-        return sum(
-            pq.ParquetFile(os.path.join(local, name)).metadata.num_rows
-            for name in os.listdir(local)
-            if name.endswith(".parquet") and not name.startswith((".", "_"))
-        )
-
 
 # Daily load ------------------------------------------------------------------------------------
 
@@ -217,6 +204,8 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
     D1 = D - _ONE
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
+    wh.require(["dws_trade_user_order_td", "dws_user_user_login_td"], D1)
+    wh.require(["dim_user_zip"], OPEN_DATE)
     raw = shop.raw
     sku = dims.dim_sku_full(shop.sku_info(), D)
     recent = [D1, D]
@@ -235,6 +224,8 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
     tasks = [
         lambda: wh.put("dim_sku_full", sku, D),
         lambda: wh.put("dim_coupon_full", shop.coupon_dim(D), D),
+        lambda: wh.put("dim_province_full", shop.province_dim(D), D),
+        lambda: wh.put("dim_activity_full", shop.activity_dim(D), D),
         user_history,
         lambda: wh.put_days(
             "dwd_trade_order_detail_inc",
@@ -427,6 +418,8 @@ def history_backfill(
     tasks = [
         lambda: wh.put("dim_sku_full", sku, D),
         lambda: wh.put("dim_coupon_full", shop.coupon_dim(D), D),
+        lambda: wh.put("dim_province_full", shop.province_dim(D), D),
+        lambda: wh.put("dim_activity_full", shop.activity_dim(D), D),
         lambda: wh.put_all("dim_user_zip", dims.user_history(shop.user_rows(upto=D), first_day, D), "dim_user_zip_init"),
         lambda: wh.put_all("dwd_trade_order_detail_inc", shop.order_detail(D)),
         lambda: wh.put_all("dwd_trade_pay_detail_suc_inc", shop.paid_lines(D)),
@@ -513,27 +506,16 @@ def history_backfill(
 # Replays ---------------------------------------------------------------------------------------
 
 
-def _progress_path(root: str, name: str) -> str:
-    return f"{root}/_progress/{name}.json"
-
-
-def _read_progress(root: str, name: str) -> dt.date | None:
-    local = local_path(_progress_path(root, name))
-    if local and os.path.exists(local):
-        with open(local) as fh:
-            return dt.date.fromisoformat(json.load(fh)["last_completed_day"])
-    return None
+def _read_progress(spark: SparkSession, root: str, name: str) -> dt.date | None:
+    """The last day that a replay completed."""
+    days = list_partition_values(spark, f"{root}/_progress/{name}", "day")
+    return dt.date.fromisoformat(days[-1]) if days else None
 
 
-def _write_progress(root: str, name: str, day: dt.date) -> None:
-    local = local_path(_progress_path(root, name))
-    if local is None:
-        return
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    tmp = f"{local}.{uuid.uuid4().hex[:8]}"
-    with open(tmp, "w") as fh:
-        json.dump({"last_completed_day": day.isoformat()}, fh)
-    os.replace(tmp, local)
+def _write_progress(spark: SparkSession, root: str, name: str, day: dt.date) -> None:
+    """Marks a day as completed by an empty folder, which every file system makes in one step."""
+    fs, place = file_system(spark, f"{root}/_progress/{name}/day={day.isoformat()}")
+    fs.mkdirs(place)
 
 
 def user_history_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.date = FIRST_LOAD_DAY) -> DataFrame:
@@ -542,17 +524,17 @@ def user_history_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
     table = "dim_user_zip"
-    done = _read_progress(root, table)
+    done = _read_progress(spark, root, table)
     if done is None:
         wh.put(table, shop.user_zip_init(first_day), OPEN_DATE)
         done = first_day
-        _write_progress(root, table, done)
+        _write_progress(spark, root, table, done)
     for d in days_between(done + _ONE, D):
         open_users = wh.saved_input(table, d, wh.read_days(table, [OPEN_DATE]))
         merged = wh.stage(shop.user_zip_merge(open_users, d), table)
         wh.put(table, merged.where(F.col("ds") == date_lit(d - _ONE)), d - _ONE)
         wh.put(table, merged.where(F.col("ds") == date_lit(OPEN_DATE)), OPEN_DATE)
-        _write_progress(root, table, d)
+        _write_progress(spark, root, table, d)
     return wh.read(table)
 
 
@@ -562,14 +544,14 @@ def trade_flow_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.da
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
     table = "dwd_trade_trade_flow_acc"
-    done = _read_progress(root, table)
+    done = _read_progress(spark, root, table)
     if done is None:
         overwrite_dynamic(shop.trade_flow(first_day), wh.path(table))
         done = first_day
-        _write_progress(root, table, done)
+        _write_progress(spark, root, table, done)
     for d in days_between(done + _ONE, D):
         _merge_trade_flow(wh, shop, d)
-        _write_progress(root, table, d)
+        _write_progress(spark, root, table, d)
     return wh.read(table)
 
 
@@ -579,16 +561,16 @@ def order_totals_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
     table = "dws_trade_user_order_td"
-    done = _read_progress(root, table)
+    done = _read_progress(spark, root, table)
     if done is None:
         wh.put(table, shop.user_order_td(first_day), first_day)
         done = first_day
-        _write_progress(root, table, done)
+        _write_progress(spark, root, table, done)
     daily = wh.stage(shop.user_order_1d(first_day + _ONE, D), "user_order_1d") if done < D else None
     for d in days_between(done + _ONE, D):
         state = wh.read_days(table, [d - _ONE]).drop("ds")
         wh.put(table, sums.dws_trade_user_order_td_merge(state, daily.where(F.col("ds") == date_lit(d)), d), d)
-        _write_progress(root, table, d)
+        _write_progress(spark, root, table, d)
     return wh.read(table)
 
 
@@ -598,14 +580,14 @@ def login_state_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.d
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
     table = "dws_user_user_login_td"
-    done = _read_progress(root, table)
+    done = _read_progress(spark, root, table)
     if done is None:
         wh.put(table, shop.login_state(first_day), first_day)
         done = first_day
-        _write_progress(root, table, done)
+        _write_progress(spark, root, table, done)
     logins = wh.stage(shop.logins(upto=D).where(F.col("ds") > date_lit(done)), "logins") if done < D else None
     for d in days_between(done + _ONE, D):
         state = wh.read_days(table, [d - _ONE]).drop("ds")
         wh.put(table, sums.dws_user_user_login_td_merge(state, logins.where(F.col("ds") == date_lit(d)), d), d)
-        _write_progress(root, table, d)
+        _write_progress(spark, root, table, d)
     return wh.read_days(table, [D])

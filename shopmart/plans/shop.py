@@ -129,6 +129,16 @@ class Shop:
     def cart_adds(self, day: dt.date) -> DataFrame:
         return facts.dwd_trade_cart_add_inc(self.raw.read("cart_info"), day)
 
+    def province_dim(self, day: dt.date) -> DataFrame:
+        regions = self.raw.read("base_dic").where("parent_code = '41'")
+        regions = regions.select(F.col("dic_code").alias("id"), F.trim("dic_name").alias("region_name"))
+        return dims.dim_province_full(self.raw.read("base_province"), regions, day)
+
+    def activity_dim(self, day: dt.date) -> DataFrame:
+        return dims.dim_activity_full(
+            self.raw.read("activity_rule"), self.raw.read("activity_info"), self.raw.read("base_dic"), day
+        )
+
     def cart_full(self, snapshot_day: dt.date = CART_SNAPSHOT_DAY) -> DataFrame:
         return facts.dwd_trade_cart_full(self.raw.read("cart_info"), snapshot_day)
 

@@ -9,7 +9,6 @@ overwrite replaces only the partitions present in the data.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,28 +147,23 @@ def append_partition(df: DataFrame, table_path: str, ds, column: str = "ds", fmt
     stamped.write.mode("append").partitionBy(column).format(fmt).save(table_path)
 
 
-def local_path(path: str) -> str | None:
-    """The local path of a ``file:`` or scheme-less location; None for other file systems."""
-    if path.startswith("file:"):
-        return path[len("file:"):].removeprefix("//")
-    return None if "://" in path else path
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms. A path without a scheme is on
+    the cluster's default file system, as it is for Spark's readers and writers."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, place = file_system(spark, path)
+    return fs.exists(place)
 
 
 def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` in the ``column=value`` sub-folders of ``path`` (driver-side listing;
-    a local folder is listed directly, anything else through the Hadoop file system)."""
+    """Values of ``column`` in the ``column=value`` sub-folders of ``path``, sorted; none if it doesn't exist."""
     prefix = f"{column}="
-    local = local_path(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        return sorted(
-            n[len(prefix):] for n in os.listdir(local) if n.startswith(prefix) and os.path.isdir(os.path.join(local, n))
-        )
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, place = file_system(spark, path)
+    if not fs.exists(place):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+    names = [status.getPath().getName() for status in fs.listStatus(place) if status.isDirectory()]
+    return sorted(name[len(prefix):] for name in names if name.startswith(prefix))

@@ -115,3 +115,9 @@ def test_ratio_half_up(spark):
         ).collect()
     ]
     assert got == [Decimal("0.15"), Decimal("33.33"), Decimal("0.50"), Decimal("0.00"), None, Decimal("0.67")]
+
+
+def test_script_content_stays_as_it_is(spark):
+    page = "<body><script>if(x<!--y){}</script><p>rest<!-- gone <b> --> of page</p></body>"
+    df = spark.createDataFrame([(page,)], "html string")
+    assert df.select(body_text(F.col("html"))).first()[0] == "if(x<!--y){}rest of page"

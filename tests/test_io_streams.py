@@ -137,3 +137,12 @@ def test_landing_restart_lands_each_line_once(spark, sf0001, tmp_path):
     landed = log_stream.read_landed_lines(spark, f"{work}/l")
     distinct = RawTables(spark, sf0001).read("log_lines").dropDuplicates(["topic_partition", "line_offset"])
     assert_same_rows(spark_rows(landed)[1], spark_rows(distinct.select("value"))[1])
+
+
+def test_lines_that_arrive_out_of_order_are_kept(spark, tmp_path):
+    lines = spark.range(10).selectExpr("0 AS topic_partition", "id AS line_offset", "string(id) AS value")
+    marks = str(tmp_path / "marks")
+    batches = [lines.where("line_offset >= 5"), lines.where("line_offset < 5"), lines.where("line_offset between 3 and 7")]
+    got = [sorted(r["line_offset"] for r in log_stream.new_lines(batch, marks, i).collect()) for i, batch in enumerate(batches)]
+    assert got == [[5, 6, 7, 8, 9], [0, 1, 2, 3, 4], []]
+    assert [tuple(r) for r in spark.read.parquet(f"{marks}/batch_id=1").select("first", "last").collect()] == [(0, 9)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopmart.constants import FIRST_LOAD_DAY
@@ -118,3 +119,8 @@ def test_backfill_then_daily_equals_backfill(spark, sf001, tmp_path):
             assert_same_rows(rows(left, cols), rows(right, cols))
         except AssertionError as e:
             raise AssertionError(f"{table}: {e}") from None
+
+
+def test_a_skipped_day_is_an_error(spark, sf0001, tmp_path):
+    with pytest.raises(ValueError, match="load that day first"):
+        loads.daily_load(spark, sf0001, str(tmp_path), END)

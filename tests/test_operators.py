@@ -79,3 +79,8 @@ def test_running_totals_merge_null_key(spark):
         for r in running_totals_merge(state, delta, ["u"], {"n": "dn"}, "f", "l", D).collect()
     )
     assert got == [(0, prev, D, 6), (1, prev, prev, 2), (7, D, D, 4)]
+
+
+def test_a_null_record_differs_from_a_record_of_nulls(spark):
+    df = spark.createDataFrame([(1, None), (1, (None, None)), (1, (None, "x")), (1, ("x", None)), (1, ("x", None))], "k int, e struct<a: string, b: string>")
+    assert distinct_records(df, ["k"], ["e"]).count() == 4
