@@ -349,7 +349,7 @@ def html_body_text(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
 
 def cart_first_rows(spark: SparkSession, raw_dir: str, day=None, n: int = 20) -> DataFrame:
     """A fixed-size preview: the ``n`` open cart lines with the smallest ids."""
-    return limit_rows(Shop(spark, raw_dir).cart_full(), n, ["id"])
+    return limit_rows(Shop(spark, raw_dir).cart_full(CART_SNAPSHOT_DAY), n, ["id"])
 
 
 def channel_uv_approx(spark: SparkSession, raw_dir: str, day=None, rsd: float = 0.01) -> DataFrame:
@@ -383,12 +383,13 @@ def daily_load(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     d = as_date(day, CART_SNAPSHOT_DAY)
     root = new_work_dir(spark, "warehouse")
     loads.history_backfill(spark, raw_dir, root, d - _ONE).collect()
-    return loads.daily_load(spark, raw_dir, root, d)
+    return loads.daily_load(spark, raw_dir, root, d, cart_day=CART_SNAPSHOT_DAY)
 
 
 def history_backfill(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """First load of all history up to D into a fresh warehouse; returns the manifest."""
-    return loads.history_backfill(spark, raw_dir, new_work_dir(spark, "warehouse"), as_date(day, CART_SNAPSHOT_DAY))
+    d = as_date(day, CART_SNAPSHOT_DAY)
+    return loads.history_backfill(spark, raw_dir, new_work_dir(spark, "warehouse"), d, cart_day=CART_SNAPSHOT_DAY)
 
 
 def user_history_replay(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:

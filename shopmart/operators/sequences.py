@@ -1,152 +1,66 @@
 """Step numbering within very large ordered groups, without putting a group in one task.
 
-A window ``row_number``/``lead`` over a group holds the whole group in one task. Here the rows are
-range-partitioned on (group, order) instead, so a hot group is spread over consecutive
-partitions; each partition numbers its rows locally (``mapInPandas``), and the groups that cross
-a partition boundary are corrected from a summary holding one row per partition (bounded by the
-partition count, not by the data).
+A window over a group holds the whole group in one task. Here a group is cut into minutes: rows are
+numbered within their minute, and a window over one row per group and minute gives what comes before
+and after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.session import checkpoint_root
-
-_PID = "__pid"
-
-
-def _partition_summaries(keys: Sequence[str], value: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = None
-        first_key = last_key = first_value = None
-        rows = last_count = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf[_PID].iloc[0])
-            groups = list(zip(*[pdf[k] for k in keys]))
-            if first_key is None:
-                first_key, first_value = groups[0], pdf[value].iloc[0]
-            for g in groups:
-                last_count = last_count + 1 if g == last_key else 1
-                last_key = g
-            rows += len(pdf)
-        if pid is not None:
-            yield pd.DataFrame(
-                {
-                    "pid": [pid],
-                    "first_key": [repr(first_key)],
-                    "first_value": [first_value],
-                    "last_key": [repr(last_key)],
-                    "last_count": [last_count],
-                    "rows": [rows],
-                }
-            )
-
-    return summarise
-
-
-def _boundaries(summary: pd.DataFrame) -> tuple[dict[int, int], dict[int, object]]:
-    """Per partition: rows of its first group in earlier partitions, and the first value of its
-    last group in the next non-empty partition when that group continues there."""
-    summary = summary.sort_values("pid")
-    offsets: dict[int, int] = {}
-    following: dict[int, object] = {}
-    previous = None
-    run = 0
-    for row in summary.itertuples(index=False):
-        if previous is not None and row.first_key == previous.last_key:
-            offsets[row.pid] = run
-            following[previous.pid] = row.first_value
-        else:
-            run = 0
-        start = offsets.get(row.pid, 0)
-        run = start + row.rows if row.first_key == row.last_key else row.last_count
-        previous = row
-    return offsets, following
-
 
 def step_transitions(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
-    partitions: int,
     end_marker: str = "null",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Counts of (``source``, ``target``) transitions of ordered steps within each group.
 
-    Rows are numbered 1, 2, ... by ``order`` within ``keys``; each row gives
-    ``source = 'step-<n>:<value>'`` and ``target = 'step-<n+1>:<next value>'``, or ``end_marker``
+    Rows are numbered 1, 2, ... by ``order``, whose first column is a time, within ``keys``; each row
+    gives ``source = 'step-<n>:<value>'`` and ``target = 'step-<n+1>:<next value>'``, or ``end_marker``
     for the group's last row. Rows equal in keys, order and value are interchangeable, so ties
     need no further order. Returns ``keep..., source, target, path_count`` where ``keep`` (by
     default all of ``keys``) are the group columns kept in the result.
     """
-    keys, order = list(keys), list(order)
     keep = list(keys if keep is None else keep)
-    sort = list(dict.fromkeys([*keys, *order, value]))
-    checkpoint_root(df.sparkSession)
-    ranged = (
-        df.select(*sort)
-        .repartitionByRange(partitions, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn(_PID, F.spark_partition_id())
+    time = F.col(order[0])
+    slot = F.struct(
+        F.struct(*keys).alias("group"), F.to_date(time).alias("day"), F.hour(time).alias("hour"), F.minute(time).alias("minute")
+    )
+    rows = df.select(slot.alias("slot"), F.struct(*dict.fromkeys([*order, value])).alias("step"))
+
+    inside = Window.partitionBy("slot").orderBy("step")
+    rows = rows.select(
+        "slot",
+        "step",
+        F.row_number().over(inside).alias("n"),
+        F.lead("step").over(inside).alias("next"),
+        F.first("step").over(inside).alias("first"),
+    )
+    along = Window.partitionBy("slot.group").orderBy("slot")
+    slots = rows.where(F.col("next").isNull()).select(
+        "slot",
+        F.coalesce(F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lead("first").over(along).alias("following"),
+    )
+    rows = rows.join(slots, "slot").select(
+        *[F.col(f"slot.group.{k}").alias(k) for k in keep],
+        F.col(f"step.{value}").alias("value"),
+        (F.col("before") + F.col("n")).alias("n"),
+        F.coalesce("next", "following").alias("next"),
     )
-    # Both passes must see the same partitions. Range boundaries come from sampling, and rows
-    # arriving from a shuffle come in no fixed order, so a recomputation could move them; the
-    # reliable checkpoint fixes the partitions (and a lost executor re-reads them from it).
-    ranged = ranged.checkpoint(eager=True)
-    summary_schema = "pid int, first_key string, first_value string, last_key string, last_count long, rows long"
-    summary = ranged.mapInPandas(_partition_summaries(keys, value), summary_schema).toPandas()
-    offsets, following = _boundaries(summary)
-
-    kept = [keys.index(k) for k in keep]
-
-    def step(n: int, v) -> str | None:
-        return None if v is None else f"step-{n}:{v}"
 
-    def transitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[tuple, int] = {}
-        pending = None  # (group, n, value) of the previous row, waiting for its successor
-        group = None
-        n = 0
-        pid = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf[_PID].iloc[0])
-            groups = list(zip(*[pdf[k] for k in keys]))
-            for g, v in zip(groups, pdf[value]):
-                if g != group:
-                    n = offsets.get(pid, 0) if group is None else 0
-                    group = g
-                n += 1
-                if pending is not None:
-                    pg, pn, pv = pending
-                    target = step(pn + 1, v) if pg == g else end_marker
-                    key = (*[pg[i] for i in kept], step(pn, pv), target)
-                    counts[key] = counts.get(key, 0) + 1
-                pending = (g, n, v)
-        if pending is not None:
-            pg, pn, pv = pending
-            if pid in following:
-                target = step(pn + 1, following[pid])
-            else:
-                target = end_marker
-            key = (*[pg[i] for i in kept], step(pn, pv), target)
-            counts[key] = counts.get(key, 0) + 1
-        if counts:
-            rows = [(*k, c) for k, c in counts.items()]
-            yield pd.DataFrame(rows, columns=[*keep, "source", "target", "path_count"])
+    def step(number: Column, name: str) -> Column:
+        return F.concat(F.lit("step-"), number.cast("string"), F.lit(":"), F.col(name))
 
-    fields = {f.name: f.dataType.simpleString() for f in ranged.schema.fields}
-    key_schema = ", ".join(f"{k} {fields[k]}" for k in keep)
-    out_schema = f"{key_schema}, source string, target string, path_count long"
-    partial = ranged.mapInPandas(transitions, out_schema)
-    return partial.groupBy(*keep, "source", "target").agg(F.sum("path_count").alias("path_count"))
+    target = F.when(F.col("next").isNull(), F.lit(end_marker)).otherwise(step(F.col("n") + 1, f"next.{value}"))
+    return rows.groupBy(*keep, step(F.col("n"), "value").alias("source"), target.alias("target")).agg(
+        F.count(F.lit(1)).alias("path_count")
+    )

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.constants import (
-    CART_SNAPSHOT_DAY,
     FIRST_LOAD_DAY,
     OPEN_DATE,
     as_date,
@@ -52,6 +51,9 @@ MANIFEST_SCHEMA = "table_name string, ds date, row_count bigint"
 # Tables of one layer written at the same time.
 WRITE_PARALLELISM = 8
 
+# Reports of the cart snapshot: they exist for its day only.
+CART_REPORTS = ("ads_sku_cart_num_top3_by_cate",)
+
 # Names of the stored tables whose rows are reports, in the order a daily load writes them.
 REPORTS = (
     "ads_traffic_stats_by_channel",
@@ -138,15 +140,19 @@ class Warehouse:
         for day in days:
             self.put(table, staged.where(F.col("ds") == date_lit(day)), day, label)
 
-    def put_all(self, table: str, df: DataFrame, label: str | None = None) -> None:
+    def put_all(self, table: str, df: DataFrame, label: str | None = None, days=()) -> None:
         """Replaces the whole table with ``df`` partitioned by ``ds``; records every partition
-        (the list of partition values is small: one per day)."""
+        (the list of partition values is small: one per day). Those of ``days`` without rows become
+        empty partitions, as a load of that day alone would leave them."""
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", F.col("ds"))  # a day's rows go to few files, however many tasks made them
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("ds")
             .parquet(self.path(table))
         )
+        for day in sorted(set(days) - set(self.partitions(table))):
+            overwrite_partition(self.spark.createDataFrame([], df.schema), self.path(table), day)
         for day in self.partitions(table):
             self.written.append((label or table, table, day))
 
@@ -193,12 +199,15 @@ def _parallel(*tasks) -> None:
             future.result()
 
 
-def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFrame:
+def daily_load(
+    spark: SparkSession, raw_dir: str, root: str, day=None, cart_day: dt.date | None = None
+) -> DataFrame:
     """Loads business day ``day`` through every layer; returns the manifest of partitions written.
 
     Needs the state a previous run wrote for D-1 (open user versions and orders, lifetime totals,
     the last 29 days of daily summaries). Rerunning a day gives the same tables. Within a layer
-    the tables are written concurrently.
+    the tables are written concurrently. ``cart_day`` is the day at whose end the cart table was copied;
+    only the load of that day writes the open carts and their report.
     """
     D = as_date(day)
     D1 = D - _ONE
@@ -250,7 +259,7 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
         lambda: _merge_trade_flow(wh, shop, D),
         lambda: wh.put("dws_trade_user_payment_1d", shop.payment_1d(D, D), D),
     ]
-    if D == CART_SNAPSHOT_DAY:
+    if D == cart_day:
         tasks.append(lambda: wh.put("dwd_trade_cart_full", shop.cart_full(D), D))
     _parallel(*tasks)
 
@@ -295,7 +304,9 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
     _parallel(
         lambda: wh.put(
             "dws_trade_user_sku_order_nd",
-            sums.dws_trade_user_sku_order_nd(wh.read_from("dws_trade_user_sku_order_1d", window, D), D, D),
+            sums.dws_trade_user_sku_order_nd(
+                wh.read_from("dws_trade_user_sku_order_1d", window, D), dims.sku_attributes(sku), D, D
+            ),
             D,
         ),
         lambda: wh.put(
@@ -339,7 +350,7 @@ def daily_load(spark: SparkSession, raw_dir: str, root: str, day=None) -> DataFr
         "login_today": login_states.where(F.col("ds") == date_lit(D)),
         "flow": wh.read_from("dwd_trade_trade_flow_acc", D),
     }
-    reports = _reports(inputs, shop, [D], D, D)
+    reports = _reports(inputs, shop, [D], D, D, cart_day)
     _parallel(*[
         (lambda name=name, df=df: wh.put(name, df.where(F.col("ds") == date_lit(D)), D))
         for name, df in reports.items()
@@ -365,7 +376,9 @@ def _merge_trade_flow(wh: Warehouse, shop, D: dt.date) -> None:
     wh.put(table, merged.where(F.col("ds") == date_lit(OPEN_DATE)), OPEN_DATE, f"{table}_merge")
 
 
-def _reports(inputs: dict[str, DataFrame], shop, days: list[dt.date], start: dt.date, end: dt.date) -> dict[str, DataFrame]:
+def _reports(
+    inputs: dict[str, DataFrame], shop, days: list[dt.date], start: dt.date, end: dt.date, cart_day: dt.date | None
+) -> dict[str, DataFrame]:
     """Every report for the report days ``days`` (= ``[start, end]``) from its input summaries."""
     out = {
         "ads_traffic_stats_by_channel": rep.ads_traffic_stats_by_channel(inputs["sessions"], start, end),
@@ -386,9 +399,9 @@ def _reports(inputs: dict[str, DataFrame], shop, days: list[dt.date], start: dt.
         "ads_order_by_province": rep.ads_order_by_province(inputs["province_1d"], inputs["province_nd"]),
         "ads_coupon_stats": rep.ads_coupon_stats(inputs["coupon_1d"]),
     }
-    if start <= CART_SNAPSHOT_DAY <= end:
+    if cart_day and start <= cart_day <= end:
         out["ads_sku_cart_num_top3_by_cate"] = rep.ads_sku_cart_num_top3_by_cate(
-            shop.cart_full(CART_SNAPSHOT_DAY), shop.sku_info()
+            shop.cart_full(cart_day), shop.sku_info()
         )
     return out
 
@@ -397,12 +410,18 @@ def _reports(inputs: dict[str, DataFrame], shop, days: list[dt.date], start: dt.
 
 
 def history_backfill(
-    spark: SparkSession, raw_dir: str, root: str, day=None, first_day: dt.date = FIRST_LOAD_DAY
+    spark: SparkSession,
+    raw_dir: str,
+    root: str,
+    day=None,
+    first_day: dt.date = FIRST_LOAD_DAY,
+    cart_day: dt.date | None = None,
 ) -> DataFrame:
     """First load of all history up to D: every table, every day, one job per table.
 
     Facts are backfilled through D; daily summaries and reports are built for every day from
-    ``first_day`` to D, each day as its own daily load would have seen it. Returns the manifest.
+    ``first_day`` to D, each day as its own daily load would have seen it. The open carts and their
+    report are written for ``cart_day``, as by the daily load. Returns the manifest.
     """
     D = as_date(day)
     shop = Shop(spark, raw_dir)
@@ -420,31 +439,32 @@ def history_backfill(
         lambda: wh.put("dim_coupon_full", shop.coupon_dim(D), D),
         lambda: wh.put("dim_province_full", shop.province_dim(D), D),
         lambda: wh.put("dim_activity_full", shop.activity_dim(D), D),
-        lambda: wh.put_all("dim_user_zip", dims.user_history(shop.user_rows(upto=D), first_day, D), "dim_user_zip_init"),
-        lambda: wh.put_all("dwd_trade_order_detail_inc", shop.order_detail(D)),
-        lambda: wh.put_all("dwd_trade_pay_detail_suc_inc", shop.paid_lines(D)),
+        lambda: wh.put_all("dim_user_zip", dims.user_history(shop.user_rows(upto=D), first_day, D), "dim_user_zip_init", days[:-1]),
+        lambda: wh.put_all("dwd_trade_order_detail_inc", shop.order_detail(D), days=days),
+        lambda: wh.put_all("dwd_trade_pay_detail_suc_inc", shop.paid_lines(D), days=days),
         lambda: wh.put_all("dwd_trade_trade_flow_acc", shop.trade_flow(D), "dwd_trade_trade_flow_acc_init"),
-        lambda: wh.put_all("dwd_tool_coupon_used_inc", shop.coupon_used(D)),
-        lambda: wh.put_all("dwd_interaction_favor_add_inc", shop.favourites(D)),
-        lambda: wh.put_all("dwd_trade_cart_add_inc", shop.cart_adds(D)),
-        lambda: wh.put_all("dwd_traffic_page_view_inc", facts.dwd_traffic_page_view_inc(log)),
-        lambda: wh.put_all("dwd_user_login_inc", facts.dwd_user_login_inc(log)),
+        lambda: wh.put_all("dwd_tool_coupon_used_inc", shop.coupon_used(D), days=days),
+        lambda: wh.put_all("dwd_interaction_favor_add_inc", shop.favourites(D), days=days),
+        lambda: wh.put_all("dwd_trade_cart_add_inc", shop.cart_adds(D), days=days),
+        lambda: wh.put_all("dwd_traffic_page_view_inc", facts.dwd_traffic_page_view_inc(log), days=days),
+        lambda: wh.put_all("dwd_user_login_inc", facts.dwd_user_login_inc(log), days=days),
         lambda: wh.put_all(
-            "dwd_user_register_inc", facts.registrations_by_day(shop.user_rows(upto=D), log, first_day, D)
+            "dwd_user_register_inc", facts.registrations_by_day(shop.user_rows(upto=D), log, first_day, D), days=days
         ),
-        lambda: wh.put_all("dws_trade_user_sku_order_1d", shop.user_sku_1d(earliest, D)),
-        lambda: wh.put_all("dws_trade_user_order_1d", shop.user_order_1d(None, D)),
-        lambda: wh.put_all("dws_trade_province_order_1d", shop.province_1d(earliest, D)),
-        lambda: wh.put_all("dws_trade_user_cart_add_1d", shop.cart_add_1d(earliest, D)),
-        lambda: wh.put_all("dws_trade_user_payment_1d", shop.payment_1d(earliest, D)),
+        lambda: wh.put_all("dws_trade_user_sku_order_1d", shop.user_sku_1d(earliest, D), days=days),
+        lambda: wh.put_all("dws_trade_user_order_1d", shop.user_order_1d(None, D), days=days),
+        lambda: wh.put_all("dws_trade_province_order_1d", shop.province_1d(earliest, D), days=days),
+        lambda: wh.put_all("dws_trade_user_cart_add_1d", shop.cart_add_1d(first_day, D), days=days),
+        lambda: wh.put_all("dws_trade_user_payment_1d", shop.payment_1d(first_day, D), days=days),
         lambda: wh.put_all(
             "dws_tool_user_coupon_coupon_used_1d",
-            sums.dws_tool_user_coupon_coupon_used_1d(shop.coupon_used_by_day(earliest, D), shop.coupon_dim(D)),
+            sums.dws_tool_user_coupon_coupon_used_1d(shop.coupon_used_by_day(first_day, D), shop.coupon_dim(D)),
+            days=days,
         ),
-        lambda: wh.put_all("dws_interaction_sku_favor_add_1d", shop.sku_favor_1d(earliest, D)),
+        lambda: wh.put_all("dws_interaction_sku_favor_add_1d", shop.sku_favor_1d(first_day, D), days=days),
     ]
-    if CART_SNAPSHOT_DAY <= D:
-        tasks.append(lambda: wh.put("dwd_trade_cart_full", shop.cart_full(CART_SNAPSHOT_DAY), CART_SNAPSHOT_DAY))
+    if cart_day and first_day <= cart_day <= D:
+        tasks.append(lambda: wh.put("dwd_trade_cart_full", shop.cart_full(cart_day), cart_day))
     _parallel(*tasks)
 
     # Summaries of the stored facts and daily summaries.
@@ -457,22 +477,27 @@ def history_backfill(
             sums.dws_user_user_login_td_daily(shop.user_rows(upto=D), wh.read("dwd_user_login_inc"), first_day - _ONE, D),
             "login_states",
         )
-        wh.put_all("dws_user_user_login_td", states.where(F.col("ds") >= date_lit(first_day)), "dws_user_user_login_td_init")
+        wh.put_all("dws_user_user_login_td", states.where(F.col("ds") >= date_lit(first_day)), "dws_user_user_login_td_init", days)
         login_states.append(states)
 
     _parallel(
-        lambda: wh.put_all("dws_traffic_session_page_view_1d", sums.dws_traffic_session_page_view_1d(views)),
-        lambda: wh.put_all("dws_traffic_page_visitor_page_view_1d", sums.dws_traffic_page_visitor_page_view_1d(views)),
+        lambda: wh.put_all("dws_traffic_session_page_view_1d", sums.dws_traffic_session_page_view_1d(views), days=days),
+        lambda: wh.put_all("dws_traffic_page_visitor_page_view_1d", sums.dws_traffic_page_visitor_page_view_1d(views), days=days),
         lambda: wh.put_all(
-            "dws_trade_user_sku_order_nd", sums.dws_trade_user_sku_order_nd(wh.read("dws_trade_user_sku_order_1d"), first_day, D)
+            "dws_trade_user_sku_order_nd",
+            sums.dws_trade_user_sku_order_nd(wh.read("dws_trade_user_sku_order_1d"), dims.sku_attributes(sku), first_day, D),
+            days=days,
         ),
         lambda: wh.put_all(
-            "dws_trade_province_order_nd", sums.dws_trade_province_order_nd(wh.read("dws_trade_province_order_1d"), first_day, D)
+            "dws_trade_province_order_nd",
+            sums.dws_trade_province_order_nd(wh.read("dws_trade_province_order_1d"), first_day, D),
+            days=days,
         ),
         lambda: wh.put_all(
             "dws_trade_user_order_td",
             sums.dws_trade_user_order_td_daily(wh.read("dws_trade_user_order_1d"), first_day, D),
             "dws_trade_user_order_td_init",
+            days,
         ),
         login_totals,
     )
@@ -498,8 +523,8 @@ def history_backfill(
             raw.increment("order_info", upto=D), raw.read("payment_info"), first_day, D
         ),
     }
-    reports = _reports(inputs, shop, days, first_day, D)
-    _parallel(*[(lambda name=name, df=df: wh.put_all(name, df)) for name, df in reports.items()])
+    reports = _reports(inputs, shop, days, first_day, D, cart_day)
+    _parallel(*[(lambda name=name, df=df: wh.put_all(name, df, days=[cart_day] if name in CART_REPORTS else days)) for name, df in reports.items()])
     return wh.manifest()
 
 

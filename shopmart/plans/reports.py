@@ -242,12 +242,9 @@ def ads_page_path(page_views: DataFrame) -> DataFrame:
     """Page-to-page transitions within each session of a log partition.
 
     Views are numbered by time (ties by page id) within a session; a session's last view goes to
-    the text 'null'. Sessions are bounded (one visit), so the window per session is small.
+    the text 'null'.
     """
-    partitions = int(page_views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paths = step_transitions(
-        page_views, ["ds", "session_id"], ["view_time", "page_id"], "page_id", partitions, keep=["ds"]
-    )
+    paths = step_transitions(page_views, ["ds", "session_id"], ["view_time", "page_id"], "page_id", keep=["ds"])
     return paths.select("source", "target", "path_count", "ds")
 
 

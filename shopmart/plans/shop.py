@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.constants import CART_SNAPSHOT_DAY, days_between
+from shopmart.constants import days_between
 from shopmart.functions.dates import date_lit
 from shopmart.plans import dimensions as dims
 from shopmart.plans import facts
@@ -113,7 +113,7 @@ class Shop:
         """The per-user-and-SKU daily summary of ``day`` and the 7/30-day one ending on it, both
         from one 30-day daily summary."""
         daily = self.user_sku_1d(day - 29 * _ONE, day)
-        return daily.where(F.col("ds") == date_lit(day)), sums.dws_trade_user_sku_order_nd(daily, day, day)
+        return daily.where(F.col("ds") == date_lit(day)), self._user_sku_nd(daily, day, day)
 
     def province_1d_and_nd(self, day: dt.date) -> tuple[DataFrame, DataFrame]:
         daily = self.province_1d(day - 29 * _ONE, day)
@@ -139,7 +139,7 @@ class Shop:
             self.raw.read("activity_rule"), self.raw.read("activity_info"), self.raw.read("base_dic"), day
         )
 
-    def cart_full(self, snapshot_day: dt.date = CART_SNAPSHOT_DAY) -> DataFrame:
+    def cart_full(self, snapshot_day: dt.date) -> DataFrame:
         return facts.dwd_trade_cart_full(self.raw.read("cart_info"), snapshot_day)
 
     def page_views(self, days: list[dt.date]) -> DataFrame:
@@ -182,7 +182,10 @@ class Shop:
         return sums.dws_traffic_page_visitor_page_view_1d(self.page_views(days_between(start, end)))
 
     def user_sku_nd(self, start: dt.date, end: dt.date) -> DataFrame:
-        return sums.dws_trade_user_sku_order_nd(self.user_sku_1d(start - 29 * _ONE, end), start, end)
+        return self._user_sku_nd(self.user_sku_1d(start - 29 * _ONE, end), start, end)
+
+    def _user_sku_nd(self, daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+        return sums.dws_trade_user_sku_order_nd(daily, self.sku_attributes(), start, end)
 
     def province_nd(self, start: dt.date, end: dt.date) -> DataFrame:
         return sums.dws_trade_province_order_nd(self.province_1d(start - 29 * _ONE, end), start, end)

@@ -164,20 +164,27 @@ def _trailing(
     daily: DataFrame, keys: list[str], measures: list[tuple[str, str, str]], start: dt.date, end: dt.date
 ) -> DataFrame:
     spans = {"7d": 7, "30d": 30}
-    expanded = explode_to_days(daily.withColumnRenamed("ds", "__day"), "__day", start, end, 30)
+    daily = daily.select(F.col("ds").alias("__day"), *keys, *[col for _, col, _ in measures])
+    if start < end:
+        # Each row goes to up to 30 windows: shuffle it before it is copied, not after.
+        daily = daily.repartition(*keys)
+    expanded = explode_to_days(daily, "__day", start, end, 30)
     expanded = expanded.withColumn("__age", F.datediff("ds", "__day"))
     return expanded.groupBy("ds", *keys).agg(*_window_sums(measures, spans))
 
 
-def dws_trade_user_sku_order_nd(user_sku_1d: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def dws_trade_user_sku_order_nd(
+    user_sku_1d: DataFrame, sku_attributes: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
     """Per user and SKU, for each day ``D`` in ``[start, end]``: 7- and 30-day totals ending on D.
 
     ``user_sku_1d`` must cover ``start - 29`` to ``end``. A pair seen only on days 8-30 has 0 for
-    the 7-day columns.
+    the 7-day columns. Names, categories and brand are those of ``sku_attributes``, so a SKU renamed
+    within the window still gives one row per user.
     """
     measures = [("order_count", "order_count_1d", "bigint"), ("order_num", "order_num_1d", "bigint")]
     measures += [(dst, f"{dst}_1d", MONEY_SUM) for dst, _ in AMOUNTS]
-    nd = _trailing(user_sku_1d, ["user_id", "sku_id", *SKU_ATTRS], measures, start, end)
+    nd = _trailing(user_sku_1d, ["user_id", "sku_id"], measures, start, end).join(sku_attributes, "sku_id", "left")
     cols = [f"{p}_{w}" for w in ("7d", "30d") for p, _, _ in measures]
     return nd.select("user_id", "sku_id", *SKU_ATTRS, *cols, "ds")
 

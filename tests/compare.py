@@ -10,14 +10,12 @@ import duckdb
 
 
 def _norm(value):
-    if isinstance(value, Decimal):
-        return ("n", str(value.quantize(Decimal("0.01"))) if value == value.to_integral_value() or True else str(value))
     if isinstance(value, float):
-        return ("n", f"{value:.6f}")
+        return ("f", f"{value:.6f}")
     if isinstance(value, bool):
         return ("b", value)
-    if isinstance(value, int):
-        return ("n", str(Decimal(value).quantize(Decimal("0.01"))))
+    if isinstance(value, (Decimal, int)):
+        return ("n", Decimal(value))
     if isinstance(value, dt.datetime):
         return ("t", value.replace(tzinfo=None).isoformat())
     if isinstance(value, dt.date):

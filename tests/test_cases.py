@@ -6,9 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopmart import jobs
 from shopmart.constants import OPEN_DATE
+from shopmart.plans import summaries as sums
 from tests.minishop import D, at, build, day, log_record
 
 
@@ -197,3 +199,19 @@ def test_order_to_pay_interval(spark, shop):
     assert jobs.ads_order_to_pay_interval_avg(spark, raw).collect()[0][0] == 12
     empty = jobs.ads_order_to_pay_interval_avg(spark, raw, day(5)).collect()
     assert len(empty) == 1 and empty[0][0] is None
+
+
+def test_a_renamed_sku_keeps_one_row_in_trailing_windows(spark):
+    """Two daily rows of one pair, made up for the test, from before and after the SKU got its new name."""
+    amounts = "order_original_amount_1d, activity_reduce_amount_1d, coupon_reduce_amount_1d, order_total_amount_1d"
+    amounts = ", ".join(f"{name} decimal(16,2)" for name in amounts.split(", "))
+    price = Decimal("5.00")
+    daily = spark.createDataFrame(
+        [(1, 2, name, 1, 1, price, price, price, price, day(-age)) for name, age in (("old", 8), ("new", 0))],
+        f"user_id long, sku_id long, sku_name string, order_count_1d long, order_num_1d long, {amounts}, ds date",
+    )
+    names = {name: F.lit("x") for name in sums.SKU_ATTRS} | {"sku_name": F.lit("new")}
+    attributes = spark.range(2, 3).select(F.col("id").alias("sku_id"), *[value.alias(name) for name, value in names.items()])
+    for start in (day(0), day(-1)):
+        found = sums.dws_trade_user_sku_order_nd(daily, attributes, start, day(0)).where(F.col("ds") == day(0)).collect()
+        assert [(r["sku_name"], r["order_count_7d"], r["order_count_30d"]) for r in found] == [("new", 1, 2)]

@@ -79,6 +79,7 @@ SAME_EITHER_WAY = (
     "dim_user_zip",
     "dwd_trade_trade_flow_acc",
     "dwd_trade_order_detail_inc",
+    "dwd_trade_cart_full",
     "dwd_tool_coupon_used_inc",
     "dwd_interaction_favor_add_inc",
     "dwd_traffic_page_view_inc",
@@ -101,19 +102,15 @@ SAME_EITHER_WAY = (
 def test_backfill_then_daily_equals_backfill(spark, sf001, tmp_path):
     a, b = str(tmp_path / "a"), str(tmp_path / "b")
     loads.history_backfill(spark, sf001, a, END - dt.timedelta(days=1)).collect()
-    first = {(r["table_name"], r["ds"]): r["row_count"] for r in loads.daily_load(spark, sf001, a, END).collect()}
-    again = {(r["table_name"], r["ds"]): r["row_count"] for r in loads.daily_load(spark, sf001, a, END).collect()}
+    first = {(r["table_name"], r["ds"]): r["row_count"] for r in loads.daily_load(spark, sf001, a, END, END).collect()}
+    again = {(r["table_name"], r["ds"]): r["row_count"] for r in loads.daily_load(spark, sf001, a, END, END).collect()}
     assert first == again
-    loads.history_backfill(spark, sf001, b, END).collect()
+    loads.history_backfill(spark, sf001, b, END, cart_day=END).collect()
     wa, wb = loads.Warehouse(spark, a), loads.Warehouse(spark, b)
+    assert wb.partitions("dws_trade_user_cart_add_1d")[0] == FIRST_LOAD_DAY
     for table in SAME_EITHER_WAY:
-        if not wb.exists(table):
-            continue
-        left = wa.read(table).where(F.col("ds") <= END) if wa.exists(table) else None
-        right = wb.read(table).where(F.col("ds") <= END)
-        if left is None:
-            assert right.count() == 0, table
-            continue
+        assert wa.partitions(table) == wb.partitions(table), table
+        left, right = (wh.read(table).where(F.col("ds") <= END) for wh in (wa, wb))
         cols = sorted(right.columns)
         try:
             assert_same_rows(rows(left, cols), rows(right, cols))

@@ -19,7 +19,7 @@ PLAIN_JOBS = [
     "ads_order_stats_by_tm", "ads_order_stats_by_cate", "ads_sku_cart_num_top3_by_cate",
     "ads_sku_favor_count_top3_by_tm", "ads_order_to_pay_interval_avg", "ads_order_by_province", "ads_coupon_stats",
     "ads_traffic_stats_by_channel", "ads_user_change", "ads_user_retention", "ads_user_stats",
-    "ads_user_action", "ads_order_continuously_user_count", "ads_repeat_purchase_by_tm", "html_body_text",
+    "ads_user_action", "ads_page_path", "ads_order_continuously_user_count", "ads_repeat_purchase_by_tm", "html_body_text",
     "cart_first_rows", "channel_uv_approx", "log_line_validation", "dim_date",
 ]
 
@@ -35,12 +35,6 @@ def test_no_python_udf(spark, sf0001, name):
         assert marker not in text, f"{name}: {marker}"
 
 
-def test_page_path_uses_only_batched_pandas(spark, sf0001):
-    text = plan(jobs.ads_page_path(spark, sf0001))
-    assert "MapInPandas" in text
-    assert "BatchEvalPython" not in text and "Window" not in text
-
-
 def test_daily_summary_scans_one_load_day(spark, sf0001):
     text = plan(jobs.dws_trade_user_order_1d(spark, sf0001))
     assert "GreaterThanOrEqual(ds,2024-02-25)" in text and "LessThanOrEqual(ds,2024-02-25)" in text

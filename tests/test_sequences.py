@@ -1,5 +1,5 @@
-"""Skew-safe step transitions equal the plain window version, including a hot session spread over
-many partitions and ties in time."""
+"""Skew-safe step transitions equal the plain window version, including a hot session over
+many minutes, ties in time and NULLs."""
 
 from __future__ import annotations
 
@@ -32,16 +32,16 @@ def views(spark, seed: int):
 
 def test_transitions_match_window(spark):
     df = views(spark, 7)
+    df = df.unionByName(df.limit(3).withColumn("session_id", F.lit(None).cast("string")))
+    df = df.unionByName(df.limit(2).withColumn("view_time", F.lit(None).cast("timestamp_ntz")))
+    df = spark.createDataFrame(df.collect(), df.schema)
     expected = ads_page_path_by_window(df).select("ds", "source", "target", "path_count")
-    for partitions in (1, 5, 23):
-        got = step_transitions(df, ["ds", "session_id"], ["view_time", "page_id"], "page_id", partitions, keep=["ds"])
-        assert_same_rows(spark_rows(got.select("ds", "source", "target", "path_count"))[1], spark_rows(expected)[1])
+    got = step_transitions(df, ["ds", "session_id"], ["view_time", "page_id"], "page_id", keep=["ds"])
+    assert_same_rows(spark_rows(got.select("ds", "source", "target", "path_count"))[1], spark_rows(expected)[1])
 
 
-def test_hot_session_is_split(spark):
+def test_every_step_counts_once(spark):
     df = views(spark, 3)
-    ranged = df.repartitionByRange(16, "ds", "session_id", "view_time", "page_id")
-    per_partition = ranged.where(F.col("session_id") == "s_hot").groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_partition) > 4
-    total = sum(r["path_count"] for r in step_transitions(df, ["ds", "session_id"], ["view_time", "page_id"], "page_id", 16).collect())
-    assert total == df.count()
+    found = step_transitions(df, ["ds", "session_id"], ["view_time", "page_id"], "page_id")
+    assert found.columns == ["ds", "session_id", "source", "target", "path_count"]
+    assert found.agg(F.sum("path_count")).first()[0] == df.count()
