@@ -27,21 +27,16 @@ SUBSETS_EACH = 8
 #: A subset that keeps more terms of a text than this has no hash for it: any edit would change it.
 MOST_KEPT = 2
 N_HASHES = len(SHARES) * SUBSETS_EACH
-#: Only this share of all terms, chosen by hash, is counted and used.
-SAMPLED_TERMS = 2
 
 
-def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (text, term), sorted and without repeats, of the terms that are used."""
+def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (text, number of a term), sorted and without repeats, and the terms by number."""
     words = Words.of(column)
-    terms, texts = words.hashes(), words.text_of()
-    used = terms % np.uint64(SAMPLED_TERMS) == 0
-    terms, texts = terms[used], texts[used]
-    order = np.lexsort((terms, texts))
-    terms, texts = terms[order], texts[order]
-    new = np.ones(len(terms), bool)
-    new[1:] = (terms[1:] != terms[:-1]) | (texts[1:] != texts[:-1])
-    return texts[new], terms[new]
+    coded = pa.array(words.hashes()).dictionary_encode()
+    terms = coded.dictionary.to_numpy()
+    pairs = np.unique(words.text_of() * len(terms) + coded.indices.to_numpy())
+    texts, numbers = np.divmod(pairs, max(len(terms), 1))
+    return texts, numbers, terms
 
 
 def lexicon(docs: DataFrame, least: float = 2e-4, most: float = 0.05) -> np.ndarray:
@@ -57,9 +52,9 @@ def lexicon(docs: DataFrame, least: float = 2e-4, most: float = 0.05) -> np.ndar
 
         for batch in batches:
             documents += batch.num_rows
-            found = [distinct_terms(part.column("text"))[1] for part in slices(batch, "text")]
-            all_terms = np.concatenate([terms, *found])
-            weights = np.concatenate([counts, *(np.ones(len(x), np.int64) for x in found)])
+            found = [distinct_terms(part.column("text"))[1:] for part in slices(batch, "text")]
+            all_terms = np.concatenate([terms, *(own for _, own in found)])
+            weights = np.concatenate([counts, *(np.bincount(numbers, minlength=len(own)) for numbers, own in found)])
             terms, which = np.unique(all_terms, return_inverse=True)
             counts = np.bincount(which, weights, len(terms)).astype(np.int64)
             if len(terms) > 1_000_000:
@@ -76,28 +71,28 @@ def lexicon(docs: DataFrame, least: float = 2e-4, most: float = 0.05) -> np.ndar
 def fingerprints(column: pa.Array, terms: np.ndarray) -> list[str]:
     """For each text four hexadecimal digits per subset, or dots where it keeps none or too many terms.
     A text without a term of the lexicon is taken by all its words."""
-    texts, found = distinct_terms(column)
-    at = np.minimum(np.searchsorted(terms, found), max(len(terms) - 1, 0))
-    inside = terms[at] == found if len(terms) else np.zeros(len(found), bool)
+    texts, numbers, own = distinct_terms(column)
+    at = np.minimum(np.searchsorted(terms, own), max(len(terms) - 1, 0))
+    inside = (terms[at] == own if len(terms) else np.zeros(len(own), bool))[numbers]
     bare = np.bincount(texts[inside], minlength=len(column)) == 0
-    if bare.any():
-        words = Words.of(column)
-        of = words.text_of()
-        own = np.unique(np.column_stack([of.astype(np.uint64), words.hashes()])[bare[of]], axis=0)
-        texts = np.concatenate([texts[inside], own[:, 0].astype(np.int64)])
-        found = np.concatenate([found[inside], own[:, 1]])
-    else:
-        texts, found = texts[inside], found[inside]
+    used = inside | bare[texts]
+    texts, numbers = texts[used], numbers[used]
     out = np.full((len(column), N_HASHES), "....", "<U4")
-    for subset in range(N_HASHES):
-        drawn = mix(found + np.uint64((subset + 1) * 0xD6E8FEB86659FD93 % 2**64))
-        kept = drawn <= np.uint64(SHARES[subset // SUBSETS_EACH] * (2**64 - 2048))
-        count = np.bincount(texts[kept], minlength=len(column))
+
+    def put(subset: int, drawn: np.ndarray, pairs: np.ndarray) -> None:
         # Terms are distinct, so the sum of their hashes stands for the sorted list.
         total = np.zeros(len(column), np.uint64)
-        np.add.at(total, texts[kept], mix(drawn[kept]))
-        use = np.flatnonzero((count > 0) & (count <= MOST_KEPT))
-        out[use, subset] = [f"{x:04x}" for x in (total[use] >> np.uint64(48)).tolist()]
+        np.add.at(total, texts[pairs], mix(drawn[numbers[pairs]]))
+        rows = np.unique(texts[pairs])
+        out[rows, subset] = [f"{x:04x}" for x in (total[rows] >> np.uint64(48)).tolist()]
+
+    for subset in range(N_HASHES):
+        drawn = mix(own + np.uint64((subset + 1) * 0xD6E8FEB86659FD93 % 2**64))
+        kept = drawn <= np.uint64(SHARES[subset // SUBSETS_EACH] * (2**64 - 2048))
+        pairs = np.flatnonzero(kept[numbers])
+        few = np.bincount(texts[pairs], minlength=len(column)) <= MOST_KEPT
+        pairs = pairs[few[texts[pairs]]]
+        put(subset, drawn, pairs)
     return ["".join(row) for row in out.tolist()]
 
 
@@ -123,8 +118,10 @@ def with_fingerprints(rows: DataFrame, terms: np.ndarray, columns: Mapping[str,
 def likeness(one: Column, other: Column) -> Column:
     """Share of hashes that two fingerprints have in common, of those that either has: 0 to 1."""
     places = F.sequence(F.lit(1), F.lit(4 * N_HASHES), F.lit(4))
-    pairs = F.transform(places, lambda i: F.struct(F.substr(one, i, F.lit(4)).alias("a"), F.substr(other, i, F.lit(4)).alias("b")))
-    pairs = F.filter(pairs, lambda pair: (pair["a"] != "....") | (pair["b"] != "...."))
+    # In bytes a place is found at once, in characters only by counting from the start.
+    a, b, none = one.cast("binary"), other.cast("binary"), F.lit(b"....")
+    pairs = F.transform(places, lambda i: F.struct(F.substr(a, i, F.lit(4)).alias("a"), F.substr(b, i, F.lit(4)).alias("b")))
+    pairs = F.filter(pairs, lambda pair: (pair["a"] != none) | (pair["b"] != none))
     same = F.size(F.filter(pairs, lambda pair: pair["a"] == pair["b"]))
     return F.when(one == other, 1.0).otherwise(same / F.greatest(F.size(pairs), F.lit(1)))
 

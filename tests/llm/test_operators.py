@@ -169,6 +169,15 @@ def test_fingerprints(docs, nothing):
     assert lexicon_fingerprints.with_next_text(nothing).count() == 0
 
 
+def test_fingerprints_take_all_terms(spark):
+    pairs = [(f"only{i}", "") for i in range(40)] + [(f"one{i} two{i}", f"one{i} other{i}") for i in range(40)]
+    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "doc_id long, text string, other string")
+    terms = lexicon_fingerprints.lexicon(rows.select("text").union(rows.select("text")), most=1.0)
+    assert len(terms) == 40 + 80
+    marks = lexicon_fingerprints.with_fingerprints(rows, terms, {"text": "a", "other": "b"})
+    assert all(r["a"] != r["b"] for r in marks.collect())
+
+
 def test_quality_on_held_out_rows(spark, nothing):
     good = [(i, made_up(30 + i % 50, ENGLISH, i) + ".", 1) for i in range(200)]
     bad = [(i, made_up(30 + i % 50, ENGLISH, i).upper().replace(" ", "!! $ "), 0) for i in range(200, 300)]
