@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 
 from shopmart.llm.text_arrays import Words, mix, slices
 
-#: Random subsets of the lexicon: for each share that they keep, so many.
-SHARES = [1 / 2**k for k in range(9)]
+#: Random subsets of the lexicon: for each share that they keep, so many. The smallest keep a term or two of
+#: texts with a hundred thousand different ones.
+SHARES = [1 / 2**k for k in range(17)]
 SUBSETS_EACH = 8
 #: A subset that keeps more terms of a text than this has no hash for it: any edit would change it.
 MOST_KEPT = 2
@@ -70,7 +71,8 @@ def lexicon(docs: DataFrame, least: float = 2e-4, most: float = 0.05) -> np.ndar
 
 def fingerprints(column: pa.Array, terms: np.ndarray) -> list[str]:
     """For each text four hexadecimal digits per subset, or dots where it keeps none or too many terms.
-    A text without a term of the lexicon is taken by all its words."""
+    A text without a term of the lexicon is taken by all its words. Only texts without a word have nothing
+    but dots: should no subset suit a text, all its terms give the first hash."""
     texts, numbers, own = distinct_terms(column)
     at = np.minimum(np.searchsorted(terms, own), max(len(terms) - 1, 0))
     inside = (terms[at] == own if len(terms) else np.zeros(len(own), bool))[numbers]
@@ -86,6 +88,7 @@ def fingerprints(column: pa.Array, terms: np.ndarray) -> list[str]:
         rows = np.unique(texts[pairs])
         out[rows, subset] = [f"{x:04x}" for x in (total[rows] >> np.uint64(48)).tolist()]
 
+    without = np.bincount(texts, minlength=len(column)) > 0
     for subset in range(N_HASHES):
         drawn = mix(own + np.uint64((subset + 1) * 0xD6E8FEB86659FD93 % 2**64))
         kept = drawn <= np.uint64(SHARES[subset // SUBSETS_EACH] * (2**64 - 2048))
@@ -93,6 +96,9 @@ def fingerprints(column: pa.Array, terms: np.ndarray) -> list[str]:
         few = np.bincount(texts[pairs], minlength=len(column)) <= MOST_KEPT
         pairs = pairs[few[texts[pairs]]]
         put(subset, drawn, pairs)
+        without[texts[pairs]] = False
+    if without.any():
+        put(0, mix(own), np.flatnonzero(without[texts]))
     return ["".join(row) for row in out.tolist()]
 
 

@@ -178,6 +178,16 @@ def test_fingerprints_take_all_terms(spark):
     assert all(r["a"] != r["b"] for r in marks.collect())
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    long = " ".join(f"w{i}" for i in range(40_000))
+    pairs = [(long, ""), (long, long.replace("w", "v")), (long, long + " end"), ("", "")]
+    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "doc_id long, text string, other string")
+    terms = lexicon_fingerprints.lexicon(rows, most=1.0)
+    marks = lexicon_fingerprints.with_fingerprints(rows, terms, {"text": "a", "other": "b"})
+    near = [r[0] for r in marks.orderBy("doc_id").select(lexicon_fingerprints.likeness(marks["a"], marks["b"])).collect()]
+    assert near[0] == 0 and near[1] < 0.1 and 0.8 < near[2] and near[3] == 1
+
+
 def test_quality_on_held_out_rows(spark, nothing):
     good = [(i, made_up(30 + i % 50, ENGLISH, i) + ".", 1) for i in range(200)]
     bad = [(i, made_up(30 + i % 50, ENGLISH, i).upper().replace(" ", "!! $ "), 0) for i in range(200, 300)]
