@@ -102,7 +102,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that stand, exactly or within two edits, earlier in the corpus."""
+    """Every document without the lines that stand earlier in the corpus, exactly or, from 12 characters on, within
+    two edits."""
     checkpoint_root(spark)
     rows = near_lines.without_repeated_lines(documents(spark, folder))
     return rows.select("doc_id", "text", "removed_lines", "near_lines")

@@ -29,6 +29,9 @@ from shopmart.llm.components import components
 from shopmart.llm.storage import stored
 from shopmart.llm.text_arrays import SPACES, hash_spans, mix, slices, text_bytes
 
+#: Characters of the shortest lines that can be near another: four for each of three segments. In shorter ones
+#: two edits make another word.
+SHORTEST = 12
 #: Bits of each bitmap: 16 MB.
 CELLS = 1 << 27
 _POWER = 0x9E3779B97F4A7C15
@@ -246,7 +249,7 @@ def near_line_links(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     return both.select("a", "b", "one", "other").mapInArrow(verified, "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST) -> DataFrame:
     """``of, lines``: for each ``doc_id`` with lines that stand earlier, exactly or nearly, their numbers from 0
     and whether an equal line is the earlier one."""
     near = components(near_line_links(docs, edits, shortest).checkpoint())
@@ -270,7 +273,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30) -> DataF
     return later.groupBy("of").agg(F.collect_set(F.struct("number", (F.col("first") != place).alias("equal"))).alias("lines"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST) -> DataFrame:
     """``docs`` with later copies of lines taken out of ``text``, and ``removed_lines`` and ``near_lines``: how many,
     and how many of them equal no earlier line but are near one.
 

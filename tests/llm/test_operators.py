@@ -143,6 +143,13 @@ def test_near_lines(docs, texts, nothing):
     assert near_lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_short_near_lines(spark):
+    lines = ["See also: maps", "See also, maps.", "Read the news", "Read the new", "Call us today", "Yes.", "Yet.", "Call us to pay"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    gone = {r["doc_id"] for r in near_lines.without_repeated_lines(docs).collect() if r["near_lines"]}
+    assert gone == {1, 3, 7}
+
+
 def test_edit_distance_in_a_band():
     def distance(a, b):
         row = list(range(len(b) + 1))
