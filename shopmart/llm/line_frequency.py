@@ -2,7 +2,7 @@
 
 Menus, notices and banners stand in many documents of a host. Lines are normalised (lower case,
 white space and digits evened out) and hashed, and for each host the different documents with a line
-are counted. Lines above the limit don't count as content. A document with too little content left
+are counted. Lines above a share of the host's documents don't count as content. A document with too little content left
 is rejected. Exact copies of a document count once, so a text isn't taken for a banner because it
 was copied. All of it runs on built-in functions.
 """
@@ -88,13 +88,14 @@ def document_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def host_line_characters(docs: DataFrame, most_documents: int) -> DataFrame:
-    """``doc_id, line_chars, host_chars``: characters in the document's lines, and in those of its
-    lines that more than ``most_documents`` different documents of its host have."""
-    lines = docs.select(
+def host_lines(docs: DataFrame, most_documents: int, most_share: float) -> DataFrame:
+    """``doc_id, host, line, chars, common``: each line with a word as a hash, its characters, and whether more
+    than ``most_documents`` different documents of its host, and more than ``most_share`` of them, have it."""
+    texts = docs.select("doc_id", F.col("source").alias("host"), F.xxhash64("text").alias("content"), "text")
+    lines = texts.select(
         "doc_id",
-        F.col("source").alias("host"),
-        F.xxhash64("text").alias("content"),
+        "host",
+        "content",
         F.explode(
             F.transform(
                 _lines(F.col("text")),
@@ -102,32 +103,45 @@ def host_line_characters(docs: DataFrame, most_documents: int) -> DataFrame:
             )
         ).alias("one"),
     ).select("doc_id", "host", "content", "one.*")
+    sizes = (
+        texts.where(F.col("text").isNotNull()).groupBy("host", "content").agg(F.lit(1).alias("one"))
+        .groupBy(F.col("host").alias("sized_host")).agg(F.count("*").alias("of_host"))
+    )
     common = (
         lines.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))
         .groupBy("host", "line").agg(F.count("*").alias("documents"))
         .where(F.col("documents") > most_documents)
+        .join(sizes, F.col("host").eqNullSafe(F.col("sized_host")))
+        .where(F.col("documents") > most_share * F.col("of_host"))
         .select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
     )
     found = F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line"))
-    return lines.join(common, found, "left").groupBy("doc_id").agg(
+    return lines.join(common, found, "left").select("doc_id", "host", "line", "chars", F.col("common_line").isNotNull().alias("common"))
+
+
+def host_line_characters(docs: DataFrame, most_documents: int, most_share: float) -> DataFrame:
+    """``doc_id, line_chars, host_chars``: characters in the document's lines, and in those of them that are
+    common in its host."""
+    return host_lines(docs, most_documents, most_share).groupBy("doc_id").agg(
         F.sum("chars").alias("line_chars"),
-        F.sum(F.when(F.col("common_line").isNotNull(), F.col("chars")).otherwise(0)).alias("host_chars"),
+        F.sum(F.when(F.col("common"), F.col("chars")).otherwise(0)).alias("host_chars"),
     )
 
 
-def judged_documents(docs: DataFrame, most_documents: int = 100, least_left: float = 0.3) -> DataFrame:
+def judged_documents(docs: DataFrame, most_documents: int = 10, least_left: float = 0.3, most_share: float = 0.01) -> DataFrame:
     """One row per document with its counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated runs of three. ``kept``:
     not that, and at least ``least_left`` of the characters in its lines are left without the lines
-    that more than ``most_documents`` documents of the same ``source`` have. NULL texts count as empty and
+    that more than ``most_share`` of the different documents of the same ``source`` have, and more than
+    ``most_documents`` of them. NULL texts count as empty and
     fail; a NULL source is a host of its own. Rows that repeat a document's id are judged one by one
     on their counts and together on their lines. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", "source")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.coalesce(1 - F.col("host_chars") / F.col("line_chars"), F.lit(0.0))
-    lines = host_line_characters(docs, most_documents).withColumnRenamed("doc_id", "of")
+    lines = host_line_characters(docs, most_documents, most_share).withColumnRenamed("doc_id", "of")
     return (
         document_counts(docs)
         .join(lines, F.col("doc_id").eqNullSafe(F.col("of")), "left")

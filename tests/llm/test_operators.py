@@ -100,6 +100,14 @@ def test_host_lines_do_not_count(spark):
     assert kept == {99, 100}
 
 
+def test_common_lines_are_a_share_of_the_host(spark):
+    banner = made_up(60, FRENCH, 9)
+    rows = [(i, (banner + "\n" if i < 15 else "") + f"page {chr(97 + i % 26) * (1 + i // 26)}", host) for host, n in (("small", 40), ("large", 2_000)) for i in range(n)]
+    docs = spark.createDataFrame([(k, *row[1:]) for k, row in enumerate(rows)], "doc_id long, text string, source string")
+    left = {r["doc_id"]: r["content_left"] for r in line_frequency.judged_documents(docs).collect()}
+    assert all(left[i] < 0.1 for i in range(15)) and all(left[i] == 1 for i in range(15, 2_040))
+
+
 def test_tokens_equal_the_library(docs, texts, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)
