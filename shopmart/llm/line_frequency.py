@@ -128,6 +128,19 @@ def host_line_characters(docs: DataFrame, most_documents: int, most_share: float
     )
 
 
+def without_common_lines(docs: DataFrame, most_documents: int = 10, most_share: float = 0.01) -> DataFrame:
+    """``docs`` with the lines taken out of ``text`` that are common in the document's ``source``: those that
+    ``judged_documents`` doesn't count as content. Other lines, columns and repeated rows stay, and so does a
+    NULL text."""
+    common = host_lines(docs, most_documents, most_share).where("common")
+    common = common.groupBy(F.col("doc_id").alias("of"), "host").agg(F.collect_set("line").alias("gone"))
+    rows = docs.select(F.struct("*").alias("whole"))
+    own = F.col("whole.doc_id").eqNullSafe(F.col("of")) & F.col("whole.source").eqNullSafe(F.col("host"))
+    left = F.filter(F.split("whole.text", "\n"), lambda line: ~F.array_contains("gone", F.xxhash64(normalised(line))))
+    text = F.when(F.col("gone").isNull(), F.col("whole.text")).otherwise(F.array_join(left, "\n"))
+    return rows.join(common, own, "left").select(*((text if c == "text" else F.col(f"whole.`{c}`")).alias(c) for c in docs.columns))
+
+
 def judged_documents(docs: DataFrame, most_documents: int = 10, least_left: float = 0.3, most_share: float = 0.01) -> DataFrame:
     """One row per document with its counts, ``base_failed`` and ``kept``.
 

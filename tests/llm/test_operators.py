@@ -108,6 +108,14 @@ def test_common_lines_are_a_share_of_the_host(spark):
     assert all(left[i] < 0.1 for i in range(15)) and all(left[i] == 1 for i in range(15, 2_040))
 
 
+def test_texts_without_common_lines(spark, docs, nothing):
+    rows = [(i, f"Home | News {i}\n\nabout {chr(97 + i)}", "h", "x") for i in range(12)] + [(0, "Home | News 7\nelsewhere", "other", "y"), (50, None, "h", "z")]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string, gone string")
+    got = sorted((r["gone"], r["doc_id"], r["text"]) for r in line_frequency.without_common_lines(pages).collect())
+    assert got == [*(("x", i, f"\nabout {chr(97 + i)}") for i in range(12)), ("y", 0, "Home | News 7\nelsewhere"), ("z", 50, None)]
+    assert line_frequency.without_common_lines(docs).count() == docs.count() and line_frequency.without_common_lines(nothing).count() == 0
+
+
 def test_tokens_equal_the_library(docs, texts, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)
