@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import language_chain, lexicon_fingerprints, line_frequency, near_duplicates, near_lines, piece_tokens, quality_gaussians, repeated_passages, source_mix, toxicity_votes
+from shopmart.llm import bit_signatures, language_chain, lexicon_fingerprints, line_frequency, near_duplicates, near_lines, piece_tokens, quality_gaussians, repeated_passages, source_mix, toxicity_votes
 from shopmart.session import checkpoint_root
 
 
@@ -107,3 +107,9 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     rows = near_lines.without_repeated_lines(documents(spark, folder))
     return rows.select("doc_id", "text", "removed_lines", "near_lines")
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the component of near copies that it belongs to."""
+    checkpoint_root(spark)
+    return bit_signatures.linked_documents(documents(spark, folder))
