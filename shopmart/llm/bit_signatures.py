@@ -106,6 +106,8 @@ def connecting_links(bits: np.ndarray, half: np.ndarray) -> list[tuple[int, int]
 
 def near_links(found: DataFrame) -> DataFrame:
     """``a, b``: links that connect all near fingerprints of ``found`` (``bits``, each once)."""
+    # Each row becomes 64, so a small table is dealt to all tasks first.
+    found = found.repartition(int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
     index = found.select("bits", F.explode(_variants(F.col("bits"))).alias("key"))
     keys = stored(index.groupBy("key").agg(F.min("bits").alias("a"), F.max("bits").alias("b"), F.count("*").alias("n")).where("n > 1"))
     pairs = keys.where((F.col("n") == 2) & _linked(F.col("a"), F.col("b"))).select("a", "b").distinct()

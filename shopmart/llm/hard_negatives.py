@@ -135,10 +135,13 @@ def search(anchors: pa.Table, rows: pa.Table, most: int, same_label: bool) -> pa
 def best_rows(anchors: DataFrame, rows: DataFrame, sizes: tuple[int, int], most: int, same_label: bool) -> DataFrame:
     """``anchor_id, range, id, score, rank`` over all pairs of blocks."""
     across, down = (max(1, -(-n // block)) for n, block in zip(sizes, (ANCHORS, ROWS), strict=True))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).alias(own)
-        return side.select("*", block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other)).groupBy("i", "j")
+        copies = side.select("*", block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other))
+        # A number of tasks of one's own isn't cut by size: cells are small, and the work is in their pairs.
+        return copies.repartition(tasks, "i", "j").groupBy("i", "j")
 
     cells = dealt(anchors, "i", across, "j", down).cogroup(dealt(rows, "j", down, "i", across))
     found = cells.applyInArrow(lambda a, b: search(a, b, most, same_label), "anchor_id long, range int, id long, score long")
