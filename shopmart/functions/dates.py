@@ -22,12 +22,22 @@ def date_lit(day: dt.date) -> Column:
     return F.lit(day).cast("date")
 
 
+def timestamp_lit(moment: dt.datetime) -> Column:
+    """A local time literal."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def local_time(epoch_ms: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """Epoch milliseconds (UTC) to local wall-clock time, milliseconds kept."""
     ms = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
     return F.timestamp_add("MILLISECOND", ms + F.lit(offset_hours * 3_600_000), F.expr(_EPOCH_NTZ))
 
 
+def epoch_ms(day: dt.date, offset_hours: int = LOCAL_OFFSET_HOURS) -> int:
+    """Epoch milliseconds (UTC) at which a local day begins."""
+    return (day - dt.date(1970, 1, 1)).days * 86_400_000 - offset_hours * 3_600_000
+
+
 def local_date(epoch_ms: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """Local calendar date of an epoch-millisecond time."""
     return F.to_date(local_time(epoch_ms, offset_hours))

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.constants import CART_SNAPSHOT_DAY, FIRST_LOAD_DAY, OPEN_DATE, as_date, days_between
-from shopmart.functions.dates import date_lit
+from shopmart.functions.dates import date_lit, epoch_ms, log_day
 from shopmart.functions.html import body_text
 from shopmart.functions.text import mask_personal_data
 from shopmart.operators.relational import limit_rows
 from shopmart.plans import dimensions as dims
+from shopmart.plans import facts, insights, order_checks
 from shopmart.plans import reports as rep
 from shopmart.plans import loads
 from shopmart.plans.shop import Shop
@@ -27,7 +28,7 @@ from shopmart.plans import summaries as sums
 from shopmart.session import new_work_dir
 from shopmart.sources import files, jdbc
 from shopmart.sources.raw import RawTables
-from shopmart.streaming import log_stream
+from shopmart.streaming import log_stream, traffic_board, unpaid_orders
 
 _ONE = dt.timedelta(days=1)
 
@@ -338,6 +339,83 @@ def ads_user_action(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     )
 
 
+# Questions across facts ------------------------------------------------------------------------
+
+
+def _recent_lines(spark: SparkSession, raw_dir: str, d: dt.date, days: int = 30) -> DataFrame:
+    """Order lines created in the ``days`` days up to D, with user and province, as known on D."""
+    start = d - (days - 1) * _ONE
+    return Shop(spark, raw_dir).order_detail(d, since=start).where(F.col("date_id").between(date_lit(start), date_lit(d)))
+
+
+def promotion_attribution(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Per promotion slot over 30 days: clicks, and the orders and revenue that they led to."""
+    d = _day(day)
+    start = epoch_ms(d - 29 * _ONE)
+    # A device clock may be days ahead or behind, so a view can be in any partition; its time finds the row groups.
+    clicks = RawTables(spark, raw_dir).app_log(end=d).where(
+        F.col("page.from_pos_id").isNotNull() & F.col("ts").between(start, epoch_ms(d + _ONE) - 1)
+    )
+    return insights.promotion_attribution(facts.dwd_traffic_page_view_inc(clicks), _recent_lines(spark, raw_dir, d))
+
+
+def order_stats_by_user_level(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Orders, buyers and revenue over 1, 7 and 30 days by the level each buyer had on the order day."""
+    d = _day(day)
+    versions = dims.user_history(Shop(spark, raw_dir).user_rows(upto=d), FIRST_LOAD_DAY, d)
+    return insights.order_stats_by_user_level(_recent_lines(spark, raw_dir, d), versions, d)
+
+
+def skus_bought_together(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """For each SKU, the three others most often bought in the same order over 30 days."""
+    d = _day(day)
+    created = F.to_date("create_time")
+    lines = RawTables(spark, raw_dir).increment("order_detail", upto=d, since=d - 29 * _ONE, distinct=False)
+    return insights.skus_bought_together(lines.where(created.between(date_lit(d - 29 * _ONE), date_lit(d))))
+
+
+def channel_uv_by_device_type(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Exact distinct devices per channel and operating system over 1, 7 and 30 days."""
+    d = _day(day)
+    records = RawTables(spark, raw_dir).app_log(days=days_between(d - 29 * _ONE, d)).where(F.col("page").isNotNull())
+    views = records.select(
+        F.col("common.ch").alias("channel"), F.col("common.os").alias("operate_system"), F.col("common.mid").alias("mid_id"), log_day("ds").alias("ds")
+    )
+    return insights.channel_uv_by_device_type(views, d)
+
+
+def order_documents(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Every order as one nested document, written as JSON lines for search and customer service, and read back."""
+    d = _day(day)
+    shop = Shop(spark, raw_dir)
+    docs = order_checks.order_documents(
+        shop.headers(d),
+        shop.lines(d),
+        shop.raw.increment("payment_info", upto=d, distinct=False),
+        shop.raw.increment("order_status_log", upto=d, distinct=False),
+    )
+    path = f"{new_work_dir(spark, 'documents')}/orders"
+    files.write_json_lines(docs, path)
+    return files.read_json_lines(spark, path, docs.schema)
+
+
+def trade_reconciliation(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Every order whose header, lines and payments don't agree by the end of D."""
+    rows = [RawTables(spark, raw_dir).increment(t, upto=_day(day), distinct=False) for t in ("order_info", "order_detail", "payment_info")]
+    return order_checks.trade_reconciliation(*rows)
+
+
+def late_order_corrections(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """What order rows that landed late change in the daily summaries up to D. The corrections found on D are stored
+    in a partition of their own; published days stay as they are."""
+    d = _day(day)
+    shop = Shop(spark, raw_dir)
+    found = order_checks.late_order_corrections(shop.order_detail(d), shop.user_order_1d(FIRST_LOAD_DAY, d), FIRST_LOAD_DAY)
+    path = f"{new_work_dir(spark, 'corrections')}/late_order_corrections"
+    files.write_parquet(found, files.partition_path(path, d, "found_on"))
+    return files.read_parquet(spark, path).drop("found_on")
+
+
 # Pages and previews --------------------------------------------------------------------------
 
 
@@ -550,6 +628,23 @@ def stream_log_landing(spark: SparkSession, raw_dir: str, day=None) -> DataFrame
     return log_stream.read_landed_lines(spark, f"{work}/lines")
 
 
+def stream_traffic_board(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Streams the log lines into the live traffic board and returns it: page views and distinct devices per channel
+    in ten-minute windows."""
+    work = new_work_dir(spark, "traffic_board")
+    lines = log_stream.open_log_stream(spark, raw_dir, "log_lines.parquet")
+    traffic_board.keep_traffic_board(lines, f"{work}/board", f"{work}/_checkpoint").awaitTermination()
+    return traffic_board.read_board(spark, f"{work}/board")
+
+
+def stream_unpaid_orders(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Streams order headers and payments into the live list of orders whose time to pay ran out, and returns it."""
+    work = new_work_dir(spark, "unpaid_orders")
+    headers, payments = (RawTables(spark, raw_dir).stream(name) for name in ("order_info", "payment_info"))
+    unpaid_orders.keep_unpaid_orders(headers, payments, f"{work}/orders", f"{work}/_checkpoint").awaitTermination()
+    return unpaid_orders.read_unpaid_orders(spark, f"{work}/orders")
+
+
 # Calendar ------------------------------------------------------------------------------------
 
 

@@ -5,7 +5,6 @@ from shopmart.operators.basic import (
     earliest_per_key,
     latest_per_key,
     money_sum,
-    with_days,
 )
 from shopmart.operators.periods import explode_periods, unpivot_periods
 from shopmart.operators.ranking import top_k_per_group
@@ -20,5 +19,4 @@ __all__ = [
     "step_transitions",
     "top_k_per_group",
     "unpivot_periods",
-    "with_days",
 ]

@@ -57,10 +57,3 @@ def money_sum(col: Column | str) -> Column:
     """Sum of a money column as ``decimal(38,2)``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.sum(c).cast(MONEY_SUM)
-
-
-def with_days(df: DataFrame, **dates) -> DataFrame:
-    """Adds date literal columns, e.g. ``with_days(df, ds=day)``."""
-    for name, value in dates.items():
-        df = df.withColumn(name, F.lit(value).cast("date"))
-    return df

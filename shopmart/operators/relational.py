@@ -6,76 +6,22 @@ Each is a thin, reusable composition of DataFrame operations, so the layers read
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from shopmart.functions.dates import date_lit
-
-# Projections and filters ---------------------------------------------------------------------
-
-
-def project_conform(df: DataFrame, schema: T.StructType, renames: Mapping[str, str] | None = None,
-                    constants: Mapping[str, object] | None = None) -> DataFrame:
-    """Selects, renames, adds constants and casts to a target schema, binding by name.
-
-    ``renames`` maps target name to source column; ``constants`` gives literal values.
-    """
-    renames = renames or {}
-    constants = constants or {}
-    cols = []
-    for field in schema.fields:
-        if field.name in constants:
-            value = F.lit(constants[field.name])
-        else:
-            value = F.col(renames.get(field.name, field.name))
-        cols.append(value.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def project_nested(df: DataFrame, fields: Mapping[str, str], condition: Column | None = None) -> DataFrame:
-    """Lifts struct fields to top-level columns (``{"user_id": "common.uid"}``), optionally
-    filtering on them first; only the named nested fields are read from the files."""
-    if condition is not None:
-        df = df.where(condition)
-    return df.select(*[F.col(src).alias(dst) for dst, src in fields.items()])
-
-
-def filter_partitions(df: DataFrame, day: dt.date | None = None, days: Iterable[dt.date] | None = None,
-                      trailing: int | None = None, column: str = "ds") -> DataFrame:
-    """One day, a list of days, or the ``trailing`` days ending on ``day`` (partition pruning)."""
-    c = F.col(column)
-    if days is not None:
-        return df.where(c.isin(list(days)))
-    if trailing is not None:
-        start = day - dt.timedelta(days=trailing - 1)
-        return df.where((c >= date_lit(start)) & (c <= date_lit(day)))
-    return df.where(c == date_lit(day))
 
 
 # Joins ---------------------------------------------------------------------------------------
 
 
-def join_left_enrich(df: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
-    """Adds attributes along a star or snowflake with left joins, keeping unmatched rows."""
-    for dim, on in dims:
-        df = df.join(dim, on, "left")
-    return df
-
-
 def join_dictionary(df: DataFrame, dictionary: DataFrame, column: str, parent: str, name: str) -> DataFrame:
     """Decodes ``column`` through one parent's slice of a code dictionary
-    (``dic_code, dic_name, parent_code``) into a ``name`` column; unknown codes give NULL.
-
-    A code dictionary holds a few hundred rows, so its slice is broadcast.
-    """
+    (``dic_code, dic_name, parent_code``) into a ``name`` column; unknown codes give NULL."""
     codes = dictionary.where(F.col("parent_code") == parent).select(
         F.col("dic_code").alias(column), F.col("dic_name").alias(name)
     )
-    return df.join(F.broadcast(codes), column, "left")
+    return df.join(codes, column, "left")
 
 
 def join_snapshots(df: DataFrame, keys: Sequence[str], day_col: str, value_cols: Sequence[str],
@@ -136,20 +82,7 @@ def agg_two_level(df: DataFrame, group: Sequence[str], entity: str, measure: str
     )
 
 
-# Sets and limits ------------------------------------------------------------------------------
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Concatenates inputs by column name, padding missing columns with NULL."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Concatenates inputs and drops duplicate rows."""
-    return union_all(*dfs).distinct()
+# Limits ---------------------------------------------------------------------------------------
 
 
 def limit_rows(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
@@ -166,11 +99,6 @@ def window_row_number(keys: Sequence[str], order: Sequence[str | Column]) -> Col
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
 
 
-def window_rank(keys: Sequence[str], order: Sequence[str | Column]) -> Column:
-    """Rank with gaps after ties per key."""
-    return F.rank().over(Window.partitionBy(*keys).orderBy(*order))
-
-
 def window_lead(column: str | Column, n: int, keys: Sequence[str], order: Sequence[str | Column],
                 default=None) -> Column:
     """The value ``n`` rows ahead within the key, or ``default``."""

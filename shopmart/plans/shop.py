@@ -50,12 +50,12 @@ class Shop:
 
     # Facts -----------------------------------------------------------------------------------
 
-    def lines(self, upto: dt.date) -> DataFrame:
+    def lines(self, upto: dt.date, since: dt.date | None = None) -> DataFrame:
         # Copies of a line are dropped by the facts after their join on the order id.
-        return self.raw.increment("order_detail", upto=upto, distinct=False)
+        return self.raw.increment("order_detail", upto=upto, since=since, distinct=False)
 
-    def headers(self, upto: dt.date) -> DataFrame:
-        return self.raw.increment("order_info", upto=upto)
+    def headers(self, upto: dt.date, since: dt.date | None = None) -> DataFrame:
+        return self.raw.increment("order_info", upto=upto, since=since)
 
     def payments(self, upto: dt.date) -> DataFrame:
         return self.raw.increment("payment_info", upto=upto)
@@ -63,8 +63,10 @@ class Shop:
     def status_log(self, upto: dt.date) -> DataFrame:
         return self.raw.increment("order_status_log", upto=upto)
 
-    def order_detail(self, day: dt.date) -> DataFrame:
-        return facts.dwd_trade_order_detail_inc(self.lines(day), self.headers(day))
+    def order_detail(self, day: dt.date, since: dt.date | None = None) -> DataFrame:
+        """Order lines loaded up to ``day``. With ``since`` only partitions from then on are read, which hold all
+        lines created from then on and their headers: no row is loaded before its own day."""
+        return facts.dwd_trade_order_detail_inc(self.lines(day, since), self.headers(day, since))
 
     def order_lines_by_day(self, start: dt.date | None, end: dt.date) -> DataFrame:
         # Rows are never loaded before their own date, so days from ``start`` need only the

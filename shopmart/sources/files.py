@@ -55,6 +55,16 @@ def read_orc(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.orc(path)
 
 
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """One JSON object per row and line. NULL fields are left out."""
+    df.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    reader = spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+    return reader.option("mode", "FAILFAST").json(path)
+
+
 def write_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Headerless tab-delimited text; NULL is written as ``\\N`` and an empty string as ``""``, so
     NULL, the empty string and the text 'null' stay distinct. White space is kept."""

@@ -48,6 +48,15 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """A table as a stream of its files, those that are added later included."""
+        path = self.path(name)
+        reader = self.spark.readStream.schema(self.read(name).schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        # A path that is a pattern may be a folder of files or, as here, also a single file.
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
     # Increments -----------------------------------------------------------------------------
 
     def increment(

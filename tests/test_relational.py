@@ -5,30 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopmart.operators import relational as R
 
 D = dt.date(2024, 2, 25)
 
 
-def test_project_conform_and_nested(spark):
-    df = spark.createDataFrame([("7", {"uid": "3"})], "a string, common struct<uid:string>")
-    target = T.StructType([T.StructField("id", T.LongType()), T.StructField("tag", T.StringType())])
-    out = R.project_conform(df, target, renames={"id": "a"}, constants={"tag": "x"})
-    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in target.fields]
-    assert tuple(out.first()) == (7, "x")
-    flat = R.project_nested(df, {"user_id": "common.uid"}, F.col("common.uid").isNotNull())
-    assert flat.columns == ["user_id"] and flat.first()[0] == "3"
-
-
-def test_filter_partitions(spark):
-    df = spark.createDataFrame([(D - dt.timedelta(days=i),) for i in range(10)], "ds date")
-    assert R.filter_partitions(df, D).count() == 1
-    assert R.filter_partitions(df, days=[D, D - dt.timedelta(days=9)]).count() == 2
-    assert R.filter_partitions(df, D, trailing=7).count() == 7
-
-
 def test_dictionary_decode_keeps_unknown_codes(spark):
     df = spark.createDataFrame([("3101",), ("3999",)], "t string")
     dic = spark.createDataFrame([("3101", "spend", "31"), ("3101", "other parent", "32")], "dic_code string, dic_name string, parent_code string")
@@ -66,16 +48,12 @@ def test_aggregations(spark):
     assert [tuple(s) for s in sets] == [(1, "y"), (2, "x")]
 
 
-def test_unions_limit_and_windows(spark):
-    a = spark.createDataFrame([(1, "x")], "k int, v string")
-    b = spark.createDataFrame([(1,)], "k int")
-    assert sorted((r["k"], r["v"] or "") for r in R.union_all(a, b, a).collect()) == [(1, ""), (1, "x"), (1, "x")]
-    assert R.union_distinct(a, a).count() == 1
+def test_limit_and_windows(spark):
     nums = spark.range(100).select(F.col("id"))
     assert [r["id"] for r in R.limit_rows(nums, 3, [F.col("id").desc()]).collect()] == [99, 98, 97]
     df = spark.createDataFrame([("s", 1, "a"), ("s", 2, "b"), ("s", 2, "c")], "k string, t int, p string")
     out = df.select(
-        "p", R.window_row_number(["k"], ["t", "p"]).alias("n"), R.window_rank(["k"], ["t"]).alias("r"),
+        "p", R.window_row_number(["k"], ["t", "p"]).alias("n"), 
         R.window_lead("p", 1, ["k"], ["t", "p"], "end").alias("nx"),
     ).orderBy("n").collect()
-    assert [(r["n"], r["r"], r["nx"]) for r in out] == [(1, 1, "b"), (2, 2, "c"), (3, 2, "end")]
+    assert [(r["n"], r["nx"]) for r in out] == [(1, "b"), (2, "c"), (3, "end")]
