@@ -10,8 +10,8 @@ slot is the signature; two documents agree in a slot with a probability of just
 Points are made in order of time, only until all slots are full.
 
 Search: bags that are equal go together at once. For the others, bands of the signature are keys. Under each
-key all are compared with the one that has the smallest id. Keys under which some differ from it are
-then compared throughout, in blocks of bounded size, so that no link is missed. All links are verified on the
+key all are compared with the one that has the smallest number. Those that differ from it are then compared with
+all others under the key, in blocks of bounded size, so that no link is missed. All links are verified on the
 bags themselves, and connected documents form a class.
 """
 
@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.llm.components import components
+from shopmart.llm.storage import stored
 from shopmart.llm.text_arrays import Words, mix, slices, windows
 
 RUN = 5
 BANDS, ROWS = 14, 4
 SLOTS = BANDS * ROWS
-#: Under one key so many documents are compared in one block.
-BLOCK = 200
+#: Bags under one key are compared in blocks of about this many bytes; eight bytes are a run of words.
+BLOCK_BYTES = 4 << 20
 
 
 def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,7 +101,7 @@ def signatures(texts: np.ndarray, runs: np.ndarray, repeats: np.ndarray, n: int)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, bag, bag_check`` (equal for equal bags) ``, bands`` of every document."""
+    """``doc_id, words, bag`` (equal for equal bags) ``, bands`` for documents (doc_id, words, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,13 +117,14 @@ def sketches(docs: DataFrame) -> DataFrame:
                 for row in range(ROWS):
                     keys = mix(keys * np.uint64(31) + rows[:, :, row])
                 lists = pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x.view(np.int64)) for x in sums), lists], names=["doc_id", "bag", "bag_check", "bands"])
+                bag = pa.array(mix(sums[0] + mix(sums[1])).view(np.int64))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("words"), bag, lists], names=["doc_id", "words", "bag", "bands"])
 
-    return docs.mapInArrow(run, "doc_id long, bag long, bag_check long, bands array<long>")
+    return docs.mapInArrow(run, "doc_id long, words long, bag long, bands array<long>")
 
 
-def stored_bags(docs: DataFrame) -> DataFrame:
-    """``id, members``: each document's bag as sorted 64-bit numbers."""
+def stored_bags(texts: DataFrame) -> DataFrame:
+    """``id, members`` for texts (id, text): each one's bag as sorted 64-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,10 +133,10 @@ def stored_bags(docs: DataFrame) -> DataFrame:
                 inside = members(runs, repeats)
                 inside = inside[np.lexsort((inside, texts))]
                 ends = np.searchsorted(texts, np.arange(part.num_rows + 1))
-                stored = pa.array([inside[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), stored], names=["id", "members"])
+                made = pa.array([inside[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), made], names=["id", "members"])
 
-    return docs.mapInArrow(run, "id long, members binary")
+    return texts.select("id", "text").mapInArrow(run, "id long, members binary")
 
 
 def similar_pairs(pairs: DataFrame, least: float) -> DataFrame:
@@ -153,85 +155,103 @@ def similar_pairs(pairs: DataFrame, least: float) -> DataFrame:
 
 
 def links_within(table: pa.Table, least: float) -> pa.Table:
-    """Links that connect all documents of one block that are similar, directly or through others. In a block
-    of two halves only pairs across them are compared."""
-    ids, half = table.column("id").to_numpy(), table.column("half").to_numpy()
+    """Links that connect the bags that are ``asked`` with all similar ones of a block, directly or through others.
+    Bags that aren't ``open`` are known to be connected with each other."""
+    ids, asked = table.column("id").to_numpy(), table.column("asked").to_numpy()
     bags_ = [np.frombuffer(x.as_buffer(), np.uint64) for chunk in table.column("members").chunks for x in chunk]
     sizes = np.array([len(x) for x in bags_])
     _, numbers = np.unique(np.concatenate(bags_), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    group = np.arange(len(ids))
+    group = np.unique(ids, return_inverse=True)[1]
+    group[~table.column("open").to_numpy()] = -1
     inside = np.zeros(numbers.max(initial=0) + 1, np.int64)
     links = []
-    for i in range(len(ids) - 1):
+    for i in np.flatnonzero(asked):
         own = numbers[starts[i] : starts[i] + sizes[i]]
-        rest = np.arange(i + 1, len(ids))
-        rest = rest[(group[rest] != group[i]) & ((half[rest] != half[i]) | (half[i] < 0)) & (np.minimum(sizes[rest], sizes[i]) >= least * np.maximum(sizes[rest], sizes[i]))]
-        if len(rest):
-            inside[own] = 1
-            shared = np.array([inside[numbers[starts[j] : starts[j] + sizes[j]]].sum() for j in rest])
-            inside[own] = 0
-            for j in rest[shared >= least * (sizes[rest] + sizes[i] - shared)]:
-                if group[i] != group[j]:
-                    links.append((ids[i], ids[j]))
-                    group[group == group[j]] = group[i]
+        rest = np.flatnonzero(~asked & (group != group[i]) & (np.minimum(sizes, sizes[i]) >= least * np.maximum(sizes, sizes[i])))
+        inside[own] = 1
+        for j in rest:
+            if group[j] == group[i]:
+                continue
+            shared = inside[numbers[starts[j] : starts[j] + sizes[j]]].sum()
+            if shared >= least * (sizes[j] + sizes[i] - shared):
+                links.append((ids[i], ids[j]))
+                group[group == group[i]] = group[j]
+        inside[own] = 0
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_links(docs: DataFrame, found: DataFrame, least: float) -> DataFrame:
-    """``a, b``: links that connect all different bags of ``found`` (id, bands) that are similar enough."""
+def near_links(texts: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """``a, b``: links that connect all different bags of ``found`` (id, doc_id, words, bands) that are similar enough.
+    ``texts`` has the texts by ``doc_id`` and ``words``."""
     keys = found.select("id", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").withColumnRenamed("key", "of")
-    under = keys.join(hubs, F.col("key") == F.col("of")).select("key", "id", "hub", "n").checkpoint()
-    wanted = under.select(F.col("id").alias("wanted")).distinct()
-    stored = stored_bags(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")).dropDuplicates(["id"]).checkpoint()
-    one = stored.select(F.col("id").alias("a"), F.col("members").alias("members_a"))
-    other = stored.select(F.col("id").alias("b"), F.col("members").alias("members_b"))
+    under = stored(keys.join(hubs, F.col("key") == F.col("of")).select("key", "id", "hub", "n"))
+    wanted = found.join(under.select(F.col("id").alias("wanted")).distinct(), F.col("id") == F.col("wanted"), "left_semi")
+    wanted = wanted.select("id", F.col("doc_id").alias("of"), F.col("words").alias("of_words"))
+    held = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("words") == F.col("of_words")))
+    # Repeated rows stand next to each other after the join.
+    held = stored(stored_bags(held.dropDuplicates(["doc_id", "words"])))
+    one = held.select(F.col("id").alias("a"), F.col("members").alias("members_a"))
+    other = held.select(F.col("id").alias("b"), F.col("members").alias("members_b"))
     pairs = under.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    judged = similar_pairs(pairs.join(one, "a").join(other, "b"), least).checkpoint()
-    # Under some keys a document differs from the hub; it may still be close to a third.
-    failed = judged.where(~F.col("linked")).select(F.col("a").alias("id"), F.col("b").alias("hub"))
-    open_ = under.where("n > 2").join(failed, ["id", "hub"], "left_semi").select(F.col("key").alias("open")).distinct()
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    cells = (
-        under.join(open_, F.col("key") == F.col("open"), "left_semi")
-        .select("key", "id", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("yours"))
-        .select("key", "id", F.least("mine", "yours").alias("i"), F.greatest("mine", "yours").alias("j"), F.when(F.col("mine") == F.col("yours"), -1).otherwise(F.col("mine")).alias("half"))
-    )
-    # A block compared with itself has one copy of each document, a pair of blocks has both their documents.
-    more = cells.join(stored, "id").groupBy("key", "i", "j").applyInArrow(lambda table: links_within(table, least), "a long, b long")
+    judged = stored(similar_pairs(pairs.join(one, "a").join(other, "b"), least))
+
+    # A bag that differs from the hub may still be close to a third one under the same key.
+    failed = judged.where(~F.col("linked")).select(F.col("a").alias("id"), F.col("b").alias("hub"), F.lit(True).alias("open"))
+    crowd = under.where("n > 2").join(failed, ["id", "hub"], "left").select("key", "id", F.coalesce("open", F.lit(False)).alias("open"))
+    crowd = stored(crowd.join(held.select("id", F.length("members").alias("bytes")), "id"))
+    blocks = crowd.groupBy(F.col("key").alias("of")).agg(
+        F.ceil(F.sum(F.when(F.col("open"), F.col("bytes"))) / BLOCK_BYTES + 1e-9).alias("open_blocks"), F.ceil(F.sum("bytes") / BLOCK_BYTES + 1e-9).alias("blocks")
+    ).where("open_blocks is not null")
+    crowd = crowd.join(blocks, F.col("key") == F.col("of"))
+
+    def dealt(rows: DataFrame, own: str, blocks: str, other: str, other_blocks: str, asked: bool) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1)).alias(other)
+        return rows.select("key", "id", "open", F.pmod(F.xxhash64("id"), F.col(blocks)).alias(own), copies, F.lit(asked).alias("asked"))
+
+    cells = dealt(crowd.where("open"), "i", "open_blocks", "j", "blocks", True).unionByName(dealt(crowd, "j", "blocks", "i", "open_blocks", False))
+    more = cells.join(held, "id").groupBy("key", "i", "j").applyInArrow(lambda table: links_within(table, least), "a long, b long")
     return judged.where("linked").select("a", "b").unionByName(more)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Documents by id and a hash of the text, so that different texts without an id, or with one id, stay apart."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("words"), "text")
+
+
+def _classes(docs: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Each row's bag, and each bag's class with its first document and size."""
+    texts = _named(docs)
+    rows = stored(sketches(texts))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "words")).alias("first")
+    found = stored(rows.groupBy("bag").agg(first, F.min("bands").alias("bands"), F.count("*").alias("copies")))
+    near = components(near_links(texts, found.select(F.col("bag").alias("id"), "first.doc_id", "first.words", "bands"), least))
+    classes = found.join(near, F.col("bag") == F.col("node"), "left").select("bag", "first", "copies", F.coalesce("least", "bag").alias("class"))
+    firsts = classes.groupBy(F.col("class").alias("of")).agg(F.min("first").alias("leading"), F.sum("copies").alias("class_size"))
+    return rows, classes.join(firsts, F.col("class") == F.col("of")).select(F.col("bag").alias("of_bag"), "class", "leading", "class_size")
+
+
 def near_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size``.
 
     Documents are in one class if their bags of five-word runs have a weighted Jaccard similarity of ``least``
-    or more, directly or through others; ``class_id`` is the smallest ``doc_id`` among them. White space makes
-    no difference. NULL and empty texts are equal to each other. A NULL ``doc_id`` is a class of its own with
-    its equals. Repeated rows are copies. An empty table gives an empty result.
+    or more, directly or through others; ``class_id`` is the smallest ``doc_id`` among them, NULL if none has one.
+    White space makes no difference. NULL and empty texts are equal to each other. Different texts without a
+    ``doc_id``, or with the same, count as different documents. Repeated rows are copies. An empty table gives
+    an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = sketches(docs).checkpoint()
-    bags_ = rows.groupBy("bag", "bag_check").agg(F.min(F.struct(F.col("doc_id").alias("id"), "bands")).alias("first"), F.count("*").alias("copies"))
-    found = bags_.select("first.*").where("id is not null")
-    near = components(near_links(docs, found, least))
-    classes = (
-        bags_.select("bag", "bag_check", "copies", F.col("first.id").alias("id"))
-        .join(near, F.col("id") == F.col("node"), "left")
-        .select("bag", "bag_check", "copies", F.coalesce("least", "id").alias("class_id"))
-    )
-    sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    classes = classes.join(sizes.withColumnRenamed("class_id", "of"), F.col("class_id").eqNullSafe(F.col("of")))
-    return rows.select("doc_id", "bag", "bag_check").join(classes, ["bag", "bag_check"]).select("doc_id", "class_id", "class_size")
+    rows, classes = _classes(docs, least)
+    joined = rows.join(classes, F.col("bag") == F.col("of_bag"))
+    return joined.select("doc_id", F.col("leading.doc_id").alias("class_id"), "class_size")
 
 
 def one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` with one document of each class: the one with the smallest id. Of rows that repeat
-    its id one stays."""
-    first = near_classes(docs, least).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    whole = F.struct(*docs.columns)
-    rows = docs.select(F.col("doc_id").cast("long").alias("of"), whole.alias("row"))
-    rows = rows.join(first, F.col("of").eqNullSafe(F.col("kept")), "left_semi")
-    return rows.withColumn("turn", F.row_number().over(Window.partitionBy("of").orderBy(F.xxhash64("row")))).where("turn = 1").select("row.*")
+    """The rows of ``docs`` with one document of each class: the one with the smallest id. Of repeated rows
+    one stays."""
+    _, classes = _classes(docs, least)
+    first = classes.select(F.col("leading.doc_id").alias("of"), F.col("leading.words").alias("of_words")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row")).select("row", F.col("row.doc_id").cast("long").alias("id"), F.xxhash64("row.text").alias("words"))
+    rows = rows.join(first, F.col("id").eqNullSafe(F.col("of")) & (F.col("words") == F.col("of_words")), "left_semi")
+    in_turn = Window.partitionBy("id", "words").orderBy(F.xxhash64("row"))
+    return rows.withColumn("turn", F.row_number().over(in_turn)).where("turn = 1").select("row.*")
