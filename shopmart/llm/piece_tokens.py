@@ -4,7 +4,7 @@ A text is cut where no piece can reach across: before white space and around lin
 the adjacent pairs of symbols wait in an agenda ordered by the score of the piece they would make, the
 leftmost first among equals; the best pair is merged and its new neighbours join the agenda, until no
 pair makes a piece. Parts are remembered, since words repeat. Every part that is new in an Arrow batch
-is also encoded by the sentencepiece library; where the two differ, the library's ids are taken.
+is also encoded by the sentencepiece library; a difference is an error.
 """
 
 from __future__ import annotations
@@ -78,7 +78,9 @@ class PieceEncoder:
         checked = self.library.encode(["\n" + part.replace(BLANK, " ") for part in new], num_threads=1)
         for part, ids in zip(new, checked, strict=True):
             own = self.merge(part)
-            self.known[part] = np.array(own if own == ids[2:] else ids[2:], np.int32).tobytes()
+            if own != ids[2:]:
+                raise ValueError(f"{part!r} is merged to {own}, the library has {ids[2:]}")
+            self.known[part] = np.array(own, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id and no start id."""

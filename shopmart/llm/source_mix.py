@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Hash keys of a source are cut into so many equal ranges.
 RANGES = 1 << 14
@@ -81,28 +83,36 @@ def _cuts(keyed: DataFrame, weights: Sequence[float], most_passes: float) -> Dat
         .where((F.col("end") >= F.col("rest")) & (F.col("end") - F.col("size") < F.col("rest")))
         .select("of", F.col("range").alias("in_range"), (F.col("rest") - F.col("end") + F.col("size")).alias("rest"))
     )
-    by_key = Window.partitionBy("source", "range").orderBy("key")
-    cut = (
+    # Rows that repeat id and text share a key, and with it what the budget has left for them.
+    keys = (
         ranged.join(last_range, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in_range")))
-        .withColumn("end", F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(F.col("source").alias("cut_of"), "rest", "key")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("cut_rows"))
+    )
+    cut = (
+        keys.withColumn("end", F.sum("size").over(Window.partitionBy("cut_of").orderBy("key")))
         .where((F.col("end") >= F.col("rest")) & (F.col("end") - F.col("size") < F.col("rest")))
-        .groupBy(F.col("source").alias("cut_of"))
-        .agg(F.min(F.struct("key", (F.col("rest") - F.col("end") + F.col("size")).alias("part"))).alias("cut"))
+        .select("cut_of", F.col("key").alias("cut_key"), (F.col("rest") - F.col("end") + F.col("size")).alias("cut_part"), "cut_rows")
     )
     return plan.join(cut, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
-        "of", "source_size", "target", "passes", F.col("cut.key").alias("cut_key"), F.col("cut.part").alias("cut_part")
+        "of", "source_size", "target", "passes", "cut_key", "cut_part", "cut_rows"
     )
 
 
 def _taken(docs: DataFrame, weights: Sequence[float], most_passes: float, seed: int) -> DataFrame:
     keyed = _keyed(docs, seed)
-    cuts = _cuts(keyed.select("source", "key", "size"), weights, most_passes)
-    part = (
-        F.when(F.col("key") < F.col("cut_key"), F.col("size"))
-        .when(F.col("key") == F.col("cut_key"), F.col("cut_part"))
-        .otherwise(0)
-    )
-    return keyed.join(cuts, F.col("source").eqNullSafe(F.col("of"))).withColumn("part", part)
+    # One row for each source. As a file its size is known, so Spark broadcasts it if it is small, and texts stay put.
+    cuts = stored(_cuts(keyed.select("source", "key", "size"), weights, most_passes))
+    rows = keyed.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+    turn = F.lit(1)
+    if not cuts.where("cut_rows > 1").isEmpty():
+        shared = F.coalesce((F.col("key") == F.col("cut_key")) & (F.col("cut_rows") > 1), F.lit(False))
+        in_turn = F.row_number().over(Window.partitionBy("source", "key").orderBy(F.xxhash64("row")))
+        rows = rows.where(~shared).withColumn("turn", F.lit(1)).unionByName(rows.where(shared).withColumn("turn", in_turn))
+        turn = F.col("turn")
+    upto = [F.floor(F.col("cut_part") * n / F.col("cut_rows")) for n in (turn, turn - 1)]
+    part = F.when(F.col("key") < F.col("cut_key"), F.col("size")).when(F.col("key") == F.col("cut_key"), upto[0] - upto[1]).otherwise(0)
+    return rows.withColumn("part", part)
 
 
 def words_taken(
@@ -113,7 +123,7 @@ def words_taken(
     ``taken`` is the number of the document's words that the mix takes, repeats counted. The last
     document of a budget is taken in part, so a source's words add up to its rounded target. A NULL
     text has no words and a NULL source is a source of its own. Rows that repeat id and text share
-    their place in the order; if a budget ends there, each gets the same part. An empty table gives
+    their place in the order; if a budget ends there, they share what it has left. An empty table gives
     an empty result. Other columns aren't read.
     """
     return _taken(docs.select("doc_id", "text", "source"), weights, most_passes, seed).select(
@@ -131,7 +141,8 @@ def mixed_documents(
     """The mix itself: the rows of ``docs``, each as often as the mix takes it, with all columns.
 
     Documents stay whole: the one at which a budget ends is taken if at least half of it fits.
-    Documents without words are left out, since a mix by words has no use for them.
+    Documents without words are left out, since a mix by words has no use for them. Repeated rows are documents of
+    their own, of which the mix may take some. An empty table gives an empty result.
     """
     copies = F.col("passes") + (2 * F.col("part") >= F.col("size")).cast("int")
     return (
