@@ -298,7 +298,7 @@ def ads_coupon_stats(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
 def ads_order_to_pay_interval_avg(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
     """Mean seconds from order to payment for orders paid on D."""
     d = _day(day)
-    return _report(rep.ads_order_to_pay_interval_avg(Shop(spark, raw_dir).trade_flow(d), [d]))
+    return _report(rep.ads_order_to_pay_interval_avg(Shop(spark, raw_dir).paid_orders(d), [d]))
 
 
 def ads_traffic_stats_by_channel(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:

@@ -57,3 +57,13 @@ def money_sum(col: Column | str) -> Column:
     """Sum of a money column as ``decimal(38,2)``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.sum(c).cast(MONEY_SUM)
+
+
+def id_ranges(df: DataFrame, column: str, most: int = 32) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold all values of a whole-number column, to push down to a scan."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return []
+    width = (high - low) // most + 1
+    part = F.floor((F.col(column) - low) / width)
+    return sorted((row[1], row[2]) for row in df.groupBy(part).agg(F.min(column), F.max(column)).collect())

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.constants import days_between
 from shopmart.functions.dates import date_lit
+from shopmart.operators.basic import id_ranges
 from shopmart.plans import dimensions as dims
 from shopmart.plans import facts
 from shopmart.plans import summaries as sums
@@ -27,6 +28,7 @@ class Shop:
     def __init__(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
+        self._paid_ranges: dict[dt.date, list[tuple[int, int]]] = {}
 
     # Dimensions ------------------------------------------------------------------------------
 
@@ -79,9 +81,32 @@ class Shop:
         return facts.dwd_trade_pay_detail_suc_inc(self.lines(day), self.headers(day), self.payments(day))
 
     def paid_lines_by_day(self, start: dt.date, end: dt.date) -> DataFrame:
-        return facts.paid_lines_as_of_own_day(
-            self.lines(end), self.headers(end), self.raw.read("payment_info"), start, end
-        )
+        lines, headers, payments = self.lines(end), self.headers(end), self.raw.read("payment_info")
+        if start == end:
+            lines, payments = (rows.where(self._paid_on(end, "order_id")) for rows in (lines, payments))
+            headers = self.raw.read("order_info").where((F.col("ds") <= date_lit(end)) & self._paid_on(end, "id")).dropDuplicates(["id"])
+        return facts.paid_lines_as_of_own_day(lines, headers, payments, start, end)
+
+    def paid_orders(self, day: dt.date) -> DataFrame:
+        """Orders paid on ``day`` with the times of order and payment."""
+        headers = self.raw.read("order_info").where((F.col("ds") <= date_lit(day)) & self._paid_on(day, "id"))
+        payments = self.raw.read("payment_info").where(self._paid_on(day, "order_id"))
+        return facts.paid_orders_as_of_own_day(headers.dropDuplicates(["id"]), payments, day, day)
+
+    def _paid_on(self, day: dt.date, column: str) -> Column:
+        """Whether an order id lies in one of the ranges that hold the orders paid on ``day``.
+
+        Order ids grow with time, so the ranges are narrow, and Parquet skips the files and row groups outside
+        them: a day's payments don't read the whole history of orders. They are found once, from the payments
+        loaded on that day, which are all that were made on it as known at its end.
+        """
+        if day not in self._paid_ranges:
+            paid = self.raw.increment("payment_info", days=[day], distinct=False).where(F.to_date("callback_time") == date_lit(day))
+            self._paid_ranges[day] = id_ranges(paid, "order_id")
+        within = F.lit(False)
+        for first, last in self._paid_ranges[day]:
+            within = within | F.col(column).between(first, last)
+        return within
 
     def paid_lines_daily(self, day: dt.date) -> DataFrame:
         recent = [day - _ONE, day]

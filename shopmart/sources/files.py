@@ -9,8 +9,9 @@ overwrite replaces only the partitions present in the data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,11 +66,30 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return reader.option("mode", "FAILFAST").json(path)
 
 
+def _escaped(text: Column) -> Column:
+    slashes = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(slashes, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _unescaped(text: Column) -> Column:
+    # A doubled slash is put aside first, as a character that no text has, lest "\\\\n" turn into a line break.
+    aside = F.lit("\uffff")
+    plain = F.replace(text, F.lit("\\\\"), aside)
+    return F.replace(F.replace(F.replace(plain, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")), aside, F.lit("\\"))
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with each text column changed."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: change(F.col(name)) for name in names})
+
+
 def write_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Headerless tab-delimited text; NULL is written as ``\\N`` and an empty string as ``""``, so
-    NULL, the empty string and the text 'null' stay distinct. White space is kept."""
+    NULL, the empty string and the text 'null' stay distinct. White space is kept. Line breaks within a text are
+    written as ``\\n`` and ``\\r``, so that every row is one line and readers can split a file anywhere."""
     writer = (
-        df.write.mode(mode)
+        _texts(df, _escaped).write.mode(mode)
         .option("sep", "\t")
         .option("header", "false")
         .option("nullValue", TSV_NULL)
@@ -84,8 +104,8 @@ def write_tsv(df: DataFrame, path: str, partition_by: list[str] | None = None, m
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads headerless tab-delimited text with an explicit schema (no inference)."""
-    return (
+    """Reads text as :func:`write_tsv` writes it, with an explicit schema (no inference)."""
+    rows = (
         spark.read.schema(schema)
         .option("sep", "\t")
         .option("header", "false")
@@ -93,10 +113,10 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _texts(rows, _unescaped)
 
 
 def bulk_load_tsv(spark: SparkSession, text_path: str, schema: T.StructType, table_path: str) -> DataFrame:

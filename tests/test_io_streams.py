@@ -30,13 +30,27 @@ def test_parquet_orc_tsv_round_trips(spark, sf0001):
 
 def test_tsv_keeps_null_empty_and_text_null(spark, tmp_path):
     # Made-up rows for the test.
-    df = spark.createDataFrame([(1, None), (2, ""), (3, "null"), (4, " 张三 "), (5, "a\tb")], "id int, name string")
+    texts = [None, "", "null", " 张三 ", "a\tb", "\\N", "\\", "\\n", "\\\\n", "two\r\nlines\n", '"', '"quoted"\n', "\\\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, name string")
     path = str(tmp_path / "t")
     files.write_tsv(df, path)
     back = files.read_tsv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_one_tsv_file_is_read_by_several_tasks(spark, tmp_path):
+    df = spark.range(50_000).select("id", F.lit("line\n" * 5).alias("text"))
+    files.write_tsv(df.coalesce(1), str(tmp_path / "t"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        back = files.read_tsv(spark, str(tmp_path / "t"), df.schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 3
+        assert back.exceptAll(df).isEmpty() and back.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_external_table_scans_all_rows(spark, sf0001):
     same(jobs.io_external_table(spark, sf0001), RawTables(spark, sf0001).read("order_detail"))
 
