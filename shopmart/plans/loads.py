@@ -8,9 +8,10 @@
 * The replays rebuild a stateful table by a first load and one merge per day, resuming after the
   last completed day when restarted.
 
-Tables live under one root folder as ``<root>/<table>/ds=<day>/``. Merges that replace their own
-input read a saved copy of that input, so a rerun of a day gives the same table; results are
-staged before they replace anything.
+Tables live under one root folder as ``<root>/<table>/ds=<day>/``. Tables whose open partition each day replaces
+also keep what was open at the end of each load day, and a load starts from that of the day before. So any day
+can be loaded again, and after a correction the days from it on, one by one, give the tables of a fresh
+backfill. Results are staged before they replace anything.
 """
 
 from __future__ import annotations
@@ -54,6 +55,17 @@ WRITE_PARALLELISM = 8
 # Reports of the cart snapshot: they exist for its day only.
 CART_REPORTS = ("ads_sku_cart_num_top3_by_cate",)
 
+# Tables that keep what was open at the end of each load day.
+STATEFUL = ("dim_user_zip", "dwd_trade_trade_flow_acc", "user_logins")
+
+# Daily summaries that the 7- and 30-day totals and reports are added up from.
+TRAILING = (
+    "dws_trade_user_sku_order_1d",
+    "dws_trade_user_order_1d",
+    "dws_trade_province_order_1d",
+    "dws_traffic_session_page_view_1d",
+)
+
 # Names of the stored tables whose rows are reports, in the order a daily load writes them.
 REPORTS = (
     "ads_traffic_stats_by_channel",
@@ -160,13 +172,22 @@ class Warehouse:
         """The ``ds`` partitions of a table, from the folder listing (no Spark job)."""
         return [dt.date.fromisoformat(v) for v in list_partition_values(self.spark, self.path(table), "ds")]
 
-    def saved_input(self, table: str, day: dt.date, current: DataFrame) -> DataFrame:
-        """The state a merge of ``day`` started from: saved on the first run of the day and reused
-        by reruns, since the first run replaces the partitions it read."""
-        path = f"{self.root}/_inputs/{table}/ds={day.isoformat()}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):  # else a first run may have been cut short
-            current.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    # What a stateful table had open at the end of each load day, as a table of its own.
+
+    @staticmethod
+    def state_table(table: str) -> str:
+        return f"_state/{table}"
+
+    def state(self, table: str, day: dt.date) -> DataFrame:
+        """The rows open at the end of ``day``."""
+        return self.read_days(self.state_table(table), [day]).drop("ds")
+
+    def keep_state(self, table: str, rows: DataFrame, day: dt.date) -> None:
+        overwrite_partition(rows.drop("ds"), self.path(self.state_table(table)), day)
+
+    def is_latest(self, table: str, day: dt.date) -> bool:
+        """Whether no later day has been loaded; only then does a load replace the open partition."""
+        return not any(d > day for d in self.partitions(self.state_table(table)))
 
     def manifest(self) -> DataFrame:
         """One row per (table, ds) written by this run, with the rows now stored in it: one grouped
@@ -204,29 +225,29 @@ def daily_load(
 ) -> DataFrame:
     """Loads business day ``day`` through every layer; returns the manifest of partitions written.
 
-    Needs the state a previous run wrote for D-1 (open user versions and orders, lifetime totals,
-    the last 29 days of daily summaries). Rerunning a day gives the same tables. Within a layer
-    the tables are written concurrently. ``cart_day`` is the day at whose end the cart table was copied;
+    Needs the state a previous run wrote for D-1 (open user versions and orders, lifetime totals) and the last 29
+    days of daily summaries, as far back as the warehouse goes; a missing one is an error. Rerunning a day gives
+    the same tables. Within a layer the tables are written concurrently. ``cart_day`` is the day at whose end the cart table was copied;
     only the load of that day writes the open carts and their report.
     """
     D = as_date(day)
     D1 = D - _ONE
     shop = Shop(spark, raw_dir)
     wh = Warehouse(spark, root)
-    wh.require(["dws_trade_user_order_td", "dws_user_user_login_td"], D1)
-    wh.require(["dim_user_zip"], OPEN_DATE)
+    wh.require(["dws_trade_user_order_td", "dws_user_user_login_td", *map(wh.state_table, STATEFUL)], D1)
+    first_loaded = wh.partitions("dws_trade_user_order_td")[0]
+    for day in days_between(max(D - 29 * _ONE, first_loaded), D1):
+        wh.require(TRAILING, day)
     raw = shop.raw
     sku = dims.dim_sku_full(shop.sku_info(), D)
     recent = [D1, D]
 
     def user_history() -> None:
-        open_users = wh.saved_input("dim_user_zip", D, wh.read_days("dim_user_zip", [OPEN_DATE]).drop("ds"))
-        merged = dims.dim_user_zip_merge(
-            open_users.withColumn("ds", date_lit(OPEN_DATE)), raw.increment("user_info", days=[D], distinct=False), D
-        )
-        users = wh.stage(merged, "dim_user_zip")
-        wh.put("dim_user_zip", users.where(F.col("ds") == date_lit(OPEN_DATE)), OPEN_DATE, "dim_user_zip_merge")
-        wh.put("dim_user_zip", users.where(F.col("ds") == date_lit(D1)), D1, "dim_user_zip_merge")
+        _merge_users(wh, shop, D, "dim_user_zip_merge")
+
+    def login_state() -> None:
+        new = sums.login_days(raw.increment("user_info", days=[D], distinct=False), shop.logins(days=[D]), wh.state("user_logins", D1))
+        wh.keep_state("user_logins", new, D)
 
     # Dimensions and facts. Rows land at most a day after their event, so a day's load rewrites
     # the event days D-1 and D from the rows loaded on those two days.
@@ -236,6 +257,7 @@ def daily_load(
         lambda: wh.put("dim_province_full", shop.province_dim(D), D),
         lambda: wh.put("dim_activity_full", shop.activity_dim(D), D),
         user_history,
+        login_state,
         lambda: wh.put_days(
             "dwd_trade_order_detail_inc",
             facts.dwd_trade_order_detail_inc(
@@ -324,15 +346,9 @@ def daily_load(
         ),
     )
 
-    # Reports: each replaces its day in the history. The user reports are defined on the
-    # first-load login totals (registration counts as the first login), rebuilt here for D-1 and
-    # D from the stored login fact.
-    login_states = wh.stage(
-        sums.dws_user_user_login_td_daily(
-            raw.increment("user_info", upto=D, distinct=False), wh.read("dwd_user_login_inc"), D1, D
-        ),
-        "login_states",
-    )
+    # Reports: each replaces its day in the history. The user reports are defined on the first-load login totals
+    # (registration counts as the first login), which follow from what is known of each user's login days.
+    login_states = sums.first_load_login_totals(wh.read_days(wh.state_table("user_logins"), [D1, D]))
     inputs = {
         "user_sku_1d": wh.read_days("dws_trade_user_sku_order_1d", [D]),
         "user_sku_nd": wh.read_days("dws_trade_user_sku_order_nd", [D]),
@@ -358,22 +374,41 @@ def daily_load(
     return wh.manifest()
 
 
-def _merge_trade_flow(wh: Warehouse, shop, D: dt.date) -> None:
+def _merge_users(wh: Warehouse, shop: Shop, D: dt.date, label: str | None = None) -> None:
+    """Daily merge of the user history: versions closed by D go to the partition of D-1."""
+    table = "dim_user_zip"
+    open_users = wh.state(table, D - _ONE).withColumn("ds", date_lit(OPEN_DATE))
+    users = wh.stage(shop.user_zip_merge(open_users, D), table)
+    now_open = users.where(F.col("ds") == date_lit(OPEN_DATE))
+    wh.put(table, users.where(F.col("ds") == date_lit(D - _ONE)), D - _ONE, label)
+    if wh.is_latest(table, D):
+        wh.put(table, now_open, OPEN_DATE, label)
+    wh.keep_state(table, now_open, D)
+
+
+def _merge_trade_flow(wh: Warehouse, shop: Shop, D: dt.date) -> None:
     """Daily merge of the accumulating order snapshot: new orders and filled milestones; finished
     orders leave the open partition for their finish-date partitions."""
-    table = "dwd_trade_trade_flow_acc"
-    open_rows = wh.saved_input(table, D, wh.read_days(table, [OPEN_DATE]))
-    merged = wh.stage(shop.trade_flow_merge(open_rows, D), table)
-    finished_days = [
-        r["ds"] for r in merged.where(F.col("ds") != date_lit(OPEN_DATE)).select("ds").distinct().collect()
-    ]
-    if finished_days:
+    table, finishes = "dwd_trade_trade_flow_acc", "finished_orders"
+    merged = wh.stage(shop.trade_flow_merge(wh.state(table, D - _ONE).withColumn("ds", date_lit(OPEN_DATE)), D), table)
+    now_open = merged.where(F.col("ds") == date_lit(OPEN_DATE))
+    finished = merged.where(F.col("ds") != date_lit(OPEN_DATE))
+    # What an earlier run of this day moved out is taken back first.
+    before = finished.select("order_id", F.col("ds").alias("finish_date"))
+    if D in wh.partitions(wh.state_table(finishes)):
+        before = before.unionByName(wh.state(finishes, D))
+    before = wh.stage(before.distinct(), finishes)
+    days = [row["finish_date"] for row in before.select("finish_date").distinct().collect()]  # a few days
+    if days:
         # Finish-date partitions may already hold other orders: keep them, replace these orders.
-        old = wh.read_days(table, finished_days).join(merged.select("order_id"), "order_id", "left_anti")
-        combined = wh.stage(old.unionByName(merged.where(F.col("ds") != date_lit(OPEN_DATE))), table)
-        for day in finished_days:
+        old = wh.read_days(table, days).join(before.select("order_id").distinct(), "order_id", "left_anti")
+        combined = wh.stage(old.unionByName(finished), table)
+        for day in days:
             wh.put(table, combined.where(F.col("ds") == date_lit(day)), day, f"{table}_merge")
-    wh.put(table, merged.where(F.col("ds") == date_lit(OPEN_DATE)), OPEN_DATE, f"{table}_merge")
+    wh.keep_state(finishes, finished.select("order_id", F.col("ds").alias("finish_date")), D)
+    if wh.is_latest(table, D):
+        wh.put(table, now_open, OPEN_DATE, f"{table}_merge")
+    wh.keep_state(table, now_open, D)
 
 
 def _reports(
@@ -467,6 +502,11 @@ def history_backfill(
         tasks.append(lambda: wh.put("dwd_trade_cart_full", shop.cart_full(cart_day), cart_day))
     _parallel(*tasks)
 
+    # What the load of the next day starts from.
+    for table in ("dim_user_zip", "dwd_trade_trade_flow_acc"):
+        wh.keep_state(table, wh.read_days(table, [OPEN_DATE]), D)
+    wh.keep_state("user_logins", sums.login_days(shop.user_rows(upto=D), wh.read("dwd_user_login_inc")), D)
+
     # Summaries of the stored facts and daily summaries.
     views = wh.read("dwd_traffic_page_view_inc")
     login_states: list[DataFrame] = []
@@ -552,13 +592,11 @@ def user_history_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.
     done = _read_progress(spark, root, table)
     if done is None:
         wh.put(table, shop.user_zip_init(first_day), OPEN_DATE)
+        wh.keep_state(table, wh.read_days(table, [OPEN_DATE]), first_day)
         done = first_day
         _write_progress(spark, root, table, done)
     for d in days_between(done + _ONE, D):
-        open_users = wh.saved_input(table, d, wh.read_days(table, [OPEN_DATE]))
-        merged = wh.stage(shop.user_zip_merge(open_users, d), table)
-        wh.put(table, merged.where(F.col("ds") == date_lit(d - _ONE)), d - _ONE)
-        wh.put(table, merged.where(F.col("ds") == date_lit(OPEN_DATE)), OPEN_DATE)
+        _merge_users(wh, shop, d)
         _write_progress(spark, root, table, d)
     return wh.read(table)
 
@@ -572,6 +610,7 @@ def trade_flow_replay(spark, raw_dir: str, root: str, day=None, first_day: dt.da
     done = _read_progress(spark, root, table)
     if done is None:
         overwrite_dynamic(shop.trade_flow(first_day), wh.path(table))
+        wh.keep_state(table, wh.read_days(table, [OPEN_DATE]), first_day)
         done = first_day
         _write_progress(spark, root, table, done)
     for d in days_between(done + _ONE, D):

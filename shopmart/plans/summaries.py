@@ -359,7 +359,36 @@ def dws_user_user_login_td_daily(user_rows: DataFrame, logins: DataFrame, start:
     )
 
 
+def login_days(user_rows: DataFrame, logins: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Per user id: registration date, last login day and number of logins, from new rows and an earlier ``state``.
+
+    Ids that log in before they are registered are kept with a NULL date, so that their logins count once they are.
+    """
+    users = user_rows.select(F.col("id").alias("user_id"), F.to_date("create_time").alias("register_date"))
+    days = _login_user_ids(logins).select("user_id", F.col("ds").alias("login_date"), F.lit(1).cast("bigint").alias("logins"))
+    rows = users.unionByName(days, allowMissingColumns=True)
+    if state is not None:
+        rows = rows.unionByName(state.select("user_id", "register_date", "login_date", "logins"))
+    return rows.groupBy("user_id").agg(
+        F.min("register_date").alias("register_date"), F.max("login_date").alias("login_date"), F.sum("logins").alias("logins")
+    )
+
+
+def first_load_login_totals(state: DataFrame) -> DataFrame:
+    """The first-load login totals (see :func:`dws_user_user_login_td_init`) of each day in ``state``, which holds
+    the rows of :func:`login_days` by ``ds``."""
+    return state.where(F.col("register_date").isNotNull()).select(
+        "user_id",
+        F.coalesce("login_date", "register_date").alias("login_date_last"),
+        F.col("register_date").alias("login_date_first"),
+        F.coalesce("logins", F.lit(1)).cast("bigint").alias("login_count_td"),
+        "ds",
+    )
+
+
 __all__ = [
+    "first_load_login_totals",
+    "login_days",
     "dws_interaction_sku_favor_add_1d",
     "dws_tool_user_coupon_coupon_used_1d",
     "dws_trade_province_order_1d",

@@ -13,9 +13,11 @@ from shopmart.plans.shop import Shop
 from shopmart.plans import dimensions as dims
 from shopmart.plans import loads
 from shopmart.plans import summaries as sums
+from shopmart.sources.raw import ALL_TABLES, RawTables
 from tests.compare import assert_same_rows, spark_rows
 
 END = dt.date(2024, 1, 9)
+LOOKUP_TABLES = ("base_province", "base_dic", "activity_info", "activity_rule")
 
 
 def rows(df, cols=None):
@@ -118,6 +120,39 @@ def test_backfill_then_daily_equals_backfill(spark, sf001, tmp_path):
             raise AssertionError(f"{table}: {e}") from None
 
 
+def test_corrected_days_equal_a_fresh_backfill(spark, sf0001, tmp_path):
+    """Rows of D-1 that were missing at first arrive after D was loaded; then both days are loaded again."""
+    before, after = str(tmp_path / "before"), str(tmp_path / "after")
+    wrong, right = str(tmp_path / "wrong"), str(tmp_path / "right")
+    raw = RawTables(spark, sf0001)
+    start = END - dt.timedelta(days=2)
+    for name in ALL_TABLES + LOOKUP_TABLES:
+        table = raw.read(name)
+        table.write.parquet(f"{after}/{name}.parquet")
+        if name in ("user_info", "order_info", "order_detail", "payment_info", "order_status_log"):
+            missing = (F.col("ds") == F.lit(END - dt.timedelta(days=1))) & (F.xxhash64("id") % 2 == 0)
+            table = table.where(~missing)
+        table.write.parquet(f"{before}/{name}.parquet")
+    loads.history_backfill(spark, before, wrong, start).collect()
+    for raw_dir in (before, after):
+        for day in (END - dt.timedelta(days=1), END):
+            loads.daily_load(spark, raw_dir, wrong, day).collect()
+    loads.history_backfill(spark, after, right, END).collect()
+    corrected, fresh = loads.Warehouse(spark, wrong), loads.Warehouse(spark, right)
+    for table in ("dim_user_zip", "dwd_trade_trade_flow_acc", "dwd_trade_order_detail_inc", "dws_trade_user_order_td", "ads_user_change", "ads_user_stats"):
+        columns = sorted(fresh.read(table).columns)
+        assert_same_rows(rows(corrected.read(table), columns), rows(fresh.read(table), columns))
+
+
+def test_a_missing_day_of_summaries_is_an_error(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    loads.history_backfill(spark, sf0001, root, END).collect()
+    lost = tmp_path / "dws_trade_province_order_1d" / f"ds={END - dt.timedelta(days=3)}"
+    lost.rename(tmp_path / "lost")
+    with pytest.raises(ValueError, match="dws_trade_province_order_1d"):
+        loads.daily_load(spark, sf0001, root, END + dt.timedelta(days=1))
+
+
 def test_a_skipped_day_is_an_error(spark, sf0001, tmp_path):
     with pytest.raises(ValueError, match="load that day first"):
         loads.daily_load(spark, sf0001, str(tmp_path), END)
