@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.llm.storage import stored
 from shopmart.llm.text_arrays import Words, hash_spans, mix, slices
 
 FEATURE_BITS = 17
@@ -136,13 +137,14 @@ def fit(texts: list[str], languages: list[str], rounds: int = 40, decay: float =
     return chain
 
 
-def examples(docs: DataFrame, most: int) -> DataFrame:
-    """``text, lang`` of at most about ``most`` documents, as many of each language where there are enough.
-    They are chosen by a hash of their ids."""
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+def examples(docs: DataFrame, most: int, longest: int = 100_000) -> DataFrame:
+    """``text, lang`` of at most about ``most`` documents of up to ``longest`` characters, as many of each language where
+    there are enough. They are chosen by a hash of their ids."""
+    known = docs.where(F.col("lang").isNotNull() & (F.length("text") <= longest))
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     share = most / F.count("*").over(Window.partitionBy(F.lit(1))) / F.col("n")
-    counts = counts.select(F.col("lang").alias("of"), share.alias("share"))
+    # One row for each language. As a file its size is known, so Spark broadcasts it if it is small, and texts stay put.
+    counts = stored(counts.select(F.col("lang").alias("of"), share.alias("share")))
     chance = (F.xxhash64("doc_id", "text") % 1_000_000 + 1_000_000) % 1_000_000 / 1_000_000
     return known.join(counts, F.col("lang") == F.col("of")).where(chance < F.col("share")).select("text", "lang")
 

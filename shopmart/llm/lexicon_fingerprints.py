@@ -5,7 +5,8 @@ lexicon holds the terms in a band between, by inverse document frequency. A docu
 the lexicon are sorted, and each of several random subsets of the lexicon gives one hash of those that
 it keeps. The subsets keep different shares, so that for short and long documents alike some keep just
 a few terms. Such hashes outlast an edit elsewhere in the text, and two fingerprints are as alike as the
-share of hashes that they have in common.
+share of hashes that they have in common. In front stands a hash of all terms in the lexicon, which any change of them
+changes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SUBSETS_EACH = 8
 #: A subset that keeps more terms of a text than this has no hash for it: any edit would change it.
 MOST_KEPT = 2
 N_HASHES = len(SHARES) * SUBSETS_EACH
+#: Digits of the hash of all terms, which stands in front.
+WHOLE = 16
 
 
 def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +73,7 @@ def lexicon(docs: DataFrame, least: float = 2e-4, most: float = 0.05) -> np.ndar
 
 
 def fingerprints(column: pa.Array, terms: np.ndarray) -> list[str]:
-    """For each text four hexadecimal digits per subset, or dots where it keeps none or too many terms.
+    """For each text the hash of all its terms in the lexicon, then four hexadecimal digits per subset, or dots where it keeps none or too many terms.
     A text without a term of the lexicon is taken by all its words. Only texts without a word have nothing
     but dots: should no subset suit a text, all its terms give the first hash."""
     texts, numbers, own = distinct_terms(column)
@@ -99,7 +102,10 @@ def fingerprints(column: pa.Array, terms: np.ndarray) -> list[str]:
         without[texts[pairs]] = False
     if without.any():
         put(0, mix(own), np.flatnonzero(without[texts]))
-    return ["".join(row) for row in out.tolist()]
+    total = np.zeros(len(column), np.uint64)
+    np.add.at(total, texts, mix(mix(own)[numbers]))
+    filled = np.bincount(texts, minlength=len(column)) > 0
+    return [(f"{x:016x}" if some else "." * WHOLE) + "".join(row) for x, some, row in zip(total.tolist(), filled.tolist(), out.tolist(), strict=True)]
 
 
 def with_fingerprints(rows: DataFrame, terms: np.ndarray, columns: Mapping[str, str]) -> DataFrame:
@@ -122,8 +128,8 @@ def with_fingerprints(rows: DataFrame, terms: np.ndarray, columns: Mapping[str,
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of hashes that two fingerprints have in common, of those that either has: 0 to 1."""
-    places = F.sequence(F.lit(1), F.lit(4 * N_HASHES), F.lit(4))
+    """Share of the subsets' hashes that two fingerprints have in common, of those that either has: 0 to 1."""
+    places = F.sequence(F.lit(WHOLE + 1), F.lit(WHOLE + 4 * N_HASHES), F.lit(4))
     # In bytes a place is found at once, in characters only by counting from the start.
     a, b, none = one.cast("binary"), other.cast("binary"), F.lit(b"....")
     pairs = F.transform(places, lambda i: F.struct(F.substr(a, i, F.lit(4)).alias("a"), F.substr(b, i, F.lit(4)).alias("b")))
@@ -136,12 +142,12 @@ def with_next_text(docs: DataFrame, each: int = 2_000) -> DataFrame:
     """``doc_id, text, next_text``: each document with the text of the next by ascending ``doc_id``; the first
     follows the last. Equal ids follow each other by text.
 
-    Ids are cut into ranges of about ``each`` documents (at most 10,000 ranges), and every range also gets
+    Ids are cut into ranges of about ``each`` documents, and every range also gets
     the first document of the range behind it, so no task sees more than its own range.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = min(10_000, rows.count() // each + 1)
-    edges = rows.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], F.lit(100_000))).first()[0]
+    ranges = rows.count() // each + 1
+    edges = rows.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], F.lit(max(100_000, 10 * ranges)))).first()[0]
     splits = [-float("inf"), *sorted({float(x) for x in edges or [0]}), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="place", outputCol="range", handleInvalid="keep")
     rows = cut.transform(rows.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)))).drop("place")

@@ -12,6 +12,10 @@ So each line looks up its pieces in an index of segments, which also holds the l
 3. The edit distance of each remaining pair is checked by bit-parallel operations within a band of
    diagonals, for all pairs of a batch side by side.
 
+Lines of one pattern, which differ in a number for example, crowd under the keys of the segments that they share.
+They aren't joined with each other: blocks of them are compared within a task, which reports only as many links as
+connect them.
+
 Lines are linked directly or through others. Of each class, and of each line that repeats, the first in
 order of document and line stays.
 """
@@ -32,6 +36,8 @@ from shopmart.llm.text_arrays import SPACES, hash_spans, mix, slices, text_bytes
 #: Characters of the shortest lines that can be near another: four for each of three segments. In shorter ones
 #: two edits make another word.
 SHORTEST = 12
+#: More lines than this under one key aren't joined but compared in blocks of this size.
+CROWD = 256
 #: Bits of each bitmap: 16 MB.
 CELLS = 1 << 27
 _POWER = 0x9E3779B97F4A7C15
@@ -125,8 +131,8 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ((bitmap[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def candidate_pairs(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
-    """``a, b``: hashes of different lines that share a segment and nearly all parities."""
+def candidate_lookups(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """``key, line, parity, indexed``: segments of lines (``indexed``), and the pieces of lines that may be found there."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,12 +168,55 @@ def candidate_pairs(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
                 columns = [keys.view(np.int64), lines.hash[at].view(np.int64), parity[at].view(np.int64), side]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "line", "parity", "indexed"])
 
-    rows = stored(docs.select("text").mapInArrow(lookups, "key long, line long, parity long, indexed boolean").distinct())
-    asked = rows.where(~F.col("indexed")).select("key", F.col("line").alias("a"), F.col("parity").alias("parity_a"))
-    index = rows.where("indexed").select(F.col("key").alias("of"), F.col("line").alias("b"), F.col("parity").alias("parity_b"))
-    near = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * edits
+    return stored(docs.select("text").mapInArrow(lookups, "key long, line long, parity long, indexed boolean").distinct())
+
+
+def _near_parities(one: Column, other: Column, edits: int) -> Column:
+    return F.bit_count(one.bitwiseXOR(other)) <= 4 * edits
+
+
+def candidate_pairs(rows: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
+    """``a, b``: hashes of different lines that share a segment and nearly all parities; and ``key, blocks`` of the keys
+    that are too crowded for that."""
+    crowds = rows.groupBy(F.col("key").alias("crowded")).agg(F.count("*").alias("n")).where(F.col("n") > CROWD)
+    crowds = stored(crowds.select("crowded", F.ceil(F.col("n") / CROWD).alias("blocks")))
+    few = rows.join(crowds, F.col("key") == F.col("crowded"), "left_anti")
+    asked = few.where(~F.col("indexed")).select("key", F.col("line").alias("a"), F.col("parity").alias("parity_a"))
+    index = few.where("indexed").select(F.col("key").alias("of"), F.col("line").alias("b"), F.col("parity").alias("parity_b"))
+    near = _near_parities(F.col("parity_a"), F.col("parity_b"), edits)
     pairs = asked.join(index, (F.col("key") == F.col("of")) & (F.col("a") != F.col("b")) & near)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), crowds
+
+
+def connecting_links(lines: np.ndarray, parities: np.ndarray, half: np.ndarray, texts: list[str], edits: int) -> list[tuple[int, int]]:
+    """Links that connect all lines of a block that are near each other, directly or through others. ``half`` is -1
+    where all are compared; else only those of different halves are."""
+    group, links = np.unique(lines, return_inverse=True)[1], []
+    for i in range(len(lines) - 1):
+        rest = np.arange(i + 1, len(lines))
+        rest = rest[(group[rest] != group[i]) & ((half[rest] != half[i]) | (half[i] < 0))]
+        rest = rest[np.bitwise_count(parities[rest] ^ parities[i]) <= 4 * edits]
+        near = rest[within_edits([texts[i]] * len(rest), [texts[j] for j in rest], edits)]
+        for j in near[np.unique(group[near], return_index=True)[1]]:
+            links.append((int(lines[i]), int(lines[j])))
+            group[group == group[j]] = group[i]
+    return links
+
+
+def crowd_links(rows: DataFrame, crowds: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``a, b``: links that connect the near lines under crowded keys. ``texts`` has each ``line``'s text."""
+    under = rows.join(crowds, F.col("key") == F.col("crowded")).select("key", "line", "parity", "blocks").distinct()
+    mine = F.pmod(F.xxhash64("line"), F.col("blocks"))
+    cells = under.select("key", "line", "parity", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("yours"))
+    half = F.when(F.col("mine") == F.col("yours"), -1).otherwise(F.col("mine")).alias("half")
+    cells = cells.select("key", "line", "parity", half, F.least("mine", "yours").alias("i"), F.greatest("mine", "yours").alias("j"))
+
+    def run(table: pa.Table) -> pa.Table:
+        columns = (table.column(c).to_numpy() for c in ("line", "parity", "half"))
+        links = connecting_links(*columns, table.column("text").to_pylist(), edits)
+        return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return cells.join(texts, "line").groupBy("key", "i", "j").applyInArrow(run, "a long, b long")
 
 
 def within_edits(ones: list[str], others: list[str], edits: int) -> np.ndarray:
@@ -223,8 +272,11 @@ def within_edits(ones: list[str], others: list[str], edits: int) -> np.ndarray:
 
 def near_line_links(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     """``a, b``: hashes of different lines that are at most ``edits`` apart."""
-    pairs = candidate_pairs(docs, edits, shortest).checkpoint()
-    (wanted,) = _bitmaps(pairs.select(F.explode(F.array("a", "b")).alias("key")), F.lit(True))
+    rows = candidate_lookups(docs, edits, shortest)
+    pairs, crowds = candidate_pairs(rows, edits)
+    pairs = pairs.checkpoint()
+    crowded = rows.join(crowds, F.col("key") == F.col("crowded"), "left_semi").select(F.col("line").alias("key"))
+    (wanted,) = _bitmaps(pairs.select(F.explode(F.array("a", "b")).alias("key")).unionByName(crowded), F.lit(True))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,7 +298,8 @@ def near_line_links(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
 
     both = pairs.join(lines.select(F.col("line").alias("a"), F.col("text").alias("one")), "a")
     both = both.join(lines.select(F.col("line").alias("b"), F.col("text").alias("other")), "b")
-    return both.select("a", "b", "one", "other").mapInArrow(verified, "a long, b long")
+    linked = both.select("a", "b", "one", "other").mapInArrow(verified, "a long, b long")
+    return linked.unionByName(crowd_links(rows, crowds, lines, edits))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = SHORTEST) -> DataFrame:

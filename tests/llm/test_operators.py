@@ -6,6 +6,7 @@ import collections
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -166,6 +167,35 @@ def test_short_near_lines(spark):
     assert gone == {1, 3, 7}
 
 
+def test_lines_of_one_pattern(spark, monkeypatch):
+    """Lines that differ only in a number, some within two edits of another and some not, against all pairs."""
+    checkpoint_root(spark)
+    monkeypatch.setattr(near_lines, "CROWD", 50)
+    draw = random.Random(6)
+    numbers = {f"{draw.randrange(10**6):06d}" for _ in range(400)} | {f"{draw.randrange(10**9):09d}" for _ in range(200)}
+    lines = [f"Order number {n} was shipped from the warehouse today" for n in sorted(numbers)]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in np.flatnonzero(near_lines.within_edits([lines[i]] * i, lines[:i], 2)):
+            old, new = max(group[i], group[j]), min(group[i], group[j])
+            if old != new:
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(4)
+    kept = {r["doc_id"] for r in near_lines.without_repeated_lines(docs).collect() if r["text"]}
+    assert kept == set(group) and 1 < len(kept) < len(lines)
+
+
+def test_any_change_of_lexicon_terms_changes_the_fingerprint(spark):
+    pool = [f"term{i}" for i in range(400)]
+    draw = random.Random(1)
+    texts = [" ".join(draw.sample(pool, 150)) for _ in range(60)]
+    pairs = [(i, text, text.replace(text.split()[70], next(w for w in pool if w not in text.split()))) for i, text in enumerate(texts)]
+    rows = spark.createDataFrame(pairs, "doc_id long, text string, other string")
+    terms = lexicon_fingerprints.lexicon(rows, most=1.0)
+    marks = lexicon_fingerprints.with_fingerprints(rows, terms, {"text": "a", "other": "b"}).collect()
+    assert len(terms) == 400 and all(r["a"] != r["b"] for r in marks)
+
+
 def test_edit_distance_in_a_band():
     def distance(a, b):
         row = list(range(len(b) + 1))
