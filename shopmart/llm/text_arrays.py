@@ -7,6 +7,7 @@ be found on the bytes. A NULL text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +33,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def give_back_memory() -> None:
+    """Returns memory that this process has freed but still holds. Spark's Python workers live on from stage to stage, and
+    would keep the most that any stage took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices whose texts have about ``most`` bytes, one text at least."""
+    """The batch in slices whose texts have about ``most`` bytes, one text at least. Memory freed by then is given back
+    behind the last one."""
     sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
     start = 0
     while start < batch.num_rows:
@@ -41,6 +51,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         end = max(start + 1, int(np.searchsorted(sizes, before + most, side="right")))
         yield batch.slice(start, end - start)
         start = end
+    give_back_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
