@@ -38,6 +38,8 @@ from shopmart.llm.text_arrays import SPACES, hash_spans, mix, slices, text_bytes
 SHORTEST = 12
 #: More lines than this under one key aren't joined but compared in blocks of this size.
 CROWD = 256
+#: Pairs of such lines are compared in batches of about this many characters.
+CHARACTERS = 1 << 20
 #: Bits of each bitmap: 16 MB.
 CELLS = 1 << 27
 _POWER = 0x9E3779B97F4A7C15
@@ -190,16 +192,29 @@ def candidate_pairs(rows: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
 
 def connecting_links(lines: np.ndarray, parities: np.ndarray, half: np.ndarray, texts: list[str], edits: int) -> list[tuple[int, int]]:
     """Links that connect all lines of a block that are near each other, directly or through others. ``half`` is -1
-    where all are compared; else only those of different halves are."""
+    where all are compared; else only those of different halves are.
+
+    The first line is compared alone, since all others may be near it. Then ever more lines are compared at once
+    with those behind them, as one call for many pairs costs little more than one for a few."""
     group, links = np.unique(lines, return_inverse=True)[1], []
-    for i in range(len(lines) - 1):
-        rest = np.arange(i + 1, len(lines))
-        rest = rest[(group[rest] != group[i]) & ((half[rest] != half[i]) | (half[i] < 0))]
-        rest = rest[np.bitwise_count(parities[rest] ^ parities[i]) <= 4 * edits]
-        near = rest[within_edits([texts[i]] * len(rest), [texts[j] for j in rest], edits)]
-        for j in near[np.unique(group[near], return_index=True)[1]]:
-            links.append((int(lines[i]), int(lines[j])))
-            group[group == group[j]] = group[i]
+    sizes = np.array([len(text) for text in texts], np.int64)
+    start, count = 0, 1
+    while start < len(lines) - 1:
+        end = min(start + count, len(lines) - 1)
+        one, other = np.nonzero(np.arange(start, end)[:, None] < np.arange(len(lines)))
+        one += start
+        open_ = (group[one] != group[other]) & ((half[one] != half[other]) | (half[one] < 0))
+        open_ &= np.bitwise_count(parities[one] ^ parities[other]) <= 4 * edits
+        one, other = one[open_], other[open_]
+        batch = np.cumsum(sizes[one] + sizes[other]) // CHARACTERS
+        for at in np.split(np.arange(len(one)), np.flatnonzero(np.diff(batch)) + 1):
+            at = at[group[one[at]] != group[other[at]]]
+            near = at[within_edits([texts[i] for i in one[at]], [texts[j] for j in other[at]], edits)]
+            for i, j in zip(one[near], other[near], strict=True):
+                if group[i] != group[j]:
+                    links.append((int(lines[i]), int(lines[j])))
+                    group[group == group[j]] = group[i]
+        start, count = end, 2 * count
     return links
 
 
