@@ -16,6 +16,9 @@ FIRST_LOAD_DAY = dt.date(2024, 1, 1)
 # Day on which the cart snapshot is taken.
 CART_SNAPSHOT_DAY = dt.date(2024, 2, 29)
 
+# Day from which demand is forecast: a week before the end of the tables, so that it can be compared.
+FORECAST_DAY = dt.date(2024, 2, 22)
+
 # The business time zone is GMT+8; epoch times become local wall clock by this offset.
 LOCAL_OFFSET_HOURS = 8
 

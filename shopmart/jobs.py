@@ -14,13 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.constants import CART_SNAPSHOT_DAY, FIRST_LOAD_DAY, OPEN_DATE, as_date, days_between
+from shopmart.constants import CART_SNAPSHOT_DAY, FIRST_LOAD_DAY, FORECAST_DAY, OPEN_DATE, as_date, days_between
 from shopmart.functions.dates import date_lit, epoch_ms, log_day
 from shopmart.functions.html import body_text
 from shopmart.functions.text import mask_personal_data
 from shopmart.operators.relational import limit_rows
 from shopmart.plans import dimensions as dims
-from shopmart.plans import facts, insights, order_checks
+from shopmart.plans import customers, demand, erasure, facts, insights, load_audit, order_checks
 from shopmart.plans import reports as rep
 from shopmart.plans import loads
 from shopmart.plans.shop import Shop
@@ -490,6 +490,48 @@ def login_state_replay(spark: SparkSession, raw_dir: str, day=None) -> DataFrame
     return loads.login_state_replay(spark, raw_dir, new_work_dir(spark, "replay"), _day(day))
 
 
+# Customers, restocking and care of the raw data ------------------------------------------------
+
+
+def customer_profiles(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """One wide row per customer: attributes, logins, spending, favourite brand, coupons and value scores on D."""
+    d = _day(day)
+    shop = Shop(spark, raw_dir)
+    start = d - 29 * _ONE
+    return customers.customer_profiles(
+        dims.user_history(shop.user_rows(upto=d), FIRST_LOAD_DAY, d),
+        shop.login_state(d),
+        shop.order_detail(d).where(F.col("date_id") <= date_lit(d)),
+        shop.order_detail(d, since=start).where(F.col("date_id").between(date_lit(start), date_lit(d))),
+        shop.sku_info(),
+        shop.coupon_used(d),
+    )
+
+
+def sku_demand_forecast(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Expected units of each SKU in the seven days after D (2024-02-22 by default), from what is known on D."""
+    d = as_date(day, FORECAST_DAY)
+    raw = RawTables(spark, raw_dir)
+    lines = raw.increment("order_detail", upto=d, since=d - (demand.DAYS_READ - 1) * _ONE)
+    return demand.sku_demand_forecast(raw.read("sku_info"), lines, d)
+
+
+def raw_data_audit(spark: SparkSession, raw_dir: str, day=None) -> DataFrame:
+    """Rows, repeated rows, late rows and rows of unknown orders per raw table and load day."""
+    raw = RawTables(spark, raw_dir)
+    return load_audit.raw_data_audit({name: raw.read(name) for name in load_audit.OWN_TIME})
+
+
+def erase_user_data(spark: SparkSession, raw_dir: str, user_ids=(2, 3, 5)) -> DataFrame:
+    """Stores users, orders and the click log by load day, erases the personal data of some users there, and returns how
+    many rows changed per table and day."""
+    root = new_work_dir(spark, "erasure")
+    raw = RawTables(spark, raw_dir)
+    for name in ("user_info", "order_info", "app_log"):
+        files.write_parquet(raw.read(name), f"{root}/{name}", ["ds"])
+    return erasure.erase_user_data(spark, root, user_ids)
+
+
 # Storage round trips -------------------------------------------------------------------------
 
 
