@@ -90,7 +90,7 @@ def test_validation_and_ingest_partition_the_lines(spark, sf0001):
 
 def test_streams_read_a_table_of_several_files(spark, sf0001, tmp_path):
     RawTables(spark, sf0001).read("log_lines").repartition(3).write.parquet(str(tmp_path / "log_lines.parquet"))
-    for job in (jobs.stream_log_landing, jobs.stream_log_to_table):
+    for job in (jobs.stream_log_landing, jobs.stream_log_to_table, jobs.stream_traffic_board):
         same(job(spark, str(tmp_path)), job(spark, sf0001))
 
 
