@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from shopmart import jobs
+from shopmart.plans import reports as rep
+from shopmart.plans import summaries as sums
+from shopmart.plans.dimensions import CATEGORY_COLUMNS
+from shopmart.plans.shop import Shop
+from tests.compare import assert_same_rows, spark_rows
 
 PLAIN_JOBS = [
     "dim_sku_full", "dim_coupon_full", "dim_user_zip_init", "dim_user_zip_merge", "mask_personal_data_partial",
@@ -48,3 +56,26 @@ def test_page_views_scan_one_log_partition(spark, sf0001):
 def test_trailing_window_scans_thirty_days(spark, sf0001):
     text = plan(jobs.dws_trade_user_sku_order_nd(spark, sf0001))
     assert "GreaterThanOrEqual(ds,2024-01-27)" in text
+
+
+def test_trailing_totals_of_many_days_equal_those_of_each_day(spark, sf0001):
+    shop = Shop(spark, sf0001)
+    start, end = dt.date(2024, 1, 20), dt.date(2024, 2, 25)
+    daily = shop.user_sku_1d(start - dt.timedelta(days=29), end)
+    # Made-up rows for the test: no user, no amount, an unknown SKU.
+    odd = daily.limit(40).withColumns({"user_id": F.lit(None).cast("bigint"), "order_total_amount_1d": F.lit(None).cast("decimal(38,2)")})
+    odd = odd.groupBy("ds", "sku_id", "user_id").agg(*[F.first(c).alias(c) for c in daily.columns if c not in ("ds", "sku_id", "user_id")])
+    unknown = daily.where("sku_id = 1").withColumn("sku_id", F.lit(-1).cast("bigint"))
+    daily = spark.createDataFrame(daily.unionByName(odd).unionByName(unknown).collect(), daily.schema)
+    many = sums.dws_trade_user_sku_order_nd(daily, shop.sku_attributes(), start, end)
+    for day in (start, dt.date(2024, 2, 9), end):
+        one = sums.dws_trade_user_sku_order_nd(daily, shop.sku_attributes(), day, day)
+        assert_same_rows(spark_rows(many.where(F.col("ds") == day))[1], spark_rows(one)[1])
+        for report, group in ((rep.ads_order_stats_by_tm, rep.BRAND), (rep.ads_order_stats_by_cate, CATEGORY_COLUMNS)):
+            buyers = sums.buyer_totals(daily.drop(*sums.SKU_ATTRS).join(shop.sku_attributes(), "sku_id", "left"), group, start, end)
+            got, expected = report(daily.limit(0), None, buyers.where(F.col("ds") == day)), report(daily.limit(0), one)
+            assert_same_rows(spark_rows(got)[1], spark_rows(expected)[1])
+    # Rows copied to many days are neither grouped nor shuffled any more.
+    plan = many._jdf.queryExecution().optimizedPlan().toString()
+    copied = plan[: plan.index("Generate explode(sequence")]
+    assert "Aggregate" not in copied and "Repartition" not in copied and "Join" not in copied
