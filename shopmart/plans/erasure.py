@@ -70,7 +70,7 @@ def _set_aside(spark: SparkSession, root: str, work: str, ids: set[int]) -> list
         if days:
             changed = rows.where(F.col("ds").isin([day for _, day, _ in days]))
             changed = changed.withColumns({column: F.when(changes, value).otherwise(F.col(column)) for column, value in values.items()})
-            changed.drop("asked_sid").write.partitionBy("ds").parquet(f"{work}/{name}")
+            files.write_parquet(changed.drop("asked_sid"), f"{work}/{name}", ["ds"])
         counts += days
     spark.createDataFrame(counts, "table_name string, ds string, changed_count long").write.parquet(f"{work}/counts")
     _mark(spark, f"{work}/complete")

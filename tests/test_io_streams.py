@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopmart import jobs
@@ -51,6 +52,18 @@ def test_one_tsv_file_is_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_rows_are_not_sorted_to_write_partitions(spark, tmp_path, monkeypatch):
+    # Without a sort, the rows of a partition keep their order, and a task needs no room for all of its rows.
+    seen = []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(spark.conf.get(files.OPEN_FILES_CONF)), parquet(*a, **k)))
+    before = spark.conf.get(files.OPEN_FILES_CONF)
+    rows = spark.range(1000).withColumn("ds", F.col("id") % 150)  # more partitions than files may be open
+    files.write_parquet(rows, str(tmp_path / "t"), ["ds"])
+    assert seen == ["100"] and spark.conf.get(files.OPEN_FILES_CONF) == before
+    assert_same_rows(spark_rows(spark.read.parquet(str(tmp_path / "t")).select("id", F.col("ds").cast("long")))[1], spark_rows(rows)[1])
+
+
 def test_external_table_scans_all_rows(spark, sf0001):
     same(jobs.io_external_table(spark, sf0001), RawTables(spark, sf0001).read("order_detail"))
 
