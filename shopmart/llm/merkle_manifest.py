@@ -4,10 +4,10 @@ Each row is a leaf, the hash of its columns. Leaves of one group stand in order,
 are hashed to their parent until one is left. The roots of the groups, in order, make a tree of their own.
 Whoever has a row and its siblings on the way up can recompute the root, without the rest of the data.
 
-A level is one window over the nodes: columns with fixed offsets back and ahead hold a node's neighbours, and
-those outside its run are masked. The first node of each run hashes it to the parent. Windows take aligned
-stretches of a group, so that a large group spreads over many tasks. Siblings are then handed down from the
-root, level by level, by joins of each level with the one above, which has a fraction of its rows.
+A run of nodes is gathered into one row with their hashes, so each level has an eighth of the rows below it. The
+siblings are handed down from the root by joins of each level with the one above. For a row itself they take more
+room than most texts do, so they reach it in the last join, and nothing is shuffled after that. A copy to be checked
+is best given to :func:`manifest`, which joins the small hashes before.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from shopmart.llm.storage import stored
 COVERED = ("doc_id", "source", "lang", "n_chars", "text")
 #: Nodes under one parent.
 FAN_OUT = 8
-#: Runs in one stretch of a window.
-RUNS = 512
+NO_SIBLINGS = "array<struct<before:string,after:string>>"
 
 
 def leaf_hash(columns: Sequence[str] = COVERED) -> Column:
@@ -48,71 +47,77 @@ def _placed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         (F.sum("n").over(group.orderBy("part")) - F.col("n") - F.col("start")).alias("shift"),
         F.sum("n").over(group).alias("size"),
     )
-    placed = ranged.join(begins, F.col("group").eqNullSafe(F.col("of")) & (part == F.col("in_part")))
+    placed = ranged.join(stored(begins), F.col("group").eqNullSafe(F.col("of")) & (part == F.col("in_part")))
     return placed.withColumn("place", F.col("at") + F.col("shift")).drop("of", "in_part", "shift", "at")
 
 
-def _with_siblings(nodes: DataFrame) -> DataFrame:
-    """Nodes (group, place, size, hash) with the joined hashes of their run ``before`` and ``after`` them."""
-    near = Window.partitionBy("group", F.floor(F.col("place") / (FAN_OUT * RUNS))).orderBy("place")
-    slot = F.col("place") % FAN_OUT
-    run = F.least(F.lit(FAN_OUT), F.col("size") - F.col("place") + slot)
-    before = [F.when(slot >= back, F.lag("hash", back).over(near)).otherwise("") for back in range(FAN_OUT - 1, 0, -1)]
-    after = [F.when(slot + ahead < run, F.lead("hash", ahead).over(near)).otherwise("") for ahead in range(1, FAN_OUT)]
-    return nodes.withColumns({"before": F.concat(*before), "after": F.concat(*after)})
-
-
-def _tree(leaves: DataFrame) -> DataFrame:
-    """``group, place, top, siblings`` for leaves (group, place, size, hash): the root of the leaf's group, and
-    the siblings on the way there, from the bottom up."""
-    largest = leaves.agg(F.max("size")).first()[0] or 0
-    levels = []
-    nodes = leaves.select("group", "place", "size", "hash")
+def _levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The parents of nodes (group, place, size, hash), level by level from the bottom up, each with the ``hashes``
+    of its run; and the root of each group (group, hash)."""
+    largest = nodes.agg(F.max("size")).first()[0] or 0
+    levels: list[DataFrame] = []
+    roots = nodes.where("size = 1").select("group", "hash")
     while largest > 1:
-        nodes = stored(_with_siblings(nodes))
+        parent = [F.floor(F.col("place") / FAN_OUT).alias("place"), F.ceil(F.col("size") / FAN_OUT).alias("size")]
+        runs = nodes.where("size > 1").groupBy("group", *parent).agg(F.sort_array(F.collect_list(F.struct("place", "hash"))).alias("run"))
+        runs = runs.select("group", "place", "size", F.col("run.hash").alias("hashes"))
+        nodes = stored(runs.withColumn("hash", F.sha2(F.array_join("hashes", ""), 256)))
         levels.append(nodes)
-        nodes = nodes.where((F.col("place") % FAN_OUT == 0) & (F.col("size") > 1)).select(
-            "group",
-            (F.col("place") / FAN_OUT).cast("long").alias("place"),
-            F.ceil(F.col("size") / FAN_OUT).alias("size"),
-            F.sha2(F.concat("hash", "after"), 256).alias("hash"),
-        )
+        roots = roots.unionByName(nodes.where("size = 1").select("group", "hash"))
         largest = -(-largest // FAN_OUT)
-    none = F.array().cast("array<struct<before:string,after:string>>")
-    found = nodes.select("group", "place", F.col("hash").alias("top"), none.alias("siblings"))
-    for nodes in reversed(levels):
-        above = found.select(F.col("group").alias("of"), F.col("place").alias("parent"), F.col("top").alias("above"), F.col("siblings").alias("further"))
-        parent = F.when(F.col("size") > 1, F.floor(F.col("place") / FAN_OUT))
-        found = nodes.join(above, F.col("group").eqNullSafe(F.col("of")) & (parent == F.col("parent")), "left").select(
-            "group",
-            "place",
-            F.coalesce("above", "hash").alias("top"),
-            F.when(F.col("size") > 1, F.concat(F.array(F.struct("before", "after")), "further")).otherwise(none).alias("siblings"),
-        )
-    return found
-
-
-def manifest(docs: DataFrame, columns: Sequence[str] = COVERED, group: str = "lang", order: str = "doc_id") -> DataFrame:
+    return levels, roots
+
+
+def _with_siblings(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame) -> DataFrame:
+    """``leaves`` with ``subroot, root, siblings``. ``tops`` has these for the root of each group (``of``)."""
+    above = None
+    for nodes in [*reversed(levels), leaves]:
+        found = nodes.where("size = 1").join(tops, F.col("group").eqNullSafe(F.col("of"))).drop("of")
+        if above is not None:
+            run = above.select(
+                F.col("group").alias("of"), F.col("place").alias("parent"), F.col("hashes").alias("run"), "subroot", "root", F.col("siblings").alias("further")
+            )
+            slot = (F.col("place") % FAN_OUT).cast("int")
+            own = F.struct(
+                F.array_join(F.slice("run", F.lit(1), slot), "").alias("before"), F.array_join(F.slice("run", slot + 2, F.lit(FAN_OUT)), "").alias("after")
+            )
+            under = F.col("group").eqNullSafe(F.col("of")) & (F.floor(F.col("place") / FAN_OUT) == F.col("parent"))
+            lower = nodes.where("size > 1").join(run, under).withColumn("siblings", F.concat(F.array(own), "further"))
+            found = found.unionByName(lower.drop("of", "parent", "run", "further"))
+        above = found
+    return above
+
+
+def _with_now(rows: DataFrame, docs: DataFrame, columns: Sequence[str], order: str, name: str) -> DataFrame:
+    """``rows`` with ``now``, the hash of the row of ``docs`` whose ``order`` column equals their column ``name``."""
+    now = docs.groupBy(F.col(order).alias("now_id")).agg(F.min(leaf_hash(columns)).alias("now"))
+    return rows.join(now, F.col(name).eqNullSafe(F.col("now_id")), "left").drop("now_id")
+
+
+def manifest(
+    docs: DataFrame, columns: Sequence[str] = COVERED, group: str = "lang", order: str = "doc_id", beside: DataFrame | None = None
+) -> DataFrame:
     """One row per row of ``docs``: ``order`` column, ``leaf, subroot`` (of its group)``, root`` (of all)``, siblings``.
 
     ``siblings`` has an entry for each level up to the root: the joined hashes of the nodes ``before`` and
     ``after`` the row's own in their run. Rows of a group stand by ``order``, NULL first, and then by their
     hash, so repeated rows have a leaf each; groups stand by name, NULL first. Only values in ``columns``
     matter, NULL and empty texts differ. An empty table gives an empty result.
+
+    With ``beside``, a copy of the rows that is to be checked, there is also ``now``: the hash of the row with
+    the same id in the copy. It has no part in the tree.
     """
     rows = docs.select(F.col(group).cast("string").alias("group"), F.col(order).alias("id"), leaf_hash(columns).alias("hash"))
-    leaves = stored(_placed(rows, ["id", "hash"]))
-    within = _tree(leaves)
-    tops = stored(within.where("place = 0").select(F.lit("").alias("group"), F.col("group").alias("name"), F.col("top").alias("hash")))
-    tops = stored(_placed(tops, ["name"]))
-    across = _tree(tops).select(F.col("place").alias("at"), F.col("top").alias("root"), F.col("siblings").alias("further"))
-    groups = tops.join(across, F.col("place") == F.col("at")).select("name", "root", "further")
-    placed = leaves.select(F.col("group").alias("of"), F.col("place").alias("at"), "id", "hash")
-    return (
-        within.join(placed, F.col("group").eqNullSafe(F.col("of")) & (F.col("place") == F.col("at")))
-        .join(groups, F.col("group").eqNullSafe(F.col("name")))
-        .select(F.col("id").alias(order), F.col("hash").alias("leaf"), F.col("top").alias("subroot"), "root", F.concat("siblings", "further").alias("siblings"))
-    )
+    leaves = _placed(rows, ["id", "hash"])
+    levels, subroots = _levels(leaves)
+    groups = _placed(subroots.select(F.lit("").alias("group"), F.col("group").alias("name"), "hash"), ["name"])
+    upper, root = _levels(groups)
+    top = root.select(F.col("group").alias("of"), F.lit(None).cast("string").alias("subroot"), F.col("hash").alias("root"), F.array().cast(NO_SIBLINGS).alias("siblings"))
+    tops = stored(_with_siblings(groups, upper, top).select(F.col("name").alias("of"), F.col("hash").alias("subroot"), "root", "siblings"))
+    if beside is not None:
+        leaves = _with_now(leaves, beside, columns, order, "id")
+    listed = _with_siblings(leaves, levels, tops)
+    return listed.select(F.col("id").alias(order), F.col("hash").alias("leaf"), "subroot", "root", "siblings", *(["now"] if beside is not None else []))
 
 
 def proof_hash(siblings: Column) -> Column:
@@ -125,11 +130,10 @@ def folded(leaf: Column, siblings: Column) -> Column:
     return F.aggregate(siblings, leaf, lambda below, x: F.sha2(F.concat(x["before"], below, x["after"]), 256))
 
 
-def checked(listed: DataFrame, docs: DataFrame, columns: Sequence[str] = COVERED, order: str = "doc_id") -> DataFrame:
+def checked(listed: DataFrame, docs: DataFrame | None = None, columns: Sequence[str] = COVERED, order: str = "doc_id") -> DataFrame:
     """Rows of a manifest with ``folded_root``, from the row of ``docs`` with the same id, and ``verified``: whether
     that is the root. An id that ``docs`` lacks isn't verified. If ids repeat in ``docs``, the row with the
-    smallest hash counts."""
-    now = docs.groupBy(F.col(order).alias("now_id")).agg(F.min(leaf_hash(columns)).alias("now"))
-    both = listed.join(now, F.col(order).eqNullSafe(F.col("now_id")), "left")
+    smallest hash counts. Without ``docs``, the copy that the manifest was made ``beside`` is checked."""
+    both = listed if docs is None else _with_now(listed.drop("now"), docs, columns, order, order)
     both = both.withColumn("folded_root", F.when(F.col("now").isNotNull(), folded(F.col("now"), F.col("siblings"))))
-    return both.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))).drop("now_id", "now")
+    return both.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))).drop("now")

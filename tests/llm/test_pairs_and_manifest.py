@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shopmart.llm import bit_signatures, hard_negatives, merkle_manifest
+from shopmart.llm import bit_signatures, hard_negatives, merkle_manifest, storage
 from shopmart.session import checkpoint_root
 
 VECTORS = "vec_id long, label int, embedding array<float>, id long, i long, score string"
@@ -184,3 +184,15 @@ def test_manifest(spark, docs):
     assert merkle_manifest.manifest(docs.limit(0)).isEmpty()
     (alone,) = merkle_manifest.manifest(docs.where("doc_id = 5")).collect()
     assert alone["leaf"] == alone["subroot"] == alone["root"] and alone["siblings"] == []
+
+
+def test_manifest_beside_a_copy(spark, tmp_path, monkeypatch):
+    """The copy given to the manifest is checked as one given later, and no row's siblings are stored."""
+    monkeypatch.setattr(storage, "checkpoint_root", lambda _: str(tmp_path))
+    lang = F.when(F.col("id") % 50 > 0, F.when(F.col("id") == 1, "alone").otherwise("many"))
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), lang.alias("lang"), *[F.lit(None).cast("string").alias(c) for c in ("source", "n_chars", "text")])
+    changed = rows.where("doc_id % 3 > 0").withColumn("text", F.when(F.col("doc_id") % 5 == 0, "changed"))
+    beside = {r["doc_id"]: str(r) for r in merkle_manifest.checked(merkle_manifest.manifest(rows, beside=changed)).collect()}
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 4000 * 300
+    assert {i for i, r in beside.items() if "verified=True" in r} == {i for i in range(4000) if i % 3 and i % 5}
+    assert beside == {r["doc_id"]: str(r) for r in merkle_manifest.checked(merkle_manifest.manifest(rows), changed).collect()}
