@@ -3,13 +3,14 @@
 A text is cut where no piece can reach across: before white space and around line feeds. In each part
 the adjacent pairs of symbols wait in an agenda ordered by the score of the piece they would make, the
 leftmost first among equals; the best pair is merged and its new neighbours join the agenda, until no
-pair makes a piece. Parts are remembered, since words repeat. Every part that is new in an Arrow batch
+pair makes a piece. For short parts the agenda is a plain list, which is searched faster than a heap is kept. Parts are remembered, since words repeat. Every part that is new in an Arrow batch
 is also encoded by the sentencepiece library; a difference is an error.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -26,6 +27,9 @@ BLANK = "▁"
 PARTS = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n")
 #: So many parts are remembered at most; then the memory starts afresh.
 MOST_PARTS = 500_000
+#: Parts of up to so many characters have a plain list as their agenda.
+SHORT = 48
+NO_PIECE = float("inf")
 
 
 class PieceEncoder:
@@ -44,6 +48,28 @@ class PieceEncoder:
 
     def merge(self, part: str) -> list[int]:
         """The ids of one part of a text."""
+        symbols = self.merged_short(part) if len(part) <= SHORT else self.merged_long(part)
+        found = list(map(self.ids.get, symbols))
+        if None not in found:
+            return found
+        return [i for symbol, known in zip(symbols, found, strict=True) for i in ([self.bytes[b] for b in symbol.encode()] if known is None else [known])]
+
+    def merged_short(self, part: str) -> list[str]:
+        """The symbols left of a part, with the scores of its pairs in a list: its first minimum is the next pair."""
+        symbols, score = list(part), self.order.get
+        agenda = [score(part[i : i + 2], NO_PIECE) for i in range(len(part) - 1)]
+        while agenda and (best := min(agenda)) != NO_PIECE:
+            i = agenda.index(best)
+            piece = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = score(piece + symbols[i + 1], NO_PIECE)
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + piece, NO_PIECE)
+        return symbols
+
+    def merged_long(self, part: str) -> list[str]:
+        """The symbols left of a part, with its pairs in a heap."""
         symbols: list[str | None] = list(part)
         end = len(symbols)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
@@ -64,12 +90,7 @@ class PieceEncoder:
                     heappush(agenda, (order[wider], i, wider))
             if (h := before[i]) >= 0 and (wider := symbols[h] + piece) in order:
                 heappush(agenda, (order[wider], h, wider))
-        out: list[int] = []
-        for symbol in symbols:
-            if symbol is not None:
-                found = self.ids.get(symbol)
-                out += [found] if found is not None else [self.bytes[b] for b in symbol.encode()]
-        return out
+        return [symbol for symbol in symbols if symbol is not None]
 
     def learn(self, parts: set[str]) -> None:
         """Encodes new parts, and checks them against the library."""
@@ -80,7 +101,7 @@ class PieceEncoder:
             own = self.merge(part)
             if own != ids[2:]:
                 raise ValueError(f"{part!r} is merged to {own}, the library has {ids[2:]}")
-            self.known[part] = np.array(own, np.int32).tobytes()
+            self.known[part] = array("i", own).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id and no start id."""

@@ -128,6 +128,13 @@ def test_tokens_equal_the_library(docs, texts, nothing):
     assert piece_tokens.encoded(nothing, file).count() == 0
 
 
+def test_short_and_long_parts_merge_alike():
+    tool = piece_tokens.encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read())
+    parts = ["▁", "▁aaaaaaa", "▁banananana", "▁" + "morning" * 6, "é😀é", "▁x9f3e-77b0", "▁internationalisation"]
+    assert all(tool.merged_short(part) == tool.merged_long(part) for part in parts)
+    assert all(tool.merge(part) == tool.library.encode("\n" + part.replace("▁", " "))[2:] for part in [*parts, "▁" + "morning" * 9])
+
+
 def test_repeated_passages(docs, texts, nothing):
     got = sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["n_words"], r["n_removed"], r["kept"]) for r in repeated_passages.without_repeats(docs).collect())
     runs = collections.Counter(tuple(own[i : i + 35]) for own in (words(t) for _, t in texts) for i in range(len(own) - 34))
