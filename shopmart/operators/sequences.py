@@ -1,8 +1,8 @@
 """Step numbering within very large ordered groups, without putting a group in one task.
 
-A window over a group holds the whole group in one task. Here a group is cut into minutes: rows are
-numbered within their minute, and a window over one row per group and minute gives what comes before
-and after it.
+A window over a group holds the whole group in one task. Here a group is cut into ten-minute slots: rows
+are numbered within their slot, and a window over one row per group and slot gives what comes before
+and after it. Most groups are short enough for one slot, so few slots are shuffled.
 """
 
 from __future__ import annotations
@@ -31,9 +31,8 @@ def step_transitions(
     """
     keep = list(keys if keep is None else keep)
     time = F.col(order[0])
-    slot = F.struct(
-        F.struct(*keys).alias("group"), F.to_date(time).alias("day"), F.hour(time).alias("hour"), F.minute(time).alias("minute")
-    )
+    ten_minutes = F.hour(time) * 6 + F.floor(F.minute(time) / 10).cast("int")
+    slot = F.struct(F.struct(*keys).alias("group"), F.to_date(time).alias("day"), ten_minutes.alias("part"))
     rows = df.select(slot.alias("slot"), F.struct(*dict.fromkeys([*order, value])).alias("step"))
 
     inside = Window.partitionBy("slot").orderBy("step")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmart import jobs
+from shopmart.plans import facts
 from shopmart.plans import reports as rep
 from shopmart.plans import summaries as sums
 from shopmart.plans.dimensions import CATEGORY_COLUMNS
@@ -79,3 +80,32 @@ def test_trailing_totals_of_many_days_equal_those_of_each_day(spark, sf0001):
     plan = many._jdf.queryExecution().optimizedPlan().toString()
     copied = plan[: plan.index("Generate explode(sequence")]
     assert "Aggregate" not in copied and "Repartition" not in copied and "Join" not in copied
+
+
+def test_page_views_of_many_days_are_shuffled_as_one_text(spark, sf0001):
+    log = Shop(spark, sf0001).raw.app_log().where("page IS NOT NULL").limit(300)
+    # Texts made up for the test: quotes, line breaks, an empty one, and a page or device without any field.
+    odd = [log.withColumn("page", F.col("page").withField("item", F.lit(text))) for text in ('"a\\b"\n\t{}', "", "null", "\u00e9\U0001f600\x01")]
+    odd.append(log.withColumn("page", F.from_json(F.lit("{}"), log.schema["page"].dataType)))
+    odd.append(log.withColumn("common", F.lit(None).cast(log.schema["common"].dataType)))
+    for rows in odd:
+        log = log.unionByName(rows.limit(20))
+    log = spark.createDataFrame(log.collect(), log.schema)
+    many = facts.dwd_traffic_page_view_inc(log.unionByName(log), in_order=True)
+    assert_same_rows(spark_rows(many)[1], spark_rows(facts.dwd_traffic_page_view_inc(log))[1])
+    text = many._jdf.queryExecution().optimizedPlan().toString()
+    assert " AS record#" in text[text.index("RepartitionByExpression"):]
+
+
+def test_user_change_compares_only_days_around_a_login(spark):
+    first = dt.date(2024, 2, 1)
+    days = [first + dt.timedelta(days=n) for n in range(20)]
+    # Made-up users by the numbers of the days they log in on: one comes back after 8 days, one after 7, one is new.
+    logins = {1: [0, 8], 2: [0, 7, 15], 3: [9]}
+    state = [(user, day, days[max(n for n in on if n <= i)]) for user, on in logins.items() for i, day in enumerate(days) if i >= on[0]]
+    df = spark.createDataFrame(state, "user_id bigint, ds date, login_date_last date")
+    got = rep.ads_user_change(df, days[1:])
+    found = {(r["ds"] - first).days: (r["user_churn_count"], r["user_back_count"]) for r in got.collect()}
+    assert len(found) == 19
+    assert {n: counts for n, counts in found.items() if counts != (0, 0)} == {7: (1, 0), 8: (0, 1), 14: (1, 0), 15: (1, 1), 16: (1, 0)}
+    assert "Aggregate [user_id" in got._jdf.queryExecution().optimizedPlan().toString()
