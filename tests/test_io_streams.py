@@ -64,6 +64,20 @@ def test_rows_are_not_sorted_to_write_partitions(spark, tmp_path, monkeypatch):
     assert_same_rows(spark_rows(spark.read.parquet(str(tmp_path / "t")).select("id", F.col("ds").cast("long")))[1], spark_rows(rows)[1])
 
 
+def test_open_files_set_aside_small_pages(spark):
+    assert spark.conf.get(files.PAGE_BYTES_CONF, None) is None
+    with files.many_open_partitions(spark):
+        assert int(spark.conf.get(files.PAGE_BYTES_CONF)) * 100 * 8 < 2**27  # eight tasks with 100 files each
+    assert spark.conf.get(files.PAGE_BYTES_CONF, None) is None
+    spark.conf.set(files.PAGE_BYTES_CONF, "65536")
+    try:
+        with files.many_open_partitions(spark):
+            assert spark.conf.get(files.PAGE_BYTES_CONF) == "65536"
+        assert spark.conf.get(files.PAGE_BYTES_CONF) == "65536"
+    finally:
+        spark.conf.unset(files.PAGE_BYTES_CONF)
+
+
 def test_external_table_scans_all_rows(spark, sf0001):
     same(jobs.io_external_table(spark, sf0001), RawTables(spark, sf0001).read("order_detail"))
 
